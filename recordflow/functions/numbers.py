@@ -21,10 +21,17 @@ def int32_or_null(c: Column | str) -> Column:
     """The 32-bit integer a field holds, or null when it is not one.
 
     Only an optional '+' or '-' followed by ASCII digits within range qualifies:
-    surrounding spaces, decimals, empty text and non-ASCII digits do not.
+    surrounding spaces, decimals, empty text and non-ASCII digits do not.  Spark's
+    integer cast already accepts only a sign and ASCII digits, but it trims
+    surrounding whitespace first; checking the first and last characters rules
+    that out without a regular expression.
     """
     c = _col(c)
-    return F.when(c.rlike(INT_PATTERN), c.try_cast("int"))
+    first = F.substring(c, 1, 1)
+    last = F.substring(c, -1, 1)
+    ends_ok = (((first >= "0") & (first <= "9")) | (first == "+") | (first == "-")) & (
+        (last >= "0") & (last <= "9"))
+    return F.when(ends_ok, c.try_cast("int"))
 
 
 def is_int32(c: Column | str) -> Column:

@@ -20,7 +20,7 @@ def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_log(spark, table_path(tables_dir, LOG))
 
 
-def consume_strings_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+def consume_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both string topics read from the earliest offset, as a bounded read."""
     return plan.consume_strings(_log(spark, tables_dir))
 
@@ -50,7 +50,7 @@ def repeated_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.repeated_payloads(_log(spark, tables_dir))
 
 
-def replay_boot_topic_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+def replay_boot_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The listener's topic from its earliest offset, raw, as a bounded read."""
     return plan.on_topics(_log(spark, tables_dir), plan.BOOT_TOPIC)
 

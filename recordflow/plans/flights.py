@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.functions.core import bind
 from recordflow.functions.numbers import int32_or_null
 from recordflow.operators.ordering import calendar_slot, slot_bucket
 from recordflow.sources.lines import field, split_fields
@@ -33,15 +34,18 @@ def drop_header_lines(lines: DataFrame, marker: str = HEADER_MARKER) -> DataFram
 
 def checked_flights(lines: DataFrame, positions: dict[str, int] = FLIGHT_FIELDS) -> DataFrame:
     """Non-header lines with their typed fields and the reason they are unusable (or null)."""
-    f = split_fields(F.col("line"), ",", drop_trailing_empty=False)
-    cols = []
-    for name, i in positions.items():
-        raw = field(f, i)
-        cols.append((int32_or_null(raw) if name in INT_FIELDS else raw).alias(name))
-    reason = (F.when(F.col("month").isNull(), "bad_month")
-              .when(F.col("day_of_week").isNull(), "bad_day_of_week"))
-    typed = drop_header_lines(lines).select("file_name", "byte_offset", "line", *cols)
-    return typed.withColumn("reason", reason)
+    def parse(f):
+        cols = {}
+        for name, i in positions.items():
+            raw = field(f, i)
+            cols[name] = int32_or_null(raw) if name in INT_FIELDS else raw
+        reason = (F.when(cols["month"].isNull(), "bad_month")
+                  .when(cols["day_of_week"].isNull(), "bad_day_of_week"))
+        return F.struct(*[c.alias(n) for n, c in cols.items()], reason.alias("reason"))
+    parsed = bind(split_fields(F.col("line"), ",", drop_trailing_empty=False), parse)
+    return drop_header_lines(lines).select(
+        "file_name", "byte_offset", "line", parsed.alias("_p")).select(
+        "file_name", "byte_offset", "line", "_p.*")
 
 
 def parse_flights(lines: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.functions.core import bind
 from recordflow.functions.formats import sales_report_line
 from recordflow.functions.numbers import EXACT_AMOUNT, int32_or_null, is_decimal_text
 from recordflow.operators.relational import collapse_dimension, tagged_union
@@ -29,17 +30,19 @@ PRODUCT_RECORD, SALE_RECORD = 0, 1
 
 def checked_sales(lines: DataFrame) -> DataFrame:
     """Order detail lines with their parsed fields and the first failing check (or null)."""
-    f = split_fields(F.col("line"), "\t")
-    qty = int32_or_null(field(f, SALE_QTY))
-    pid = int32_or_null(field(f, SALE_PRODUCT))
-    total = field(f, SALE_TOTAL)
-    reason = (F.when(F.size(f) < SALE_MIN_FIELDS, "too_few_fields")
-              .when(qty.isNull(), "bad_quantity")
-              .when(pid.isNull(), "bad_product_id")
-              .when(~is_decimal_text(total), "bad_line_total"))
-    return lines.select("file_name", "byte_offset", "line", qty.alias("order_qty"),
-                        pid.alias("product_id"), total.alias("_total_text"),
-                        reason.alias("reason"))
+    def parse(f):
+        qty = int32_or_null(field(f, SALE_QTY))
+        pid = int32_or_null(field(f, SALE_PRODUCT))
+        total = field(f, SALE_TOTAL)
+        reason = (F.when(F.size(f) < SALE_MIN_FIELDS, "too_few_fields")
+                  .when(qty.isNull(), "bad_quantity")
+                  .when(pid.isNull(), "bad_product_id")
+                  .when(~is_decimal_text(total), "bad_line_total"))
+        return F.struct(qty.alias("order_qty"), pid.alias("product_id"),
+                        total.alias("_total_text"), reason.alias("reason"))
+    parsed = bind(split_fields(F.col("line"), "\t"), parse)
+    return lines.select("file_name", "byte_offset", "line", parsed.alias("_p")).select(
+        "file_name", "byte_offset", "line", "_p.*")
 
 
 def valid_sales(lines: DataFrame) -> DataFrame:
@@ -64,14 +67,17 @@ def sale_errors(lines: DataFrame) -> DataFrame:
 
 
 def checked_products(lines: DataFrame) -> DataFrame:
-    f = split_fields(F.col("line"), "\t")
-    pid = int32_or_null(field(f, PRODUCT_ID))
-    reason = (F.when(F.size(f) < PRODUCT_MIN_FIELDS, "too_few_fields")
-              .when(pid.isNull(), "bad_product_id"))
-    return lines.select("file_name", "byte_offset", "line", pid.alias("product_id"),
-                        field(f, PRODUCT_NAME).alias("product_name"),
+    """Catalog lines with their parsed fields and the first failing check (or null)."""
+    def parse(f):
+        pid = int32_or_null(field(f, PRODUCT_ID))
+        reason = (F.when(F.size(f) < PRODUCT_MIN_FIELDS, "too_few_fields")
+                  .when(pid.isNull(), "bad_product_id"))
+        return F.struct(pid.alias("product_id"), field(f, PRODUCT_NAME).alias("product_name"),
                         field(f, PRODUCT_NUMBER).alias("product_number"),
                         reason.alias("reason"))
+    parsed = bind(split_fields(F.col("line"), "\t"), parse)
+    return lines.select("file_name", "byte_offset", "line", parsed.alias("_p")).select(
+        "file_name", "byte_offset", "line", "_p.*")
 
 
 def parse_products(lines: DataFrame) -> DataFrame:

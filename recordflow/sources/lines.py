@@ -20,13 +20,15 @@ def read_lines(spark: SparkSession, paths, line_sep: str | None = None) -> DataF
 
 
 def split_fields(line: Column, sep: str, drop_trailing_empty: bool = True) -> Column:
-    """Fields of a line split at every ``sep``, with no quoting.
+    """Fields of a line split at every ``sep`` (one character), with no quoting.
 
     With ``drop_trailing_empty`` trailing empty fields are removed, as a line
     ending in separators has no values there.
     """
+    if len(sep) != 1:
+        raise ValueError("the field separator must be one character")
     if drop_trailing_empty:
-        line = F.regexp_replace(line, f"(?:{_quote(sep)})+\\z", "")
+        line = F.rtrim(line, F.lit(sep))
     return F.split(line, _quote(sep), -1)
 
 
