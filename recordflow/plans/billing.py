@@ -44,12 +44,15 @@ def parse_bills(lines: DataFrame) -> DataFrame:
     Copies of a line are dropped before tokenizing; the exchange also spreads the
     parsing over the cluster.
     """
-    unique = distinct_copies(lines, "line")
-    checked = checked_bill_lines(unique).where(
-        F.col("bad_token").isNull() & (F.size("tokens") > 0))
+    return parse_bills_from_checked(checked_bill_lines(distinct_copies(lines, "line")))
+
+
+def parse_bills_from_checked(checked: DataFrame) -> DataFrame:
+    """Bills of the lines of ``checked_bill_lines`` that hold no malformed charge."""
+    good = checked.where(F.col("bad_token").isNull() & (F.size("tokens") > 0))
     n_bills = F.ceil(F.size("tokens") / BILL_TOKENS).cast("int")
-    bills = checked.select("file_name", "byte_offset", "tokens",
-                           F.explode(F.sequence(F.lit(0), n_bills - 1)).alias("bill_no"))
+    bills = good.select("file_name", "byte_offset", "tokens",
+                        F.explode(F.sequence(F.lit(0), n_bills - 1)).alias("bill_no"))
     t = F.col("tokens")
     base = F.col("bill_no") * BILL_TOKENS
     cols = [F.coalesce(F.get(t, base + k), F.lit(MISSING_TEXT)).alias(name)
