@@ -27,7 +27,8 @@ LOG = "message_log"
 
 
 def _file(name: str) -> str:
-    return f"{name}.parquet"
+    """Files of one table in a landing folder: ``<table>.parquet`` or ``<table>_<part>.parquet``."""
+    return f"{name}*.parquet"
 
 
 def word_count_stream(spark: SparkSession, tables_dir: str, out: str | None = None,
