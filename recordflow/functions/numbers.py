@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from recordflow.functions.core import bind
+
 # An integer field: optional sign then ASCII digits, nothing else.
 INT_PATTERN = r"^[+-]?[0-9]+\z"
 # A decimal field: optional sign, digits with an optional fraction, optional exponent.
@@ -71,33 +73,42 @@ def java_double_text(c: Column | str) -> Column:
     10^-3 use the form 'd.dddE<exp>' (examples: '35.0', '1.0E7', '-12.5').
     """
     d = _col(c)
-    # Shortest round-tripping scientific text, found by adding digits until the
-    # text reads back as the same double.
-    sci = F.coalesce(
-        *[F.when(F.format_string(f"%.{p}E", d).cast("double") == d,
-                 F.format_string(f"%.{p}E", d)) for p in range(17)]
-    )
-    exponent = F.substring_index(sci, "E", -1).cast("int")
-    digits = F.regexp_replace(F.regexp_replace(F.substring_index(sci, "E", 1), r"[-.]", ""),
-                              "0+$", "")
-    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
-    sign = F.when(d < 0, F.lit("-")).otherwise(F.lit(""))
-    frac = F.substring(digits, F.lit(2), F.lit(1000))
-    e_form = F.concat(sign, F.substring(digits, 1, 1), F.lit("."),
-                      F.when(frac == "", F.lit("0")).otherwise(frac),
-                      F.lit("E"), exponent.cast("string"))
-    # Plain form (1e-3 <= |d| < 1e7): the digits placed around the point.
-    n = F.length(digits)
-    whole = exponent + 1
-    int_part = F.when(exponent < 0, F.lit("0")).when(
-        n > whole, F.substring(digits, F.lit(1), whole)).otherwise(F.rpad(digits, whole, "0"))
-    frac_part = F.when(
-        exponent < 0, F.concat(F.repeat(F.lit("0"), -exponent - 1), digits)
-    ).when(n > whole, F.substring(digits, whole + 1, F.lit(1000))).otherwise(F.lit("0"))
-    plain = F.concat(sign, int_part, F.lit("."), frac_part)
-    a = F.abs(d)
-    return (
-        F.when(F.isnan(d) | (a == float("inf")) | (d == 0), d.cast("string"))
-        .when((a >= 1e7) | (a < 1e-3), e_form)
-        .otherwise(plain)
-    )
+
+    def scientific(p: Column) -> Column:
+        return F.call_function("format_string", F.concat(F.lit("%."), p.cast("string"),
+                                                         F.lit("E")), d)
+
+    # Shortest round-tripping scientific text: add digits until the text reads back
+    # as the same double (the search stops at the first hit).
+    sci = F.aggregate(
+        F.sequence(F.lit(0), F.lit(16)), F.lit(None).cast("string"),
+        lambda acc, p: F.coalesce(acc, F.when(scientific(p).cast("double") == d,
+                                              scientific(p))))
+    parts = bind(sci, lambda s: F.struct(
+        F.regexp_replace(F.regexp_replace(F.substring_index(s, "E", 1), r"[-.]", ""),
+                         "0+$", "").alias("digits"),
+        F.substring_index(s, "E", -1).cast("int").alias("exp")))
+
+    def layout(v: Column) -> Column:
+        digits = F.when(v["digits"] == "", F.lit("0")).otherwise(v["digits"])
+        exponent = v["exp"]
+        sign = F.when(d < 0, F.lit("-")).otherwise(F.lit(""))
+        frac = F.substring(digits, F.lit(2), F.lit(1000))
+        e_form = F.concat(sign, F.substring(digits, 1, 1), F.lit("."),
+                          F.when(frac == "", F.lit("0")).otherwise(frac),
+                          F.lit("E"), exponent.cast("string"))
+        # Plain form (1e-3 <= |d| < 1e7): the digits placed around the point.
+        n = F.length(digits)
+        whole = exponent + 1
+        int_part = F.when(exponent < 0, F.lit("0")).when(
+            n > whole, F.substring(digits, F.lit(1), whole)).otherwise(
+            F.rpad(digits, whole, "0"))
+        frac_part = F.when(
+            exponent < 0, F.concat(F.repeat(F.lit("0"), -exponent - 1), digits)
+        ).when(n > whole, F.substring(digits, whole + 1, F.lit(1000))).otherwise(F.lit("0"))
+        plain = F.concat(sign, int_part, F.lit("."), frac_part)
+        a = F.abs(d)
+        return F.when((a >= 1e7) | (a < 1e-3), e_form).otherwise(plain)
+
+    special = F.isnan(d) | (F.abs(d) == float("inf")) | (d == 0)
+    return F.when(special, d.cast("string")).otherwise(bind(parts, layout))
