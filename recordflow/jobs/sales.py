@@ -65,7 +65,7 @@ def product_sales_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     od, pl = _inputs(spark, tables_dir)
     totals = plan.sales_totals(plan.valid_sales(od))
-    return plan.product_sales_summary(totals, plan.collapsed_products(plan.parse_products(pl)))
+    return plan.product_sales_summary(totals, plan.catalog_entries(plan.parse_products(pl)))
 
 
 def product_sales_summary(spark: SparkSession, tables_dir: str, out: str | None = None
@@ -75,7 +75,7 @@ def product_sales_summary(spark: SparkSession, tables_dir: str, out: str | None
     od, pl = _inputs(spark, tables_dir)
     plan.sale_errors(od).write.parquet(f"{out}/quarantine/{ORDER_DETAIL}")
     plan.product_errors(pl).write.parquet(f"{out}/quarantine/{PRODUCTS}")
-    _summary(spark, tables_dir).drop("products").write.parquet(f"{out}/summary")
+    _summary(spark, tables_dir).write.parquet(f"{out}/summary")
     return spark.read.parquet(f"{out}/summary")
 
 
@@ -83,7 +83,9 @@ def product_sales_report_text(spark: SparkSession, tables_dir: str, out: str | N
                               ) -> DataFrame:
     """Report lines of the summary, written as a text folder; returns (product_id, line)."""
     out = out or new_output_dir(spark, "product_sales_report")
-    report = plan.sales_report(_summary(spark, tables_dir))
+    od, pl = _inputs(spark, tables_dir)
+    totals = plan.sales_totals(plan.valid_sales(od))
+    report = plan.sales_report(totals, plan.collapsed_products(plan.parse_products(pl)))
     write_lines(report, out, "report_line")
     return report
 

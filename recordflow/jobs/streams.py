@@ -96,17 +96,17 @@ def product_sales_summary_stream(spark: SparkSession, tables_dir: str, out: str
         F.sum("line_amount").alias("amount"))
 
     def with_catalog(batch: DataFrame) -> DataFrame:
-        catalog = sales.collapsed_products(sales.parse_products(
+        catalog = sales.catalog_entries(sales.parse_products(
             read_table(spark, tables_dir, PRODUCTS)))
-        t = batch.select("product_id", "total_qty",
-                         F.col("amount").cast("double").alias("total_amount"))
-        summary = t.join(catalog, "product_id", "left")
-        first = F.get(F.col("products"), 0)
-        return summary.select(
-            "product_id", first["product_name"].alias("product_name"),
-            first["product_number"].alias("product_number"),
-            F.coalesce(F.size("products"), F.lit(0)).cast("int").alias("n_products"),
-            "total_qty", "total_amount")
+        changed = batch.select("product_id", "total_qty",
+                               F.col("amount").cast("double").alias("total_amount"))
+        # ids whose net quantity fell to zero or below are logged too, so they drop out
+        kept = sales.product_sales_summary(changed, catalog)
+        gone = changed.where(F.col("total_qty") <= 0).select(
+            "product_id", F.lit(None).cast("string").alias("product_name"),
+            F.lit(None).cast("string").alias("product_number"),
+            F.lit(0).alias("n_products"), "total_qty", "total_amount")
+        return kept.unionByName(gone)
 
     q2 = running.start_update_log(totals, out, f"{out}/checkpoint/totals", trigger or DRAIN,
                                   on_batch=with_catalog)

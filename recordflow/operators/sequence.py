@@ -40,15 +40,21 @@ def prior_max(df: DataFrame, group: list[str], order: str, value: str, out: str
 def preceding_row(df: DataFrame, group: list[str], order: str, columns: list[str],
                   prefix: str = "prev_", chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
     """Adds ``prev_<col>`` for ``order`` and ``columns``: the values of the row with the
-    next smaller ``order`` in the group (null for the first row)."""
+    next smaller ``order`` in the group (null for the first row).
+
+    Inside a chunk this is a ``lag``.  The first row of a chunk takes the last row of
+    the previous non-empty chunk, found in the same window pass (its ``lead`` is
+    null) and carried by a table of one row per chunk.
+    """
     c = "_chunk"
     fields = [order, *columns]
     rows = df.withColumn(c, _chunk(order, chunk_size))
     inside = Window.partitionBy(*group, c).orderBy(order)
     for f in fields:
         rows = rows.withColumn(f"_in_{f}", F.lag(f).over(inside))
-    last = rows.groupBy(*group, c).agg(
-        F.max_by(F.struct(*fields), F.col(order)).alias("_last"))
+    rows = rows.withColumn("_next", F.lead(order).over(inside))
+    last = rows.where(F.col("_next").isNull()).select(
+        *group, c, F.struct(*fields).alias("_last"))
     earlier = Window.partitionBy(*group).orderBy(c)
     last = last.withColumn("_carry", F.lag("_last").over(earlier)).drop("_last")
     first_in_chunk = F.col(f"_in_{order}").isNull()
@@ -56,4 +62,4 @@ def preceding_row(df: DataFrame, group: list[str], order: str, columns: list[str
     for f in fields:
         out = out.withColumn(f"{prefix}{f}", F.when(first_in_chunk, F.col("_carry")[f])
                              .otherwise(F.col(f"_in_{f}")))
-    return out.drop(c, "_carry", *[f"_in_{f}" for f in fields])
+    return out.drop(c, "_carry", "_next", *[f"_in_{f}" for f in fields])

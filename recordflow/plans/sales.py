@@ -109,19 +109,33 @@ def collapsed_products(products: DataFrame) -> DataFrame:
                               name="products")
 
 
-def product_sales_summary(totals: DataFrame, collapsed: DataFrame) -> DataFrame:
+def catalog_entries(products: DataFrame) -> DataFrame:
+    """Per product id: the smallest (name, number) entry and the number of catalog lines.
+
+    Lines are first counted per (id, name, number) with a hash aggregate, so the
+    smallest entry is chosen among distinct entries only and no id's lines are
+    gathered into one list.
+    """
+    per_entry = products.groupBy("product_id", "product_name", "product_number").agg(
+        F.count(F.lit(1)).alias("_n"))
+    return per_entry.groupBy("product_id").agg(
+        F.min(F.struct("product_name", "product_number")).alias("_first"),
+        F.sum("_n").cast("int").alias("n_products"))
+
+
+def product_sales_summary(totals: DataFrame, catalog: DataFrame) -> DataFrame:
     """Ids with a positive net quantity, with the smallest catalog entry attached.
 
-    Sales of unknown ids keep their row with null name and number and n_products 0.
+    ``catalog`` is ``catalog_entries`` of the valid products.  Sales of unknown ids
+    keep their row with null name and number and n_products 0.
     """
-    joined = totals.where(F.col("total_qty") > 0).join(collapsed, "product_id", "left")
-    first = F.get(F.col("products"), 0)
+    joined = totals.where(F.col("total_qty") > 0).join(catalog, "product_id", "left")
     return joined.select(
         "product_id",
-        first["product_name"].alias("product_name"),
-        first["product_number"].alias("product_number"),
-        F.coalesce(F.size("products"), F.lit(0)).cast("int").alias("n_products"),
-        "total_qty", "total_amount", "products")
+        F.col("_first")["product_name"].alias("product_name"),
+        F.col("_first")["product_number"].alias("product_number"),
+        F.coalesce("n_products", F.lit(0)).cast("int").alias("n_products"),
+        "total_qty", "total_amount")
 
 
 def unmatched_sales(totals: DataFrame, products: DataFrame) -> DataFrame:
@@ -134,13 +148,17 @@ def nonpositive_products(totals: DataFrame) -> DataFrame:
     return totals.where(F.col("total_qty") <= 0)
 
 
-def sales_report(summary: DataFrame) -> DataFrame:
+def sales_report(totals: DataFrame, collapsed: DataFrame) -> DataFrame:
     """The report line per summary row: 'id, name, number, ' per catalog entry, then
-    'qty, total' with the total printed as the shortest round-tripping decimal."""
+    'qty, total' with the total printed as the shortest round-tripping decimal.
+
+    ``collapsed`` is ``collapsed_products``: the report prints every entry of an id.
+    """
+    rows = totals.where(F.col("total_qty") > 0).join(collapsed, "product_id", "left")
     entries = F.transform(F.col("products"), lambda p: F.struct(
         F.col("product_id").alias("product_id"), p["product_name"].alias("product_name"),
         p["product_number"].alias("product_number")))
-    return summary.select("product_id", sales_report_line(
+    return rows.select("product_id", sales_report_line(
         entries, F.col("total_qty"), F.col("total_amount")).alias("report_line"))
 
 

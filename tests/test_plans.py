@@ -23,7 +23,7 @@ def test_sales_aggregate_runs_before_join(spark, tables):
     od = read_table(spark, tables, "order_detail_lines")
     pl = read_table(spark, tables, "product_lines")
     df = plan.product_sales_summary(plan.sales_totals(plan.valid_sales(od)),
-                                    plan.collapsed_products(plan.parse_products(pl)))
+                                    plan.catalog_entries(plan.parse_products(pl)))
     text_plan = df._jdf.queryExecution().optimizedPlan().toString()
     join_at = text_plan.index("Join LeftOuter")
     assert "Aggregate [product_id" in text_plan[join_at:]

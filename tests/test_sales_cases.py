@@ -32,9 +32,10 @@ def _inputs(spark):
 def test_summary_and_report_lines(spark):
     od, pl = _inputs(spark)
     totals = sales.sales_totals(sales.valid_sales(od))
-    summary = sales.product_sales_summary(
-        totals, sales.collapsed_products(sales.parse_products(pl)))
-    report = {r.product_id: r.report_line for r in sales.sales_report(summary).collect()}
+    products = sales.parse_products(pl)
+    summary = sales.product_sales_summary(totals, sales.catalog_entries(products))
+    report = {r.product_id: r.report_line
+              for r in sales.sales_report(totals, sales.collapsed_products(products)).collect()}
     assert report == {
         1: "1, Bolt, B-1, 7, 40.0",
         3: "3, Cog, C-3, 3, Gear, G-3, 4, 8.0",
