@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.operators.ordering import bucket_layout
+from recordflow.operators.ordering import bucket_layout, sort_mixed
 from recordflow.plans import flights as plan
 from recordflow.session import new_output_dir
 from recordflow.sinks.files import positions_in_name_order, read_parquet_indexed
@@ -33,12 +33,17 @@ def flights_per_calendar_slot(spark: SparkSession, tables_dir: str) -> DataFrame
     return plan.flights_per_slot(_flights(spark, tables_dir))
 
 
+def flight_delays_by_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights, cancellations and mean arrival and departure delays per origin."""
+    return plan.delays_by_origin(_flights(spark, tables_dir))
+
+
 def _write_sorted(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     """Quarantine, sort and write the flights; returns them read back with positions."""
     lines = read_table(spark, tables_dir, FLIGHTS)
     plan.flight_errors(lines).write.parquet(f"{out}/quarantine")
     flights = plan.parse_flights(lines)
-    flights.orderBy(*plan.calendar_order()).write.parquet(f"{out}/flights")
+    sort_mixed(flights, plan.calendar_order()).write.parquet(f"{out}/flights")
     back = positions_in_name_order(read_parquet_indexed(spark, f"{out}/flights"))
     return back
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.plans import messages as plan
 from recordflow.session import new_output_dir
+from recordflow.sinks.files import write_message_log
 from recordflow.sources.tables import read_table, table_path
 from recordflow.sources.topics import append_messages, read_log
 
@@ -25,9 +26,14 @@ def consume_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.consume_strings(_log(spark, tables_dir))
 
 
-def consumer_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One 'offset = N, key = K, value = V' line per message of the string topic."""
-    return plan.consumer_log_lines(_log(spark, tables_dir))
+def consumer_log_lines(spark: SparkSession, tables_dir: str, log: str | None = None
+                       ) -> DataFrame:
+    """One 'offset = N, key = K, value = V' line per message of the string topic,
+    appended to a message log folder."""
+    log = log or new_output_dir(spark, "consumer_log")
+    lines = plan.consumer_log_lines(_log(spark, tables_dir))
+    write_message_log(lines, log)
+    return lines
 
 
 def receiver_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -79,3 +79,16 @@ def with_calendar_bucket(flights: DataFrame, files: int, key_range: int = 84) ->
     slot = calendar_slot(F.col("month"), F.col("day_of_week"))
     return flights.withColumn("slot", slot).withColumn(
         "bucket", slot_bucket(F.col("slot"), files, key_range))
+
+
+def delays_by_origin(flights: DataFrame) -> DataFrame:
+    """Per origin airport: flights, cancellations (no departure delay) and mean delays.
+
+    Hubs that dominate the traffic are reduced by the partial aggregate before the
+    shuffle.  Means ignore flights without the delay.
+    """
+    return flights.groupBy("origin").agg(
+        F.count(F.lit(1)).alias("n_flights"),
+        F.count(F.when(F.col("dep_delay").isNull(), 1)).alias("n_cancelled"),
+        F.avg("arr_delay").alias("avg_arr_delay"),
+        F.avg("dep_delay").alias("avg_dep_delay"))

@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 from recordflow.functions.core import bind
 from recordflow.functions.formats import sales_report_line
 from recordflow.functions.numbers import EXACT_AMOUNT, int32_or_null, is_decimal_text
-from recordflow.operators.relational import collapse_dimension, tagged_union
+from recordflow.operators.relational import (
+    attach_dimension,
+    collapse_dimension,
+    having_positive,
+    tagged_union,
+)
 from recordflow.sources.lines import field, split_fields
 from recordflow.sources.tables import distinct_copies
 
@@ -129,7 +134,7 @@ def product_sales_summary(totals: DataFrame, catalog: DataFrame) -> DataFrame:
     ``catalog`` is ``catalog_entries`` of the valid products.  Sales of unknown ids
     keep their row with null name and number and n_products 0.
     """
-    joined = totals.where(F.col("total_qty") > 0).join(catalog, "product_id", "left")
+    joined = attach_dimension(having_positive(totals, "total_qty"), catalog, "product_id")
     return joined.select(
         "product_id",
         F.col("_first")["product_name"].alias("product_name"),
@@ -154,7 +159,7 @@ def sales_report(totals: DataFrame, collapsed: DataFrame) -> DataFrame:
 
     ``collapsed`` is ``collapsed_products``: the report prints every entry of an id.
     """
-    rows = totals.where(F.col("total_qty") > 0).join(collapsed, "product_id", "left")
+    rows = attach_dimension(having_positive(totals, "total_qty"), collapsed, "product_id")
     entries = F.transform(F.col("products"), lambda p: F.struct(
         F.col("product_id").alias("product_id"), p["product_name"].alias("product_name"),
         p["product_number"].alias("product_number")))

@@ -43,6 +43,35 @@ def write_sorted_single_file(df: DataFrame, path: str, line: Column | str,
     df.orderBy(*order).select(c.alias("value")).coalesce(1).write.text(path)
 
 
+def write_message_log(df: DataFrame, path: str, line: Column | str = "log_line"):
+    """Appends one text line per message to a log folder (batch) or starts doing so (stream).
+
+    For a streaming DataFrame this returns the ``DataStreamWriter``; start it with a
+    checkpoint (see ``recordflow.streaming.runner.start``).
+    """
+    c = F.col(line) if isinstance(line, str) else line
+    lines = df.select(c.alias("value"))
+    if df.isStreaming:
+        return lines.writeStream.format("text").option("path", path).outputMode("append")
+    lines.write.mode("append").text(path)
+    return None
+
+
+def sorted_report(df: DataFrame, path: str, line: Column | str, keys: list[Column | str],
+                  files: int = 1) -> None:
+    """Lines in ``keys`` order over ``files`` text files; file names follow the order.
+
+    Each file is one range of the keys, sorted inside, so reading the files in name
+    order gives the whole order.  With one file this is ``write_sorted_single_file``.
+    """
+    if files == 1:
+        write_sorted_single_file(df, path, line, keys)
+        return
+    c = F.col(line) if isinstance(line, str) else line
+    (df.repartitionByRange(files, *keys).sortWithinPartitions(*keys)
+     .select(c.alias("value")).write.text(path))
+
+
 def read_text_indexed(spark: SparkSession, path: str) -> DataFrame:
     """Text lines of the files under ``path`` with their place in their file.
 

@@ -51,6 +51,18 @@ def kafka_writer(df: DataFrame, bootstrap_servers: str, topic: str | None = None
     return writer
 
 
+def person_sequence(spark: SparkSession, n: int = 10) -> DataFrame:
+    """People ``first<i>``, ``last<i>``, age ``i`` for i = 1..n, generated by the cluster.
+
+    A smoke-test source for a person topic: ``person_messages`` of it publishes
+    the classic ten demo people.
+    """
+    i = F.col("id")
+    return spark.range(1, n + 1).select(
+        F.concat(F.lit("first"), i.cast("string")).alias("first"),
+        F.concat(F.lit("last"), i.cast("string")).alias("last"), i.cast("int").alias("age"))
+
+
 # ----------------------------------------------------------------- landing folders
 
 def log_data(root: str) -> str:
