@@ -87,3 +87,39 @@ def test_consumer_resumes_without_repeats(spark, tables, tmp_path):
     assert latest.count() == 0
     lag = streams.consumer_lag(spark, tables, str(tmp_path / "lag"))
     assert {r.lag for r in lag.collect()} == {0}
+
+
+def test_sales_stream_drops_ids_whose_net_falls_to_zero(spark, tmp_path):
+    from tests.lines import line_table
+
+    def sale(qty, pid, total):
+        return f"a\tb\tc\t{qty}\t{pid}\tf\tg\th\t{total}"
+    folder = str(tmp_path)
+    catalog = line_table(spark, ["1\tBolt\tB-1", "2\tNut\tN-2"], "cat.tsv")
+    _land(catalog, folder, "product_lines")
+    _land(line_table(spark, [sale(5, 1, 10.0), sale(2, 2, 4.0), "bad line"], "od1.tsv"),
+          folder, "order_detail_lines_1")
+    landing = os.path.join(folder, "landing")
+    out = os.path.join(folder, "out")
+    first = {r.product_id: r.total_qty
+             for r in streams.product_sales_summary_stream(spark, landing, out).collect()}
+    assert first == {1: 5, 2: 2}
+    # a later file returns everything sold of product 1 and repeats a line of the first
+    later = line_table(spark, [sale(-5, 1, -10.0), sale(1, 3, 1.0)], "od2.tsv").unionByName(
+        line_table(spark, [sale(5, 1, 10.0)], "od1.tsv"))
+    _land(later, folder, "order_detail_lines_2")
+    rows = {r.product_id: (r.total_qty, r.product_name, r.n_products)
+            for r in streams.product_sales_summary_stream(spark, landing, out).collect()}
+    assert rows == {2: (2, "Nut", 1), 3: (1, None, 0)}
+    quarantined = spark.read.parquet(os.path.join(out, "quarantine"))
+    assert [r.line for r in quarantined.collect()] == ["bad line"]
+
+
+def test_replayed_batch_is_written_once(spark, tmp_path):
+    from recordflow.sinks.batches import read_batches, write_batch
+    root = str(tmp_path / "table")
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    assert write_batch(df, root, 0)
+    assert not write_batch(df, root, 0)
+    assert write_batch(df.limit(1), root, 1)
+    assert read_batches(spark, root, "k int, v string, _batch long").count() == 3
