@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.operators.ordering import bucket_layout, sort_mixed
+from recordflow.operators.ordering import sort_mixed
 from recordflow.plans import flights as plan
 from recordflow.session import new_output_dir
 from recordflow.sinks.files import positions_in_name_order, read_parquet_indexed
@@ -77,8 +77,7 @@ def flight_calendar_layout(spark: SparkSession, tables_dir: str, files: int = 4,
     File ``b`` holds bucket ``b``; reading the files in name order gives calendar order.
     """
     out = out or new_output_dir(spark, "flight_layout")
-    flights = plan.with_calendar_bucket(_flights(spark, tables_dir), files)
-    bucket_layout(flights, "bucket", files, plan.calendar_order()).write.parquet(out)
+    plan.calendar_layout(_flights(spark, tables_dir), files).write.parquet(out)
     back = read_parquet_indexed(spark, out)
     return back.select("file_name", "byte_offset", "month", "day_of_week", "slot", "bucket",
                        F.col("line_no").alias("position"))

@@ -48,6 +48,11 @@ def checked_flights(lines: DataFrame, positions: dict[str, int] = FLIGHT_FIELDS)
         "file_name", "byte_offset", "line", "_p.*")
 
 
+def flight_keys(lines: DataFrame) -> DataFrame:
+    """Month and day of week of every usable, non-header line."""
+    return parse_flights(lines).select("file_name", "byte_offset", "month", "day_of_week")
+
+
 def parse_flights(lines: DataFrame) -> DataFrame:
     """Typed flights of usable lines, copies of a line counted once."""
     good = checked_flights(lines).where(F.col("reason").isNull())
@@ -92,3 +97,18 @@ def delays_by_origin(flights: DataFrame) -> DataFrame:
         F.count(F.when(F.col("dep_delay").isNull(), 1)).alias("n_cancelled"),
         F.avg("arr_delay").alias("avg_arr_delay"),
         F.avg("dep_delay").alias("avg_dep_delay"))
+
+
+def flight_origins(flights: DataFrame) -> DataFrame:
+    """The origin code alone, once per flight, in calendar order."""
+    return flights.orderBy(*calendar_order()).select("origin")
+
+
+def calendar_layout(flights: DataFrame, files: int, key_range: int = 84) -> DataFrame:
+    """Flights laid out so that partition ``b`` holds calendar bucket ``b``, sorted.
+
+    Writing the result gives one file per non-empty bucket, named in bucket order.
+    """
+    from recordflow.operators.ordering import bucket_layout
+    return bucket_layout(with_calendar_bucket(flights, files, key_range), "bucket", files,
+                         calendar_order())

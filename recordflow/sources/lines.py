@@ -49,6 +49,16 @@ def read_delimited(spark: SparkSession, paths, sep: str, names: dict[str, int],
     return lines.select("file_name", *[field(f, i).alias(n) for n, i in names.items()])
 
 
+def read_tsv(spark: SparkSession, paths, fields: dict[str, int]) -> DataFrame:
+    """Tab-separated fields by position (no header, no quoting; extra fields ignored)."""
+    return read_delimited(spark, paths, "\t", fields)
+
+
+def read_csv(spark: SparkSession, paths, fields: dict[str, int]) -> DataFrame:
+    """Comma-separated fields by position (no header handling, no quoting)."""
+    return read_delimited(spark, paths, ",", fields, drop_trailing_empty=False)
+
+
 def read_inputs(spark: SparkSession, inputs: dict) -> dict[str, DataFrame]:
     """Several inputs of one job, each ``name: (path, parser)`` with its own parser.
 

@@ -74,3 +74,30 @@ def consumer_lag(log: DataFrame, processed: DataFrame, topics) -> DataFrame:
         F.coalesce(F.max("committed_offset"), F.lit(0)).alias("committed_offset"),
         (F.max("offset") + 1).alias("end_offset"),
         F.count(F.when(pending, 1)).alias("lag"))
+
+
+def subscribe_topic(spark: SparkSession, folder: str, topics, checkpoint_root: str,
+                    consumer: str, starting: str = "latest", file_glob: str | None = None
+                    ) -> DataFrame:
+    """A landing-folder topic as a stream for a named consumer.
+
+    With no saved position the consumer starts at the end ('latest') or the start
+    ('earliest') of each partition; afterwards its checkpoint decides.  For Kafka,
+    use ``recordflow.sources.topics.kafka_reader`` with the same checkpoint layout.
+    """
+    from recordflow.plans.messages import on_topics
+    from recordflow.sources.topics import read_log, stream_log
+    log = on_topics(read_log(spark, folder if not file_glob else f"{folder}/{file_glob}"), topics)
+    starts = start_positions(spark, log, checkpoint_root, consumer, starting)
+    return from_positions(on_topics(stream_log(spark, folder, file_glob), topics), starts)
+
+
+def replay_topic(spark: SparkSession, folder: str, topics, streaming: bool = True,
+                 file_glob: str | None = None) -> DataFrame:
+    """A topic from its earliest offset: a stream, or a bounded read of what is there."""
+    from recordflow.plans.messages import on_topics
+    from recordflow.sources.topics import read_log, stream_log
+    if streaming:
+        return on_topics(stream_log(spark, folder, file_glob), topics)
+    return on_topics(read_log(spark, folder if not file_glob else f"{folder}/{file_glob}"),
+                     topics)

@@ -123,3 +123,24 @@ def test_replayed_batch_is_written_once(spark, tmp_path):
     assert not write_batch(df, root, 0)
     assert write_batch(df.limit(1), root, 1)
     assert read_batches(spark, root, "k int, v string, _batch long").count() == 3
+
+
+def test_subscribe_latest_sees_only_later_messages(spark, tmp_path):
+    from recordflow.sinks.tables import write_table
+    from recordflow.sources.topics import append_messages, read_log
+    from recordflow.streaming.consumers import subscribe_topic
+    from recordflow.streaming.runner import DRAIN, drain
+    root = str(tmp_path / "topic")
+    msgs = spark.createDataFrame([(None, b"early")], "key binary, value binary")
+    data = append_messages(spark, msgs, root, topic="TestTopic")
+    stream = subscribe_topic(spark, data, ["TestTopic"], str(tmp_path / "ckpt"), "c1")
+    sink = str(tmp_path / "sink")
+    drain(write_table(stream, sink, str(tmp_path / "ckpt" / "q"), trigger=DRAIN))
+    assert spark.read.parquet(sink).count() == 0
+    append_messages(spark, spark.createDataFrame([(None, b"late")], "key binary, value binary"),
+                    root, topic="TestTopic")
+    stream = subscribe_topic(spark, data, ["TestTopic"], str(tmp_path / "ckpt"), "c1")
+    drain(write_table(stream, sink, str(tmp_path / "ckpt" / "q"), trigger=DRAIN))
+    got = spark.read.parquet(sink).collect()
+    assert [bytes(r.value) for r in got] == [b"late"] and got[0].offset == 1
+    assert read_log(spark, data).count() == 2
