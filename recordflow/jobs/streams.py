@@ -61,12 +61,12 @@ def billing_totals_stream(spark: SparkSession, tables_dir: str, out: str | None
     out = out or new_output_dir(spark, "billing_totals_stream")
     lines = running.unique_lines(
         running.stream_lines(spark, tables_dir, _file(BILLS)), "line")
-    checked = billing.checked_bill_lines(lines)
-    quarantine = checked.where(F.col("bad_token").isNotNull()).select(
-        "file_name", "byte_offset", "line", "bad_token")
+    parsed = billing.parsed_bill_lines(lines)
+    quarantine = parsed.where(F.col("_p.bad_token").isNotNull()).select(
+        "file_name", "byte_offset", "line", F.col("_p.bad_token").alias("bad_token"))
     q1 = consumers.start_consumer(quarantine, f"{out}/quarantine", f"{out}/checkpoint",
                                   "quarantine", trigger or DRAIN)
-    bills = billing.bill_total(billing.parse_bills_from_checked(checked))
+    bills = billing.bill_total(billing.bills_of(parsed))
     totals = bills.groupBy("cust_name", "room_no").agg(F.sum("bill_total").alias("total_bill"))
     q2 = running.start_update_log(totals, out, f"{out}/checkpoint/totals", trigger or DRAIN)
     drain(q1, q2)

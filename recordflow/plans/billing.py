@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.functions.core import where_derived
 from recordflow.functions.formats import bill_key
 from recordflow.functions.numbers import int32_or_null
 from recordflow.functions.text import whitespace_tokens
@@ -23,33 +24,44 @@ CHARGE_FIELDS = ("doctor_bill", "medicine_bill", "room_bill", "other_allowances"
 MISSING_TEXT = " "
 
 
-def checked_bill_lines(lines: DataFrame) -> DataFrame:
-    """Lines with their tokens and the first malformed charge token (null when none)."""
-    tokens = whitespace_tokens("line")
+def _bill_line_fields(line):
+    tokens = whitespace_tokens(line)
     charges = F.filter(tokens, lambda t, i: i % BILL_TOKENS >= len(TEXT_FIELDS))
     bad = F.filter(charges, lambda t: int32_or_null(t).isNull())
-    return lines.select("file_name", "byte_offset", "line", tokens.alias("tokens"),
-                        F.get(bad, 0).alias("bad_token"))
+    return F.struct(tokens.alias("tokens"), F.get(bad, 0).alias("bad_token"))
+
+
+def parsed_bill_lines(lines: DataFrame) -> DataFrame:
+    """Lines with one struct ``_p``: their tokens and the first malformed charge token."""
+    return lines.select("file_name", "byte_offset", "line",
+                        _bill_line_fields(F.col("line")).alias("_p"))
+
+
+def checked_bill_lines(lines: DataFrame) -> DataFrame:
+    """Lines with their tokens and the first malformed charge token (null when none)."""
+    return parsed_bill_lines(lines).select("file_name", "byte_offset", "line", "_p.*")
 
 
 def bill_line_errors(lines: DataFrame) -> DataFrame:
     """Lines holding a malformed charge, with the first such token as written."""
-    bad = checked_bill_lines(lines).where(F.col("bad_token").isNotNull())
-    return distinct_copies(bad, "line", "bad_token")
+    bad = where_derived(parsed_bill_lines(lines), "_p", F.col("_p.bad_token").isNotNull(),
+                        ["file_name", "byte_offset", "line"])
+    return distinct_copies(bad.drop("tokens"), "line", "bad_token")
 
 
 def parse_bills(lines: DataFrame) -> DataFrame:
     """One typed row per bill: file_name, byte_offset, bill_no and the seven fields.
 
     Copies of a line are dropped before tokenizing; the exchange also spreads the
-    parsing over the cluster.
+    tokenizing over the cluster.
     """
-    return parse_bills_from_checked(checked_bill_lines(distinct_copies(lines, "line")))
+    return bills_of(parsed_bill_lines(distinct_copies(lines, "line")))
 
 
-def parse_bills_from_checked(checked: DataFrame) -> DataFrame:
-    """Bills of the lines of ``checked_bill_lines`` that hold no malformed charge."""
-    good = checked.where(F.col("bad_token").isNull() & (F.size("tokens") > 0))
+def bills_of(parsed: DataFrame) -> DataFrame:
+    """Bills of the lines of ``parsed_bill_lines`` that hold no malformed charge."""
+    good = where_derived(parsed, "_p", F.col("_p.bad_token").isNull()
+                         & (F.size("_p.tokens") > 0), ["file_name", "byte_offset"])
     n_bills = F.ceil(F.size("tokens") / BILL_TOKENS).cast("int")
     bills = good.select("file_name", "byte_offset", "tokens",
                         F.explode(F.sequence(F.lit(0), n_bills - 1)).alias("bill_no"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.functions.core import bind
+from recordflow.functions.core import where_derived
 from recordflow.functions.numbers import int32_or_null
 from recordflow.operators.ordering import calendar_slot, slot_bucket
 from recordflow.sources.lines import field, split_fields
@@ -32,20 +32,24 @@ def drop_header_lines(lines: DataFrame, marker: str = HEADER_MARKER) -> DataFram
     return lines.where(~F.col("line").contains(marker))
 
 
+def parsed_flights(lines: DataFrame, positions: dict[str, int] = FLIGHT_FIELDS) -> DataFrame:
+    """Non-header lines with one struct ``_p``: typed fields and the reason the line is
+    unusable (null when usable)."""
+    f = split_fields(F.col("line"), ",", drop_trailing_empty=False)
+    cols = {}
+    for name, i in positions.items():
+        raw = field(f, i)
+        cols[name] = int32_or_null(raw) if name in INT_FIELDS else raw
+    reason = (F.when(cols["month"].isNull(), "bad_month")
+              .when(cols["day_of_week"].isNull(), "bad_day_of_week"))
+    parsed = F.struct(*[c.alias(n) for n, c in cols.items()], reason.alias("reason"))
+    return drop_header_lines(lines).select("file_name", "byte_offset", "line",
+                                           parsed.alias("_p"))
+
+
 def checked_flights(lines: DataFrame, positions: dict[str, int] = FLIGHT_FIELDS) -> DataFrame:
     """Non-header lines with their typed fields and the reason they are unusable (or null)."""
-    def parse(f):
-        cols = {}
-        for name, i in positions.items():
-            raw = field(f, i)
-            cols[name] = int32_or_null(raw) if name in INT_FIELDS else raw
-        reason = (F.when(cols["month"].isNull(), "bad_month")
-                  .when(cols["day_of_week"].isNull(), "bad_day_of_week"))
-        return F.struct(*[c.alias(n) for n, c in cols.items()], reason.alias("reason"))
-    parsed = bind(split_fields(F.col("line"), ",", drop_trailing_empty=False), parse)
-    return drop_header_lines(lines).select(
-        "file_name", "byte_offset", "line", parsed.alias("_p")).select(
-        "file_name", "byte_offset", "line", "_p.*")
+    return parsed_flights(lines, positions).select("file_name", "byte_offset", "line", "_p.*")
 
 
 def flight_keys(lines: DataFrame) -> DataFrame:
@@ -55,13 +59,15 @@ def flight_keys(lines: DataFrame) -> DataFrame:
 
 def parse_flights(lines: DataFrame) -> DataFrame:
     """Typed flights of usable lines, copies of a line counted once."""
-    good = checked_flights(lines).where(F.col("reason").isNull())
+    good = where_derived(parsed_flights(lines), "_p", F.col("_p.reason").isNull(),
+                         ["file_name", "byte_offset"])
     return distinct_copies(good, *FLIGHT_COLUMNS)
 
 
 def flight_errors(lines: DataFrame) -> DataFrame:
     """Non-header lines without a usable month or day of week, with the reason."""
-    bad = checked_flights(lines).where(F.col("reason").isNotNull())
+    bad = where_derived(parsed_flights(lines), "_p", F.col("_p.reason").isNotNull(),
+                        ["file_name", "byte_offset", "line"])
     return distinct_copies(bad, "line", "reason")
 
 

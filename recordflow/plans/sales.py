@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.functions.core import bind
+from recordflow.functions.core import where_derived
 from recordflow.functions.formats import sales_report_line
 from recordflow.functions.numbers import EXACT_AMOUNT, int32_or_null, is_decimal_text
 from recordflow.operators.relational import (
@@ -33,31 +33,41 @@ PRODUCT_ID, PRODUCT_NAME, PRODUCT_NUMBER, PRODUCT_MIN_FIELDS = 0, 1, 2, 3
 PRODUCT_RECORD, SALE_RECORD = 0, 1
 
 
+def _sale_fields(f):
+    qty = int32_or_null(field(f, SALE_QTY))
+    pid = int32_or_null(field(f, SALE_PRODUCT))
+    total = field(f, SALE_TOTAL)
+    reason = (F.when(F.size(f) < SALE_MIN_FIELDS, "too_few_fields")
+              .when(qty.isNull(), "bad_quantity")
+              .when(pid.isNull(), "bad_product_id")
+              .when(~is_decimal_text(total), "bad_line_total"))
+    return F.struct(qty.alias("order_qty"), pid.alias("product_id"),
+                    total.alias("_total_text"), reason.alias("reason"))
+
+
+def parsed_sales(lines: DataFrame) -> DataFrame:
+    """Order detail lines with one struct ``_p``: parsed fields and the first failed
+    check (null when the line is valid).  The split line is shared by all fields
+    through common-subexpression elimination."""
+    return lines.select("file_name", "byte_offset", "line",
+                        _sale_fields(split_fields(F.col("line"), "\t")).alias("_p"))
+
+
 def checked_sales(lines: DataFrame) -> DataFrame:
     """Order detail lines with their parsed fields and the first failing check (or null)."""
-    def parse(f):
-        qty = int32_or_null(field(f, SALE_QTY))
-        pid = int32_or_null(field(f, SALE_PRODUCT))
-        total = field(f, SALE_TOTAL)
-        reason = (F.when(F.size(f) < SALE_MIN_FIELDS, "too_few_fields")
-                  .when(qty.isNull(), "bad_quantity")
-                  .when(pid.isNull(), "bad_product_id")
-                  .when(~is_decimal_text(total), "bad_line_total"))
-        return F.struct(qty.alias("order_qty"), pid.alias("product_id"),
-                        total.alias("_total_text"), reason.alias("reason"))
-    parsed = bind(split_fields(F.col("line"), "\t"), parse)
-    return lines.select("file_name", "byte_offset", "line", parsed.alias("_p")).select(
-        "file_name", "byte_offset", "line", "_p.*")
+    return parsed_sales(lines).select("file_name", "byte_offset", "line", "_p.*")
 
 
 def valid_sales(lines: DataFrame) -> DataFrame:
     """Valid sales, copies counted once, with the line total both as the nearest
     double (``line_total``) and as an exact decimal (``line_amount``) for sums."""
-    parsed = checked_sales(lines).where(F.col("reason").isNull()).select(
+    good = where_derived(parsed_sales(lines), "_p", F.col("_p.reason").isNull(),
+                         ["file_name", "byte_offset"])
+    typed = good.select(
         "file_name", "byte_offset", "order_qty", "product_id",
         F.col("_total_text").cast("double").alias("line_total"),
         F.col("_total_text").try_cast(EXACT_AMOUNT).alias("line_amount"))
-    return distinct_copies(parsed, "order_qty", "product_id", "line_total", "line_amount")
+    return distinct_copies(typed, "order_qty", "product_id", "line_total", "line_amount")
 
 
 def parse_sales(lines: DataFrame) -> DataFrame:
@@ -67,33 +77,41 @@ def parse_sales(lines: DataFrame) -> DataFrame:
 
 def sale_errors(lines: DataFrame) -> DataFrame:
     """Quarantine of order detail lines: the line as written and the first failed check."""
-    bad = checked_sales(lines).where(F.col("reason").isNotNull())
+    bad = where_derived(parsed_sales(lines), "_p", F.col("_p.reason").isNotNull(),
+                        ["file_name", "byte_offset", "line"])
     return distinct_copies(bad, "line", "reason")
 
 
+def _product_fields(f):
+    pid = int32_or_null(field(f, PRODUCT_ID))
+    reason = (F.when(F.size(f) < PRODUCT_MIN_FIELDS, "too_few_fields")
+              .when(pid.isNull(), "bad_product_id"))
+    return F.struct(pid.alias("product_id"), field(f, PRODUCT_NAME).alias("product_name"),
+                    field(f, PRODUCT_NUMBER).alias("product_number"), reason.alias("reason"))
+
+
+def parsed_products(lines: DataFrame) -> DataFrame:
+    """Catalog lines with one struct ``_p``: parsed fields and the first failed check."""
+    return lines.select("file_name", "byte_offset", "line",
+                        _product_fields(split_fields(F.col("line"), "\t")).alias("_p"))
+
+
 def checked_products(lines: DataFrame) -> DataFrame:
     """Catalog lines with their parsed fields and the first failing check (or null)."""
-    def parse(f):
-        pid = int32_or_null(field(f, PRODUCT_ID))
-        reason = (F.when(F.size(f) < PRODUCT_MIN_FIELDS, "too_few_fields")
-                  .when(pid.isNull(), "bad_product_id"))
-        return F.struct(pid.alias("product_id"), field(f, PRODUCT_NAME).alias("product_name"),
-                        field(f, PRODUCT_NUMBER).alias("product_number"),
-                        reason.alias("reason"))
-    parsed = bind(split_fields(F.col("line"), "\t"), parse)
-    return lines.select("file_name", "byte_offset", "line", parsed.alias("_p")).select(
-        "file_name", "byte_offset", "line", "_p.*")
+    return parsed_products(lines).select("file_name", "byte_offset", "line", "_p.*")
 
 
 def parse_products(lines: DataFrame) -> DataFrame:
     """Typed catalog rows: file_name, byte_offset, product_id, product_name, product_number."""
-    good = checked_products(lines).where(F.col("reason").isNull())
+    good = where_derived(parsed_products(lines), "_p", F.col("_p.reason").isNull(),
+                         ["file_name", "byte_offset"])
     return distinct_copies(good, "product_id", "product_name", "product_number")
 
 
 def product_errors(lines: DataFrame) -> DataFrame:
     """Quarantine of catalog lines: the line as written and the first failed check."""
-    bad = checked_products(lines).where(F.col("reason").isNotNull())
+    bad = where_derived(parsed_products(lines), "_p", F.col("_p.reason").isNotNull(),
+                        ["file_name", "byte_offset", "line"])
     return distinct_copies(bad, "line", "reason")
 
 

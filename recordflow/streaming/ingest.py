@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from recordflow.functions import avro
 from recordflow.functions.ids import ingest_time, row_id
 from recordflow.plans import people
 from recordflow.sinks.batches import latest_by_key, path_exists, read_batches, write_batch
@@ -33,8 +34,11 @@ def person_rows(messages: DataFrame, topic: str = people.PERSON_TOPIC) -> DataFr
     t = ingest_time()
     return d.select(
         "key", "value", "topic", "partition", "offset", "timestamp", "timestampType",
-        "valid", "reason", row_id("position").alias("id"), F.lit(True).alias("active"),
-        *people.PERSON_COLUMNS, t.alias("created"), t.alias("updated"))
+        F.col("_avro.ok").alias("valid"),
+        avro.datum_error(F.col("value"), F.col("_avro.ok")).alias("reason"),
+        row_id("position").alias("id"), F.lit(True).alias("active"),
+        *[F.col(f"_avro.{c}").alias(c) for c in people.PERSON_COLUMNS],
+        t.alias("created"), t.alias("updated"))
 
 
 def _table_rows(batch: DataFrame) -> DataFrame:
