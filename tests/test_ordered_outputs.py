@@ -93,3 +93,24 @@ def test_secondary_sort_layout(spark, tables, out_dir):
             elif prev is not None:
                 assert all(x.product_id != prev.product_id for x in rs[rs.index(r):])
             prev = r
+
+
+def test_line_numbers_survive_split_files(spark, tmp_path):
+    from recordflow.sinks.files import read_text_indexed
+    folder = tmp_path / "texts"
+    folder.mkdir()
+    # made-up lines of varied length, with an empty line and non-ASCII text
+    lines = [("é" * (i % 7)) + f"line {i}" + (" x" * (i % 13)) for i in range(3000)] + [""]
+    for name in ("a.txt", "b.txt"):
+        (folder / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        back = read_text_indexed(spark, str(folder))
+        assert back.rdd.getNumPartitions() > 10
+        got = {(r.out_file, r.line_no): r.value for r in back.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    want = {(name, i): v for name in ("a.txt", "b.txt") for i, v in enumerate(lines)}
+    assert got == want
