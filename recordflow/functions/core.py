@@ -10,7 +10,7 @@ def bind(value: Column, body) -> Column:
     """``body(v)`` where ``v`` is ``value`` evaluated once per row.
 
     A parser refers to the fields of a split line many times.  Written inline, each
-    reference would split the line again, and a filter pushed below the projection
+    use would split the line again, and a filter pushed below the projection
     would repeat all of them; binding the array to a lambda variable splits it once.
     """
     return F.get(F.transform(F.array(value), body), 0)

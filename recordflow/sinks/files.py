@@ -2,7 +2,7 @@
 
 Writers use Spark's default save mode, so writing to a folder that already exists
 fails instead of mixing runs.  Part files are named in partition order, which is
-what makes "read the files in name order" a meaningful ordering contract.
+what makes "read the files in name order" a meaningful ordering guarantee.
 """
 
 from __future__ import annotations

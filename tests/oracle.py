@@ -1,4 +1,4 @@
-"""Helpers that compare a job with its reference SQL run by DuckDB."""
+"""Helpers that compare a job with its expected SQL run by DuckDB."""
 
 from __future__ import annotations
 
@@ -50,6 +50,6 @@ def duckdb_result(tables_dir: str, sql: str):
     return [d[0] for d in rel.description], rows(rel.fetchall())
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     with open(os.path.join(SQL_DIR, f"{name}.sql")) as f:
         return f.read()

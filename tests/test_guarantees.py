@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against exact or brute-force results."""
+"""Jobs without expected SQL, checked against exact or brute-force results."""
 
 from __future__ import annotations
 

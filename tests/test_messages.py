@@ -8,7 +8,7 @@ from recordflow.jobs import messages as jobs
 from recordflow.plans import messages, people
 from recordflow.sources.tables import table_path
 from recordflow.sources.topics import append_messages, read_log
-from tests.oracle import duckdb_result, reference_sql, rows
+from tests.oracle import duckdb_result, expected_sql, rows
 
 
 def test_chunked_windows_match_whole_partition_windows(spark, tables_small):
@@ -16,7 +16,7 @@ def test_chunked_windows_match_whole_partition_windows(spark, tables_small):
     for name, fn in [("late_messages", messages.late_messages),
                      ("repeated_payloads", messages.repeated_payloads)]:
         got = fn(log, chunk_size=7)
-        _, want = duckdb_result(tables_small, reference_sql(name))
+        _, want = duckdb_result(tables_small, expected_sql(name))
         assert rows(got.collect()) == want
 
 
