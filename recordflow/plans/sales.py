@@ -162,8 +162,12 @@ def product_sales_summary(totals: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def unmatched_sales(totals: DataFrame, products: DataFrame) -> DataFrame:
-    """Totals of ids that have sales but no valid catalog line."""
-    return totals.join(products.select("product_id"), "product_id", "left_anti")
+    """Totals of ids that have sales but no valid catalog line.
+
+    Catalog ids are de-duplicated (partial aggregate first) before the anti join, so
+    an id with many catalog lines ships one row per task.
+    """
+    return totals.join(products.select("product_id").distinct(), "product_id", "left_anti")
 
 
 def nonpositive_products(totals: DataFrame) -> DataFrame:
