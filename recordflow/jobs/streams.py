@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from recordflow.functions.text import split_words
 from recordflow.plans import billing, messages, sales
 from recordflow.session import new_output_dir
-from recordflow.sources.tables import read_table, table_path
 from recordflow.sources.topics import read_log, stream_log
 from recordflow.streaming import consumers, ingest, running
 from recordflow.streaming.runner import DRAIN, drain
@@ -26,6 +25,11 @@ PRODUCTS = "product_lines"
 LOG = "message_log"
 
 
+def _files(tables_dir: str, name: str) -> str:
+    """All files of one table in a landing folder, for a bounded read."""
+    return f"{tables_dir.rstrip('/')}/{_file(name)}"
+
+
 def _file(name: str) -> str:
     """Files of one table in a landing folder: ``<table>.parquet`` or ``<table>_<part>.parquet``."""
     return f"{name}*.parquet"
@@ -97,7 +101,7 @@ def product_sales_summary_stream(spark: SparkSession, tables_dir: str, out: str
 
     def with_catalog(batch: DataFrame) -> DataFrame:
         catalog = sales.catalog_entries(sales.parse_products(
-            read_table(spark, tables_dir, PRODUCTS)))
+            spark.read.parquet(_files(tables_dir, PRODUCTS))))
         changed = batch.select("product_id", "total_qty",
                                F.col("amount").cast("double").alias("total_amount"))
         # ids whose net quantity fell to zero or below are logged too, so they drop out
@@ -150,7 +154,7 @@ def ingest_people_upsert(spark: SparkSession, tables_dir: str, target: str | Non
                             trigger or DRAIN)
     drain(q)
     table = ingest.keyed_table(spark, target)
-    produced = ingest.person_rows(read_log(spark, table_path(tables_dir, LOG))).where(
+    produced = ingest.person_rows(read_log(spark, _files(tables_dir, LOG))).where(
         F.col("valid")).select("id")
     return table.join(produced, "id", "left_semi")
 
@@ -206,7 +210,7 @@ def subscribe_strings_latest(spark: SparkSession, tables_dir: str, out: str | No
     checkpoint.
     """
     out = out or new_output_dir(spark, "subscribe_strings_latest")
-    log = read_log(spark, table_path(tables_dir, LOG))
+    log = read_log(spark, _files(tables_dir, LOG))
     starts = consumers.start_positions(spark, messages.on_topics(log, messages.STRING_TOPIC),
                                        f"{out}/checkpoint", consumer, "latest")
     stream = consumers.from_positions(_person_stream(spark, tables_dir), starts)
@@ -224,5 +228,5 @@ def consumer_lag(spark: SparkSession, tables_dir: str, out: str | None = None) -
     """
     out = out or new_output_dir(spark, "consumer_lag")
     processed = consume_strings(spark, tables_dir, out)
-    log = read_log(spark, table_path(tables_dir, LOG))
+    log = read_log(spark, _files(tables_dir, LOG))
     return consumers.consumer_lag(log, processed, list(messages.STRING_TOPICS))

@@ -61,20 +61,29 @@ def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -
     return True
 
 
-def committed_batches(spark: SparkSession, root: str) -> list[str]:
-    """Folders of the committed attempt of every batch under ``root``."""
+def committed_batch_ids(spark: SparkSession, root: str, prefix: str = "batch="
+                        ) -> list[tuple[int, str]]:
+    """(batch id, folder of its committed attempt) for every committed batch, in order."""
     out = []
-    for name in _children(spark, root, "batch="):
+    for name in _children(spark, root, prefix):
         attempt = _committed_attempt(spark, f"{root.rstrip('/')}/{name}")
         if attempt:
-            out.append(attempt)
+            out.append((int(name[len(prefix):]), attempt))
     return out
 
 
-def read_batches(spark: SparkSession, root: str, schema: str, fmt: str = "parquet"
-                 ) -> DataFrame:
-    """All committed batches as one DataFrame (empty with ``schema`` when none)."""
-    paths = committed_batches(spark, root)
+def committed_batches(spark: SparkSession, root: str) -> list[str]:
+    """Folders of the committed attempt of every batch under ``root``."""
+    return [path for _, path in committed_batch_ids(spark, root)]
+
+
+def read_batches(spark: SparkSession, root: str, schema: str, fmt: str = "parquet",
+                 after: int | None = None) -> DataFrame:
+    """Committed batches as one DataFrame (empty with ``schema`` when none).
+
+    With ``after``, only batches with a larger id are read.
+    """
+    paths = [p for i, p in committed_batch_ids(spark, root) if after is None or i > after]
     if not paths:
         return spark.createDataFrame([], schema)
     reader = spark.read.format(fmt)

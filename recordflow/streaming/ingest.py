@@ -9,6 +9,8 @@ quarantined raw with their reason.  Every batch's outputs go through
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,7 +18,13 @@ from pyspark.sql.streaming import StreamingQuery
 from recordflow.functions import avro
 from recordflow.functions.ids import ingest_time, row_id
 from recordflow.plans import people
-from recordflow.sinks.batches import latest_by_key, path_exists, read_batches, write_batch
+from recordflow.sinks.batches import (
+    committed_batch_ids,
+    latest_by_key,
+    path_exists,
+    read_batches,
+    write_batch,
+)
 from recordflow.streaming.runner import start
 
 PERSON_ROW_SCHEMA = ("id string, active boolean, first string, last string, age int, "
@@ -102,11 +110,51 @@ def start_upsert(messages: DataFrame, target: str, checkpoint: str,
     return start(writer, checkpoint, trigger, name)
 
 
+def _latest_snapshot(spark: SparkSession, target: str):
+    snapshots = committed_batch_ids(spark, f"{target}/snapshots", prefix="upto=")
+    return snapshots[-1] if snapshots else None
+
+
 def keyed_table(spark: SparkSession, target: str) -> DataFrame:
-    """Current rows of a keyed person table: base rows overridden by newer versions."""
-    updates = read_batches(spark, f"{target}/updates", f"{PERSON_ROW_SCHEMA}, _batch long")
-    if path_exists(spark, f"{target}/base"):
-        base = spark.read.schema(PERSON_ROW_SCHEMA).parquet(f"{target}/base").withColumn(
+    """Current rows of a keyed person table: the newest version of every id.
+
+    Reads the latest compacted snapshot (or the base rows) and only the update
+    batches written after it.
+    """
+    snapshot = _latest_snapshot(spark, target)
+    if snapshot is not None:
+        upto, path = snapshot
+        older = spark.read.schema(PERSON_ROW_SCHEMA).parquet(path).withColumn(
+            "_batch", F.lit(upto).cast("long"))
+    elif path_exists(spark, f"{target}/base"):
+        upto = None
+        older = spark.read.schema(PERSON_ROW_SCHEMA).parquet(f"{target}/base").withColumn(
             "_batch", F.lit(-1).cast("long"))
-        updates = base.unionByName(updates)
+    else:
+        upto, older = None, None
+    updates = read_batches(spark, f"{target}/updates", f"{PERSON_ROW_SCHEMA}, _batch long",
+                           after=upto)
+    if older is not None:
+        updates = older.unionByName(updates)
     return latest_by_key(updates, ["id"]).select(*people.PERSON_ROW_COLUMNS)
+
+
+def compact_keyed_table(spark: SparkSession, target: str) -> str | None:
+    """Writes the current rows as a snapshot covering every committed update batch.
+
+    Later reads start from the snapshot, so their cost no longer grows with the
+    number of batches.  Nothing is deleted: retention of old batches and snapshots
+    is left to the table's owner.  Returns the snapshot folder (None when there is
+    nothing new to compact).
+    """
+    batches = committed_batch_ids(spark, f"{target}/updates")
+    if not batches:
+        return None
+    last = batches[-1][0]
+    snapshot = _latest_snapshot(spark, target)
+    if snapshot is not None and snapshot[0] >= last:
+        return snapshot[1]
+    current = keyed_table(spark, target)
+    folder = f"{target}/snapshots/upto={last:012d}"
+    current.write.parquet(f"{folder}/attempt={uuid.uuid4().hex}")
+    return committed_batch_ids(spark, f"{target}/snapshots", prefix="upto=")[-1][1]

@@ -144,3 +144,20 @@ def test_subscribe_latest_sees_only_later_messages(spark, tmp_path):
     got = spark.read.parquet(sink).collect()
     assert [bytes(r.value) for r in got] == [b"late"] and got[0].offset == 1
     assert read_log(spark, data).count() == 2
+
+
+def test_compaction_keeps_the_keyed_table(spark, tables, tmp_path):
+    folder = str(tmp_path)
+    log = read_table(spark, tables, "message_log")
+    _land(log.where(F.col("offset") < 25), folder, "message_log_1")
+    landing = os.path.join(folder, "landing")
+    target = os.path.join(folder, "keyed")
+    streams.ingest_people_upsert(spark, landing, target)
+    before = _sorted(streams.ingest.keyed_table(spark, target))
+    assert streams.ingest.compact_keyed_table(spark, target)
+    assert _sorted(streams.ingest.keyed_table(spark, target)) == before
+    _land(log.where(F.col("offset") >= 25), folder, "message_log_2")
+    streams.ingest_people_upsert(spark, landing, target)
+    after = streams.ingest.keyed_table(spark, target)
+    want = streams.ingest.person_rows(log).where("valid").count()
+    assert after.count() == after.select("id").distinct().count() == want
