@@ -1,0 +1 @@
+"""Column expressions: tokenizers, strict numbers, Avro datums, ids and line formats."""

@@ -1,0 +1 @@
+"""Reusable DataFrame transforms: aggregates, dimension joins, layouts, sequences, sketches."""

@@ -1,0 +1 @@
+"""The record and message jobs as DataFrame -> DataFrame functions."""

@@ -1,0 +1 @@
+"""Checkpointed streaming versions of the jobs: running aggregates, ingest, consumers."""
