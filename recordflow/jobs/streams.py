@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.functions.numbers import EXACT_AMOUNT
 from recordflow.functions.text import split_words
 from recordflow.plans import billing, messages, sales
 from recordflow.session import new_output_dir
@@ -93,17 +94,16 @@ def product_sales_summary_stream(spark: SparkSession, tables_dir: str, out: str
     q1 = consumers.start_consumer(quarantine, f"{out}/quarantine", f"{out}/checkpoint",
                                   "quarantine", trigger or DRAIN)
     good = checked.where(F.col("reason").isNull()).select(
-        "product_id", "order_qty", F.col("_total_text").try_cast("decimal(38,12)")
-        .alias("line_amount"))
+        "product_id", "order_qty", F.col("_total_text").cast("double").alias("line_total"),
+        F.col("_total_text").try_cast(EXACT_AMOUNT).alias("line_amount"))
     totals = good.groupBy("product_id").agg(
         F.sum(F.col("order_qty").cast("long")).alias("total_qty"),
-        F.sum("line_amount").alias("amount"))
+        sales.total_amount(F.col("line_amount"), F.col("line_total")).alias("total_amount"))
 
     def with_catalog(batch: DataFrame) -> DataFrame:
         catalog = sales.catalog_entries(sales.parse_products(
             spark.read.parquet(_files(tables_dir, PRODUCTS))))
-        changed = batch.select("product_id", "total_qty",
-                               F.col("amount").cast("double").alias("total_amount"))
+        changed = batch.select("product_id", "total_qty", "total_amount")
         # ids whose net quantity fell to zero or below are logged too, so they drop out
         kept = sales.product_sales_summary(changed, catalog)
         gone = changed.where(F.col("total_qty") <= 0).select(

@@ -10,7 +10,7 @@ sides are then already hash-partitioned on product_id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.core import where_derived
@@ -122,10 +122,20 @@ def sales_totals(sales: DataFrame) -> DataFrame:
     """
     return sales.groupBy("product_id").agg(
         F.sum(F.col("order_qty").cast("long")).alias("total_qty"),
-        F.sum("line_amount").cast("double").alias("total_amount"),
+        total_amount(F.col("line_amount"), F.col("line_total")).alias("total_amount"),
         F.count(F.lit(1)).alias("n_lines"))
 
 
+def total_amount(amount: Column, total: Column) -> Column:
+    """Exact decimal sum of line amounts, rounded once to a double.
+
+    A valid total too large for the exact type (beyond 26 integer digits) is added
+    as its double instead of being dropped.
+    """
+    exact = F.coalesce(F.sum(amount), F.lit(0).cast(EXACT_AMOUNT)).cast("double")
+    return exact + F.coalesce(F.sum(F.when(amount.isNull(), total)), F.lit(0.0))
+
+
 def collapsed_products(products: DataFrame) -> DataFrame:
     """One row per product id with every (name, number) entry, sorted by name then number."""
     return collapse_dimension(products, "product_id", ["product_name", "product_number"],

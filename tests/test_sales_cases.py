@@ -74,3 +74,9 @@ def test_side_reports(spark):
     tagged = sales.tagged_records(products, sales.parse_sales(od))
     assert tagged.where("record_type = 0").count() == 7
     assert tagged.where("record_type = 1 and product_name is null").count() == 10
+
+
+def test_huge_valid_totals_are_not_dropped(spark):
+    od = line_table(spark, [sale(1, 1, "1e30"), sale(1, 1, "2.5")])
+    row = sales.sales_totals(sales.valid_sales(od)).collect()[0]
+    assert row.total_amount == 1e30 + 2.5
