@@ -68,17 +68,37 @@ def _summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.product_sales_summary(totals, plan.catalog_entries(plan.parse_products(pl)))
 
 
+def _layer(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(plan.VALIDATED_SALES_SCHEMA).parquet(path)
+
+
 def product_sales_summary(spark: SparkSession, tables_dir: str, out: str | None = None
                           ) -> DataFrame:
-    """The sales summary: quarantines both inputs, writes the summary table, returns it."""
+    """The sales summary: quarantines both inputs, writes the summary table, returns it.
+
+    Order detail lines are parsed once into a validated layer partitioned by
+    validity; its invalid part is the quarantine and its valid part feeds the
+    aggregate, so the raw lines are scanned a single time.
+    """
     out = out or new_output_dir(spark, "product_sales_summary")
     od, pl = _inputs(spark, tables_dir)
-    plan.sale_errors(od).write.parquet(f"{out}/quarantine/{ORDER_DETAIL}")
+    layer = f"{out}/{ORDER_DETAIL}"
+    plan.validated_sales(od).write.partitionBy("valid").parquet(layer)
     plan.product_errors(pl).write.parquet(f"{out}/quarantine/{PRODUCTS}")
-    _summary(spark, tables_dir).write.parquet(f"{out}/summary")
+    sales_rows = _layer(spark, layer).where(F.col("valid"))
+    totals = plan.sales_totals(sales_rows)
+    summary = plan.product_sales_summary(
+        totals, plan.catalog_entries(plan.parse_products(pl)))
+    summary.write.parquet(f"{out}/summary")
     return spark.read.parquet(f"{out}/summary")
 
 
+def sales_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """The quarantined order detail lines left by ``product_sales_summary`` in ``out``."""
+    return _layer(spark, f"{out}/{ORDER_DETAIL}").where(~F.col("valid")).select(
+        "file_name", "byte_offset", "line", "reason")
+
+
 def product_sales_report_text(spark: SparkSession, tables_dir: str, out: str | None = None
                               ) -> DataFrame:
     """Report lines of the summary, written as a text folder; returns (product_id, line)."""

@@ -70,6 +70,31 @@ def valid_sales(lines: DataFrame) -> DataFrame:
     return distinct_copies(typed, "order_qty", "product_id", "line_total", "line_amount")
 
 
+# Columns of the validated order detail layer (``valid`` is its partition column).
+VALIDATED_SALES_SCHEMA = (
+    "file_name string, byte_offset long, line string, reason string, order_qty int, "
+    f"product_id int, line_total double, line_amount {EXACT_AMOUNT}, valid boolean")
+
+
+def validated_sales(lines: DataFrame) -> DataFrame:
+    """Every order detail line once, typed where valid and with its reason where not.
+
+    Columns: file_name, byte_offset, valid, line (kept only for invalid lines),
+    reason, order_qty, product_id, line_total, line_amount.  Written partitioned by
+    ``valid`` it is both the typed sales table and the quarantine, from one parse.
+    """
+    p = F.col("_p")
+    ok = p["reason"].isNull()
+    typed = parsed_sales(lines).select(
+        "file_name", "byte_offset", ok.alias("valid"),
+        F.when(~ok, F.col("line")).alias("line"), p["reason"].alias("reason"),
+        p["order_qty"].alias("order_qty"), p["product_id"].alias("product_id"),
+        F.when(ok, p["_total_text"].cast("double")).alias("line_total"),
+        F.when(ok, p["_total_text"].try_cast(EXACT_AMOUNT)).alias("line_amount"))
+    return distinct_copies(typed, "valid", "line", "reason", "order_qty", "product_id",
+                           "line_total", "line_amount")
+
+
 def parse_sales(lines: DataFrame) -> DataFrame:
     """Typed sales: file_name, byte_offset, order_qty, product_id, line_total."""
     return valid_sales(lines).drop("line_amount")

@@ -80,3 +80,12 @@ def test_huge_valid_totals_are_not_dropped(spark):
     od = line_table(spark, [sale(1, 1, "1e30"), sale(1, 1, "2.5")])
     row = sales.sales_totals(sales.valid_sales(od)).collect()[0]
     assert row.total_amount == 1e30 + 2.5
+
+
+def test_summary_job_quarantine_matches_line_errors(spark, tables, out_dir):
+    from recordflow.jobs import sales as jobs
+    summary = jobs.product_sales_summary(spark, tables, out_dir)
+    assert summary.count() == jobs._summary(spark, tables).count()
+    quarantine = sorted(map(tuple, jobs.sales_quarantine(spark, out_dir).collect()))
+    errors = sorted(map(tuple, jobs.order_detail_line_errors(spark, tables).collect()))
+    assert quarantine == errors and quarantine
