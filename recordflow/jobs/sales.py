@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.plans import sales as plan
-from recordflow.session import new_output_dir
+from recordflow.session import materialize, new_output_dir
 from recordflow.sinks.files import read_parquet_indexed, write_lines
 from recordflow.sources.tables import read_table
 
@@ -106,6 +106,9 @@ def product_sales_report_text(spark: SparkSession, tables_dir: str, out: str | N
     od, pl = _inputs(spark, tables_dir)
     totals = plan.sales_totals(plan.valid_sales(od))
     report = plan.sales_report(totals, plan.collapsed_products(plan.parse_products(pl)))
+    # Materialized once in the checkpoint folder: the text folder and the returned
+    # rows come from the same computation.
+    report = materialize(spark, report)
     write_lines(report, out, "report_line")
     return report
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.plans import text as plan
-from recordflow.session import new_output_dir
+from recordflow.session import materialize, new_output_dir
 from recordflow.sinks.files import read_text_indexed, write_lines, write_sorted_single_file
 from recordflow.sources.tables import read_table
 
@@ -81,6 +81,6 @@ def word_count_tuples_text(spark: SparkSession, tables_dir: str, out: str | None
                            ) -> DataFrame:
     """'(word,count)' lines written to a new folder; returns the lines per word."""
     out = out or new_output_dir(spark, "word_count_tuples")
-    tuples = plan.word_tuples(plan.word_count(_lines(spark, tables_dir)))
+    tuples = materialize(spark, plan.word_tuples(plan.word_count(_lines(spark, tables_dir))))
     write_lines(tuples, out, "report_line")
     return tuples

@@ -48,3 +48,13 @@ def work_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A path that does not exist yet, under the work folder, for one run of a job."""
     return f"{work_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(spark: SparkSession, df):
+    """``df`` computed once and saved in the work folder, with its lineage cut.
+
+    Uses a reliable checkpoint in the shared checkpoint folder, so a lost executor
+    does not force recomputation from the raw inputs.
+    """
+    work_dir(spark)
+    return df.checkpoint(eager=True)
