@@ -46,6 +46,11 @@ def topic_partition_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.partition_offsets(_log(spark, tables_dir))
 
 
+def topic_hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages and payload bytes per topic and hour."""
+    return plan.hourly_volume(_log(spark, tables_dir))
+
+
 def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages stamped before an earlier offset of their partition."""
     return plan.late_messages(_log(spark, tables_dir))

@@ -55,6 +55,17 @@ def partition_offsets(messages: DataFrame) -> DataFrame:
         F.min("timestamp").alias("min_ts"), F.max("timestamp").alias("max_ts"))
 
 
+def hourly_volume(messages: DataFrame) -> DataFrame:
+    """Messages and payload bytes per topic and hour of their timestamp.
+
+    Hours are truncated in the session time zone (UTC by recommendation); a null
+    payload counts as a message with zero bytes.
+    """
+    return messages.groupBy("topic", F.date_trunc("hour", "timestamp").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("n_bytes"))
+
+
 def late_messages(messages: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
     """Messages stamped earlier than some earlier offset of their partition, and by how much."""
     m = messages.select("topic", "partition", "offset", "timestamp")
