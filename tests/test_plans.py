@@ -33,3 +33,17 @@ def test_scans_read_only_needed_columns(spark, tables):
     plan = _plan(messages.topic_partition_offsets(spark, tables))
     assert "ReadSchema: struct<topic:string,partition:int,offset:bigint,timestamp:timestamp>" \
         in plan
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark, tables):
+    for job, partial in [(sales.product_sales_totals, "partial_sum"),
+                         (text.word_count, "partial_count"),
+                         (billing.billing_totals, "partial_sum")]:
+        plan = _plan(job(spark, tables))
+        assert partial in plan, job.__name__
+
+
+def test_partition_windows_are_split_into_chunks(spark, tables):
+    import re
+    plan = _plan(messages.late_messages(spark, tables))
+    assert re.search(r"hashpartitioning\(topic#\d+, partition#\d+, _chunk#\d+L", plan)
