@@ -161,3 +161,23 @@ def test_compaction_keeps_the_keyed_table(spark, tables, tmp_path):
     after = streams.ingest.keyed_table(spark, target)
     want = streams.ingest.person_rows(log).where("valid").count()
     assert after.count() == after.select("id").distinct().count() == want
+
+
+def test_publish_ten_people_then_ingest(spark, tmp_path):
+    from recordflow.plans.people import person_messages
+    from recordflow.sources.topics import append_messages, person_sequence, stream_log
+    from recordflow.streaming.runner import DRAIN, drain
+    root = str(tmp_path / "topic")
+    data = append_messages(spark, person_messages(person_sequence(spark, 10)), root)
+    target, ckpt = str(tmp_path / "people"), str(tmp_path / "ckpt")
+
+    def ingest_all():
+        drain(streams.ingest.start_ingest(stream_log(spark, data), target, ckpt, DRAIN))
+        return streams.ingest.person_table(spark, target)
+    table = ingest_all()
+    stats = table.agg(F.count("*"), F.count_distinct("id"), F.sum("age")).collect()[0]
+    assert tuple(stats) == (10, 10, 55)
+    assert table.where("not active or created != updated").count() == 0
+    assert ingest_all().count() == 10
+    append_messages(spark, person_messages(person_sequence(spark, 10)), root)
+    assert ingest_all().count() == 20
