@@ -87,6 +87,12 @@ def person_table(spark: SparkSession, target: str) -> DataFrame:
         "_batch")
 
 
+def ingest_quarantine(spark: SparkSession, target: str) -> DataFrame:
+    """Undecodable person messages quarantined by ``start_ingest``, raw with their reason."""
+    return read_batches(spark, f"{target}/quarantine", f"{QUARANTINE_SCHEMA}, _batch long").drop(
+        "_batch")
+
+
 def ingest_log(spark: SparkSession, log: str) -> DataFrame:
     return read_batches(spark, log, "value string", fmt="text").withColumnRenamed(
         "value", "log_line")

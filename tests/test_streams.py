@@ -181,3 +181,12 @@ def test_publish_ten_people_then_ingest(spark, tmp_path):
     assert ingest_all().count() == 10
     append_messages(spark, person_messages(person_sequence(spark, 10)), root)
     assert ingest_all().count() == 20
+
+
+def test_ingest_quarantines_bad_payloads(spark, tables_small, tmp_path):
+    target = str(tmp_path / "people")
+    streams.ingest_people_stream(spark, tables_small, target)
+    bad = streams.ingest.ingest_quarantine(spark, target)
+    reasons = sorted(r.reason for r in bad.collect())
+    assert reasons and set(reasons) <= {"null", "empty", "malformed"}
+    assert bad.where("topic != 'TestAvroTopic'").count() == 0
