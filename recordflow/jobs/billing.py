@@ -32,11 +32,25 @@ def bill_line_errors(spark: SparkSession, tables_dir: str, out: str | None = Non
 
 def billing_totals(spark: SparkSession, tables_dir: str, out: str | None = None
                    ) -> DataFrame:
-    """Totals per customer and room; malformed lines are quarantined under ``out``."""
+    """Totals per customer and room.
+
+    The lines are tokenized once into a validated layer under ``out``; its invalid
+    part is the quarantine (line and first malformed charge), its valid part feeds
+    the totals.
+    """
     out = out or new_output_dir(spark, "billing_totals")
-    lines = read_table(spark, tables_dir, BILLS)
-    plan.bill_line_errors(lines).write.parquet(f"{out}/quarantine")
-    return plan.billing_totals(plan.parse_bills(lines))
+    layer = f"{out}/validated"
+    plan.validated_bill_lines(read_table(spark, tables_dir, BILLS)).write.partitionBy(
+        "valid").parquet(layer)
+    valid = spark.read.schema(plan.VALIDATED_BILL_LINES_SCHEMA).parquet(layer).where(
+        F.col("valid"))
+    return plan.billing_totals(plan.bills_of_tokens(valid))
+
+
+def billing_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """Bill lines with a malformed charge left by ``billing_totals`` in ``out``."""
+    layer = spark.read.schema(plan.VALIDATED_BILL_LINES_SCHEMA).parquet(f"{out}/validated")
+    return layer.where(~F.col("valid")).select("file_name", "byte_offset", "line", "bad_token")
 
 
 def billing_totals_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,13 +39,21 @@ def flight_delays_by_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _write_sorted(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
-    """Quarantine, sort and write the flights; returns them read back with positions."""
-    lines = read_table(spark, tables_dir, FLIGHTS)
-    plan.flight_errors(lines).write.parquet(f"{out}/quarantine")
-    flights = plan.parse_flights(lines)
+    """Parse once into a validated layer (its invalid part is the quarantine), sort the
+    usable flights into a new folder, and read them back with positions."""
+    layer = f"{out}/validated"
+    plan.validated_flights(read_table(spark, tables_dir, FLIGHTS)).write.partitionBy(
+        "valid").parquet(layer)
+    flights = (spark.read.schema(plan.VALIDATED_FLIGHTS_SCHEMA).parquet(layer)
+               .where(F.col("valid")).select("file_name", "byte_offset", *plan.FLIGHT_COLUMNS))
     sort_mixed(flights, plan.calendar_order()).write.parquet(f"{out}/flights")
-    back = positions_in_name_order(read_parquet_indexed(spark, f"{out}/flights"))
-    return back
+    return positions_in_name_order(read_parquet_indexed(spark, f"{out}/flights"))
+
+
+def flight_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """Lines without a usable month or day of week left by ``flights_by_calendar`` in ``out``."""
+    return (spark.read.schema(plan.VALIDATED_FLIGHTS_SCHEMA).parquet(f"{out}/validated")
+            .where(~F.col("valid")).select("file_name", "byte_offset", "line", "reason"))
 
 
 def flights_by_calendar(spark: SparkSession, tables_dir: str, out: str | None = None

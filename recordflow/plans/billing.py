@@ -74,6 +74,33 @@ def bills_of(parsed: DataFrame) -> DataFrame:
     return bills.select("file_name", "byte_offset", "bill_no", *cols)
 
 
+# Columns of the validated bill-line layer (``valid`` is its partition column).
+VALIDATED_BILL_LINES_SCHEMA = ("file_name string, byte_offset long, line string, "
+                               "bad_token string, tokens array<string>, valid boolean")
+
+
+def validated_bill_lines(lines: DataFrame) -> DataFrame:
+    """Every bill line once, tokenized: tokens when its charges are well formed, the
+    line and its first malformed charge when not.
+
+    Written partitioned by ``valid`` it is both the tokenized input of the totals
+    and the quarantine, from one pass over the raw lines.
+    """
+    parsed = parsed_bill_lines(distinct_copies(lines, "line"))
+    ok = F.col("_p.bad_token").isNull()
+    return parsed.select("file_name", "byte_offset", F.when(~ok, F.col("line")).alias("line"),
+                         F.col("_p.bad_token").alias("bad_token"),
+                         F.when(ok, F.col("_p.tokens")).alias("tokens"), ok.alias("valid"))
+
+
+def bills_of_tokens(tokenized: DataFrame) -> DataFrame:
+    """Bills of valid lines of ``validated_bill_lines`` (columns file_name, byte_offset, tokens)."""
+    return bills_of(tokenized.select(
+        "file_name", "byte_offset",
+        F.struct(F.col("tokens").alias("tokens"),
+                 F.lit(None).cast("string").alias("bad_token")).alias("_p")))
+
+
 def bill_total(bills: DataFrame) -> DataFrame:
     """Adds ``bill_total``: the four charges added as longs (allowances are added)."""
     total = sum((F.col(c).cast("long") for c in CHARGE_FIELDS), F.lit(0).cast("long"))

@@ -71,6 +71,25 @@ def flight_errors(lines: DataFrame) -> DataFrame:
     return distinct_copies(bad, "line", "reason")
 
 
+# Columns of the validated flight layer (``valid`` is its partition column).
+VALIDATED_FLIGHTS_SCHEMA = (
+    "file_name string, byte_offset long, line string, reason string, year int, month int, "
+    "day_of_week int, day_of_month int, arr_delay int, dep_delay int, origin string, "
+    "dest string, carrier string, valid boolean")
+
+
+def validated_flights(lines: DataFrame) -> DataFrame:
+    """Every non-header line once: typed when usable, with its reason when not.
+
+    Written partitioned by ``valid`` it is both the parsed flights and the quarantine.
+    """
+    ok = F.col("_p.reason").isNull()
+    typed = parsed_flights(lines).select(
+        "file_name", "byte_offset", ok.alias("valid"), F.when(~ok, F.col("line")).alias("line"),
+        F.col("_p.reason").alias("reason"), *[F.col(f"_p.{c}").alias(c) for c in FLIGHT_COLUMNS])
+    return distinct_copies(typed, "valid", "line", "reason", *FLIGHT_COLUMNS)
+
+
 def calendar_order():
     """Month ascending, then day of week descending, then the source position.
 

@@ -114,3 +114,19 @@ def test_line_numbers_survive_split_files(spark, tmp_path):
         spark.conf.unset("spark.sql.files.openCostInBytes")
     want = {(name, i): v for name in ("a.txt", "b.txt") for i, v in enumerate(lines)}
     assert got == want
+
+
+def test_layers_hold_the_quarantines(spark, tables, tmp_path):
+    from recordflow.plans import billing as billing_plan
+
+    def rows_of(df):
+        return sorted(map(tuple, df.collect()))
+    bills_out, flights_out = str(tmp_path / "bills"), str(tmp_path / "flights")
+    totals = billing.billing_totals(spark, tables, bills_out)
+    assert rows_of(totals) == rows_of(
+        billing_plan.billing_totals(billing.parse_bill_lines(spark, tables)))
+    assert rows_of(billing.billing_quarantine(spark, bills_out)) == rows_of(
+        billing.bill_line_errors(spark, tables))
+    flights.flights_by_calendar(spark, tables, flights_out)
+    assert rows_of(flights.flight_quarantine(spark, flights_out)) == rows_of(
+        flights.flight_line_errors(spark, tables))
