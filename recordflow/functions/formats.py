@@ -43,30 +43,48 @@ def sales_report_line(products: Column, total_qty: Column, total_amount: Column)
                     java_double_text(total_amount))
 
 
+def message_line(template: str, *cols: Column) -> Column:
+    """``template`` with each ``{}`` replaced by the next column's text ('null' for null).
+
+    The columns are inserted as data; '%' and braces inside them print as they are.
+    """
+    parts = template.split("{}")
+    if len(parts) != len(cols) + 1:
+        raise ValueError(f"{template!r} has {len(parts) - 1} placeholders for {len(cols)} values")
+    pieces = [F.lit(parts[0])]
+    for c, text in zip(cols, parts[1:]):
+        pieces += [_text(c), F.lit(text)]
+    return F.concat(*pieces)
+
+
+# The log line formats of the message jobs.
+CONSUMER_LINE = "offset = {}, key = {}, value = {}"
+PERSON_LINE = "first: {} last: {} age: {}"
+PERSON_TABLE_LINE = "first= {}, last= {}, age={}"
+SENDER_LINE = "sending payload='{}' to topic='{}'"
+RECEIVER_LINE = "received payload='{}'"
+
+
 def consumer_line(offset: Column, key: Column, value: Column) -> Column:
     """'offset = N, key = K, value = V' with null printed as 'null'."""
-    return F.concat(F.lit("offset = "), offset.cast("string"), F.lit(", key = "), _text(key),
-                    F.lit(", value = "), _text(value))
+    return message_line(CONSUMER_LINE, offset, key, value)
 
 
 def person_line(first: Column, last: Column, age: Column) -> Column:
     """'first: F last: L age: A'."""
-    return F.concat(F.lit("first: "), _text(first), F.lit(" last: "), _text(last),
-                    F.lit(" age: "), _text(age))
+    return message_line(PERSON_LINE, first, last, age)
 
 
 def person_table_line(first: Column, last: Column, age: Column) -> Column:
     """'first= F, last= L, age=A', the ingest log line."""
-    return F.concat(F.lit("first= "), _text(first), F.lit(", last= "), _text(last),
-                    F.lit(", age="), _text(age))
+    return message_line(PERSON_TABLE_LINE, first, last, age)
 
 
 def sender_line(payload: Column, topic: Column) -> Column:
     """"sending payload='P' to topic='T'"."""
-    return F.concat(F.lit("sending payload='"), _text(payload), F.lit("' to topic='"),
-                    _text(topic), F.lit("'"))
+    return message_line(SENDER_LINE, payload, topic)
 
 
 def receiver_line(payload: Column) -> Column:
     """"received payload='P'", a null payload printing 'null'."""
-    return F.concat(F.lit("received payload='"), _text(payload), F.lit("'"))
+    return message_line(RECEIVER_LINE, payload)
