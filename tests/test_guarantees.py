@@ -48,3 +48,35 @@ def test_round_trip_is_exact(spark, tables_small):
     trip = people.people_round_trip(spark, tables_small)
     assert trip.count() > 0
     assert trip.where("n_sent != n_received").count() == 0
+
+
+def _log_rows(tables_dir, topics):
+    quoted = ", ".join(f"'{t}'" for t in topics)
+    return duckdb.sql(
+        'SELECT topic, "partition", "offset", key, value FROM '
+        f"read_parquet('{tables_dir}/message_log.parquet') WHERE topic IN ({quoted})"
+    ).fetchall()
+
+
+def _text(b):
+    return None if b is None else bytes(b).decode("utf-8", "replace")
+
+
+def test_string_consumers_match_brute_force(spark, data_root):
+    from recordflow.jobs import messages
+    tables_dir = os.path.join(data_root, "sf0.1")
+    rows = _log_rows(tables_dir, ["TestTopic", "boot.t"])
+    want = {(t, p, o): (_text(k), _text(v)) for t, p, o, k, v in rows}
+    got = {(r.topic, r.partition, r.offset): (r.key, r.value)
+           for r in messages.consume_strings(spark, tables_dir).collect()}
+    assert got == want
+    consumer = {(r.partition, r.offset): r.log_line
+                for r in messages.consumer_log_lines(spark, tables_dir).collect()}
+    assert consumer == {
+        (p, o): f"offset = {o}, key = {k if k is not None else 'null'}, "
+                f"value = {v if v is not None else 'null'}"
+        for (t, p, o), (k, v) in want.items() if t == "TestTopic"}
+    receiver = {(r.partition, r.offset): r.log_line
+                for r in messages.receiver_log_lines(spark, tables_dir).collect()}
+    assert receiver == {(p, o): f"received payload='{v if v is not None else 'null'}'"
+                        for (t, p, o), (k, v) in want.items() if t == "boot.t"}
