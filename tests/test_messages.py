@@ -61,3 +61,16 @@ def test_string_consumers_decode_bytes(spark):
     assert lines == ["offset = 7, key = null, value = 100% � ok"]
     received = sorted(r.log_line for r in messages.receiver_log_lines(log).collect())
     assert received == ["received payload=''", "received payload='null'"]
+
+
+def test_kafka_transport_targets_the_kafka_connector(spark):
+    import pytest
+
+    from recordflow.sources.topics import kafka_reader, kafka_writer
+    reader = kafka_reader(spark, "broker:9092", ["TestTopic", "boot.t"], "earliest",
+                          streaming=False, **{"kafka.group.id": "strings"})
+    with pytest.raises(Exception, match="(?i)kafka"):
+        reader.load()
+    out = spark.createDataFrame([(None, b"x", "TestTopic")], "key binary, value binary, topic string")
+    with pytest.raises(Exception, match="(?i)kafka"):
+        kafka_writer(out, "broker:9092").save()
