@@ -80,3 +80,29 @@ def test_string_consumers_match_brute_force(spark, data_root):
                 for r in messages.receiver_log_lines(spark, tables_dir).collect()}
     assert receiver == {(p, o): f"received payload='{v if v is not None else 'null'}'"
                         for (t, p, o), (k, v) in want.items() if t == "boot.t"}
+
+
+def test_collapsed_products_match_brute_force(spark, tables_small):
+    from recordflow.jobs import sales
+    rows = sales.parse_product_lines(spark, tables_small).collect()
+    want = {}
+    for r in rows:
+        want.setdefault(r.product_id, []).append((r.product_name, r.product_number))
+    got = {r.product_id: [tuple(e) for e in r.products]
+           for r in sales.collapsed_products(spark, tables_small).collect()}
+    assert got == {k: sorted(v) for k, v in want.items()}
+
+
+def test_report_lines_list_every_catalog_entry(spark, tables_small):
+    from recordflow.jobs import sales
+    collapsed = {r.product_id: r.products
+                 for r in sales.collapsed_products(spark, tables_small).collect()}
+    summary = {r.product_id: r for r in sales._summary(spark, tables_small).collect()}
+    report = {r.product_id: r.report_line
+              for r in sales.product_sales_report_text(spark, tables_small).collect()}
+    assert set(report) == set(summary)
+    for pid, line in report.items():
+        prefix = "".join(f"{pid}, {name}, {number}, "
+                         for name, number in collapsed.get(pid, []))
+        assert line.startswith(prefix + f"{summary[pid].total_qty}, ")
+        assert float(line.rsplit(", ", 1)[1]) == summary[pid].total_amount
