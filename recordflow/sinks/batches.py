@@ -2,9 +2,10 @@
 
 ``foreachBatch`` sinks are at-least-once: after a failure the last batch runs again
 with the same batch id.  Each batch writes into its own folder
-``<root>/batch=<id>/attempt=<uuid>``; the writer's ``_SUCCESS`` marker commits the
-attempt, a batch that already has a committed attempt is skipped, and readers use
-one committed attempt per batch.  Nothing is deleted or overwritten.
+``<root>/batch=<id>/attempt=<uuid>``; after the write succeeds a ``_COMMITTED`` marker
+file commits the attempt (Spark readers skip files starting with ``_``), a batch
+that already has a committed attempt is skipped, and readers use one committed
+attempt per batch.  Nothing is deleted or overwritten.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+COMMIT_MARKER = "_COMMITTED"
+
+
 def _path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -36,7 +40,7 @@ def _children(spark: SparkSession, path: str, prefix: str) -> list[str]:
 
 def _committed_attempt(spark: SparkSession, batch_dir: str) -> str | None:
     for name in _children(spark, batch_dir, "attempt="):
-        if path_exists(spark, f"{batch_dir}/{name}/_SUCCESS"):
+        if path_exists(spark, f"{batch_dir}/{name}/{COMMIT_MARKER}"):
             return f"{batch_dir}/{name}"
     return None
 
@@ -57,10 +61,18 @@ def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -
         return False
     if fmt != "text":
         df = df.withColumn("_batch", F.lit(batch_id).cast("long"))
-    df.write.format(fmt).save(f"{target}/attempt={uuid.uuid4().hex}")
+    attempt = f"{target}/attempt={uuid.uuid4().hex}"
+    df.write.format(fmt).save(attempt)
+    mark_committed(spark, attempt)
     return True
 
 
+def mark_committed(spark: SparkSession, folder: str) -> None:
+    """Marks a completely written folder as committed."""
+    fs, p = _path(spark, f"{folder}/{COMMIT_MARKER}")
+    fs.create(p, False).close()
+
+
 def committed_batch_ids(spark: SparkSession, root: str, prefix: str = "batch="
                         ) -> list[tuple[int, str]]:
     """(batch id, folder of its committed attempt) for every committed batch, in order."""

@@ -21,6 +21,7 @@ from recordflow.plans import people
 from recordflow.sinks.batches import (
     committed_batch_ids,
     latest_by_key,
+    mark_committed,
     path_exists,
     read_batches,
     write_batch,
@@ -161,6 +162,7 @@ def compact_keyed_table(spark: SparkSession, target: str) -> str | None:
     if snapshot is not None and snapshot[0] >= last:
         return snapshot[1]
     current = keyed_table(spark, target)
-    folder = f"{target}/snapshots/upto={last:012d}"
-    current.write.parquet(f"{folder}/attempt={uuid.uuid4().hex}")
-    return committed_batch_ids(spark, f"{target}/snapshots", prefix="upto=")[-1][1]
+    folder = f"{target}/snapshots/upto={last:012d}/attempt={uuid.uuid4().hex}"
+    current.write.parquet(folder)
+    mark_committed(spark, folder)
+    return folder
