@@ -72,7 +72,8 @@ def line_frequency_report_text(spark: SparkSession, tables_dir: str, out: str |
     write_sorted_single_file(report, out, "report_line", [F.col("line")])
     back = read_text_indexed(spark, out)
     count_text = F.substring_index("value", "\t", -1)
-    line = F.expr("substring(value, 1, length(value) - length(substring_index(value, '\t', -1)) - 1)")
+    line = F.expr(
+        "substring(value, 1, length(value) - length(substring_index(value, '\t', -1)) - 1)")
     return back.select(line.alias("line"), F.col("value").alias("report_line"),
                        F.col("line_no").alias("position")).where(count_text.isNotNull())
 

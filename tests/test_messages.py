@@ -71,6 +71,7 @@ def test_kafka_transport_targets_the_kafka_connector(spark):
                           streaming=False, **{"kafka.group.id": "strings"})
     with pytest.raises(Exception, match="(?i)kafka"):
         reader.load()
-    out = spark.createDataFrame([(None, b"x", "TestTopic")], "key binary, value binary, topic string")
+    out = spark.createDataFrame([(None, b"x", "TestTopic")],
+                                "key binary, value binary, topic string")
     with pytest.raises(Exception, match="(?i)kafka"):
         kafka_writer(out, "broker:9092").save()

@@ -16,7 +16,8 @@ people_lists = st.lists(
 line_lists = st.lists(st.text(alphabet=" \tab,é😀", max_size=20), min_size=1, max_size=60)
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=12, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(people=people_lists)
 def test_avro_round_trip(spark, people):
     df = spark.createDataFrame(people, "first string, last string, age int")
@@ -27,7 +28,8 @@ def test_avro_round_trip(spark, people):
     assert [tuple(r[:3]) for r in decoded.collect()] == [tuple(p) for p in people]
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=12, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(lines=line_lists)
 def test_split_words_and_lengths(spark, lines):
     df = spark.createDataFrame([(x,) for x in lines], "line string")
