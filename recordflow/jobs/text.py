@@ -71,11 +71,11 @@ def line_frequency_report_text(spark: SparkSession, tables_dir: str, out: str |
                                           F.col("count").cast("string")).alias("report_line"))
     write_sorted_single_file(report, out, "report_line", [F.col("line")])
     back = read_text_indexed(spark, out)
+    # The count follows the last tab; everything before it is the line, tabs included.
     count_text = F.substring_index("value", "\t", -1)
-    line = F.expr(
-        "substring(value, 1, length(value) - length(substring_index(value, '\t', -1)) - 1)")
+    line = F.substring("value", F.lit(1), F.length("value") - F.length(count_text) - 1)
     return back.select(line.alias("line"), F.col("value").alias("report_line"),
-                       F.col("line_no").alias("position")).where(count_text.isNotNull())
+                       F.col("line_no").alias("position"))
 
 
 def word_count_tuples_text(spark: SparkSession, tables_dir: str, out: str | None = None
