@@ -26,7 +26,7 @@ from recordflow.sinks.batches import (
     read_batches,
     write_batch,
 )
-from recordflow.streaming.runner import start
+from recordflow.streaming.runner import fan_out, start
 
 PERSON_ROW_SCHEMA = ("id string, active boolean, first string, last string, age int, "
                      "created timestamp, updated timestamp")
@@ -66,20 +66,16 @@ def start_ingest(messages: DataFrame, target: str, checkpoint: str, trigger: dic
     With ``log``, each batch also writes one text line per person to that folder:
     both outputs come from the same micro-batch.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            write_batch(_table_rows(batch), f"{target}/rows", batch_id)
-            write_batch(_quarantine_rows(batch), f"{target}/quarantine", batch_id)
-            if log:
-                lines = people.ingest_log_lines(batch.where(F.col("valid")))
-                write_batch(lines.select(F.col("log_line").alias("value")), log, batch_id,
-                            fmt="text")
-        finally:
-            batch.unpersist()
-
-    writer = person_rows(messages).writeStream.foreachBatch(write)
-    return start(writer, checkpoint, trigger, name)
+    sinks = {
+        "table": lambda batch, i: write_batch(_table_rows(batch), f"{target}/rows", i),
+        "quarantine": lambda batch, i: write_batch(
+            _quarantine_rows(batch), f"{target}/quarantine", i),
+    }
+    if log:
+        sinks["log"] = lambda batch, i: write_batch(
+            people.ingest_log_lines(batch.where(F.col("valid"))).select(
+                F.col("log_line").alias("value")), log, i, fmt="text")
+    return fan_out(person_rows(messages), sinks, checkpoint, trigger, name)
 
 
 def person_table(spark: SparkSession, target: str) -> DataFrame:

@@ -36,3 +36,23 @@ def drain(*queries: StreamingQuery, timeout_s: float | None = None) -> None:
 def stop_all(spark: SparkSession) -> None:
     for q in spark.streams.active:
         q.stop()
+
+
+def fan_out(stream, sinks: dict, checkpoint: str, trigger: dict | None = None,
+            name: str | None = None) -> StreamingQuery:
+    """Sends every micro-batch of ``stream`` to several sinks.
+
+    ``sinks`` maps a name to a function ``(batch, batch_id) -> None``.  The batch is
+    persisted once and handed to each sink in turn, so all outputs of a batch come
+    from the same rows; sinks must be idempotent per batch id (see
+    ``recordflow.sinks.batches``) because a failed batch is replayed.
+    """
+    def write(batch, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for sink in sinks.values():
+                sink(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return start(stream.writeStream.foreachBatch(write), checkpoint, trigger, name)
