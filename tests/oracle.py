@@ -11,7 +11,7 @@ import duckdb
 
 SQL_DIR = os.path.join(os.path.dirname(importlib.import_module("recordflow").__file__),
                        "jobs", "sql")
-JOB_MODULES = ("sales", "billing", "text", "flights", "messages", "people")
+JOB_MODULES = ("sales", "billing", "text", "flights", "messages", "people", "streams")
 
 
 def sql_names() -> list[str]:
