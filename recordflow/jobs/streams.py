@@ -1,9 +1,11 @@
 """Runnable streaming jobs over a folder of tables treated as landing files.
 
-Each job streams one table's files from the folder, runs with the given trigger
-(by default it drains what has arrived and stops), and returns the job's current
-result.  Calling a job again with the same ``out`` folder resumes from its
-checkpoints: nothing already counted is counted again.
+Each job streams one table's files from the folder (``<table>.parquet`` and any
+``<table>_<part>.parquet`` landing later), runs with the given trigger and returns
+the job's current result.  By default the trigger drains what has arrived and
+stops; with an interval trigger (``recordflow.streaming.runner.MICRO_BATCH_INTERVAL``)
+the call runs until the query is stopped.  Calling a job again with the same ``out``
+folder resumes from its checkpoints: nothing already counted is counted again.
 """
 
 from __future__ import annotations
