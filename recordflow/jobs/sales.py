@@ -146,11 +146,9 @@ def secondary_sort_product_records(spark: SparkSession, tables_dir: str,
     Written as one Parquet file per partition; ``part_no`` is the partition the file
     holds and ``position`` the row's place in it, as read back.
     """
-    from recordflow.operators.ordering import secondary_sort
     out = out or new_output_dir(spark, "product_records_by_id")
-    records = tagged_product_sale_records(spark, tables_dir).select(
-        "file_name", "byte_offset", "product_id", "record_type")
-    secondary_sort(records, "product_id", ["record_type"], partitions).write.parquet(out)
+    od, pl = _inputs(spark, tables_dir)
+    plan.records_by_product(pl, od, partitions).write.parquet(out)
     back = read_parquet_indexed(spark, out)
     return back.select(
         "file_name", "byte_offset", "product_id", "record_type",

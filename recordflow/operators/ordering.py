@@ -16,10 +16,15 @@ def sort_mixed(df: DataFrame, keys: list[Column], tie_breakers: list[str] = ())
 
 
 def secondary_sort(df: DataFrame, group: str, order: list[str],
-                   partitions: int | None = None) -> DataFrame:
-    """Rows of a group together in one partition, ordered by ``order`` inside it."""
-    parted = (df.repartition(partitions, group) if partitions
-              else df.repartition(group))
+                   partitions: int | None = None, exchange: bool = True) -> DataFrame:
+    """Rows of a group together in one partition, ordered by ``order`` inside it.
+
+    With ``exchange=False`` the input is already partitioned by ``group``.
+    """
+    parted = df
+    if exchange:
+        parted = (df.repartition(partitions, group) if partitions
+                  else df.repartition(group))
     return parted.sortWithinPartitions(group, *order)
 
 

@@ -58,16 +58,21 @@ def checked_sales(lines: DataFrame) -> DataFrame:
     return parsed_sales(lines).select("file_name", "byte_offset", "line", "_p.*")
 
 
-def valid_sales(lines: DataFrame) -> DataFrame:
-    """Valid sales, copies counted once, with the line total both as the nearest
-    double (``line_total``) and as an exact decimal (``line_amount``) for sums."""
+def valid_sale_rows(lines: DataFrame) -> DataFrame:
+    """Valid sales with copies not yet removed, with the line total both as the
+    nearest double (``line_total``) and as an exact decimal (``line_amount``)."""
     good = where_derived(parsed_sales(lines), "_p", F.col("_p.reason").isNull(),
                          ["file_name", "byte_offset"])
-    typed = good.select(
+    return good.select(
         "file_name", "byte_offset", "order_qty", "product_id",
         F.col("_total_text").cast("double").alias("line_total"),
         F.col("_total_text").try_cast(EXACT_AMOUNT).alias("line_amount"))
-    return distinct_copies(typed, "order_qty", "product_id", "line_total", "line_amount")
+
+
+def valid_sales(lines: DataFrame) -> DataFrame:
+    """Valid sales, copies counted once (see ``valid_sale_rows``)."""
+    return distinct_copies(valid_sale_rows(lines), "order_qty", "product_id", "line_total",
+                           "line_amount")
 
 
 # Columns of the validated order detail layer (``valid`` is its partition column).
@@ -126,11 +131,18 @@ def checked_products(lines: DataFrame) -> DataFrame:
     return parsed_products(lines).select("file_name", "byte_offset", "line", "_p.*")
 
 
-def parse_products(lines: DataFrame) -> DataFrame:
-    """Typed catalog rows: file_name, byte_offset, product_id, product_name, product_number."""
+def valid_product_rows(lines: DataFrame) -> DataFrame:
+    """Valid catalog rows with copies not yet removed."""
     good = where_derived(parsed_products(lines), "_p", F.col("_p.reason").isNull(),
                          ["file_name", "byte_offset"])
-    return distinct_copies(good, "product_id", "product_name", "product_number")
+    return good.select("file_name", "byte_offset", "product_id", "product_name",
+                       "product_number")
+
+
+def parse_products(lines: DataFrame) -> DataFrame:
+    """Typed catalog rows: file_name, byte_offset, product_id, product_name, product_number."""
+    return distinct_copies(valid_product_rows(lines), "product_id", "product_name",
+                           "product_number")
 
 
 def product_errors(lines: DataFrame) -> DataFrame:
@@ -224,6 +236,26 @@ def sales_report(totals: DataFrame, collapsed: DataFrame) -> DataFrame:
         entries, F.col("total_qty"), F.col("total_amount")).alias("report_line"))
 
 
+def records_by_product(product_lines: DataFrame, sale_lines: DataFrame,
+                       partitions: int | None = None) -> DataFrame:
+    """Catalog and sale records laid out by product id, catalog records first.
+
+    Every record of an id lands in one partition, contiguous and ordered by record
+    type.  Copies share their product id, so they are removed after the product-id
+    exchange without another shuffle.
+    """
+    from recordflow.operators.ordering import secondary_sort
+    rows = tagged_union({
+        PRODUCT_RECORD: valid_product_rows(product_lines).select(
+            "file_name", "byte_offset", "product_id"),
+        SALE_RECORD: valid_sale_rows(sale_lines).select("file_name", "byte_offset",
+                                                        "product_id")})
+    parted = (rows.repartition(partitions, "product_id") if partitions
+              else rows.repartition("product_id"))
+    return secondary_sort(parted.distinct(), "product_id", ["record_type"], partitions=None,
+                          exchange=False)
+
+
 def tagged_records(products: DataFrame, sales: DataFrame) -> DataFrame:
     """Catalog rows (record_type 0) and sales (record_type 1) in one table."""
     out = tagged_union({PRODUCT_RECORD: products, SALE_RECORD: sales})
