@@ -155,10 +155,8 @@ def ingest_people_upsert(spark: SparkSession, tables_dir: str, target: str | Non
     q = ingest.start_upsert(_person_stream(spark, tables_dir), target, f"{target}/checkpoint",
                             trigger or DRAIN)
     drain(q)
-    table = ingest.keyed_table(spark, target)
-    produced = ingest.person_rows(read_log(spark, _files(tables_dir, LOG))).where(
-        F.col("valid")).select("id")
-    return table.join(produced, "id", "left_semi")
+    versions = ingest.keyed_versions(spark, target)
+    return versions.where(F.col("from_messages")).drop("from_messages")
 
 
 def people_ingest_audit(spark: SparkSession, tables_dir: str, out: str | None = None

@@ -118,8 +118,9 @@ def _latest_snapshot(spark: SparkSession, target: str):
     return snapshots[-1] if snapshots else None
 
 
-def keyed_table(spark: SparkSession, target: str) -> DataFrame:
-    """Current rows of a keyed person table: the newest version of every id.
+def keyed_versions(spark: SparkSession, target: str) -> DataFrame:
+    """Newest version of every id with ``from_messages``: false for rows that come
+    unchanged from the table's base rows, true for rows written by the stream.
 
     Reads the latest compacted snapshot (or the base rows) and only the update
     batches written after it.
@@ -127,19 +128,25 @@ def keyed_table(spark: SparkSession, target: str) -> DataFrame:
     snapshot = _latest_snapshot(spark, target)
     if snapshot is not None:
         upto, path = snapshot
-        older = spark.read.schema(PERSON_ROW_SCHEMA).parquet(path).withColumn(
-            "_batch", F.lit(upto).cast("long"))
+        older = spark.read.schema(f"{PERSON_ROW_SCHEMA}, from_messages boolean").parquet(
+            path).withColumn("_batch", F.lit(upto).cast("long"))
     elif path_exists(spark, f"{target}/base"):
         upto = None
-        older = spark.read.schema(PERSON_ROW_SCHEMA).parquet(f"{target}/base").withColumn(
-            "_batch", F.lit(-1).cast("long"))
+        older = (spark.read.schema(PERSON_ROW_SCHEMA).parquet(f"{target}/base")
+                 .withColumn("from_messages", F.lit(False))
+                 .withColumn("_batch", F.lit(-1).cast("long")))
     else:
         upto, older = None, None
     updates = read_batches(spark, f"{target}/updates", f"{PERSON_ROW_SCHEMA}, _batch long",
-                           after=upto)
+                           after=upto).withColumn("from_messages", F.lit(True))
     if older is not None:
         updates = older.unionByName(updates)
-    return latest_by_key(updates, ["id"]).select(*people.PERSON_ROW_COLUMNS)
+    return latest_by_key(updates, ["id"]).select(*people.PERSON_ROW_COLUMNS, "from_messages")
+
+
+def keyed_table(spark: SparkSession, target: str) -> DataFrame:
+    """Current rows of a keyed person table: the newest version of every id."""
+    return keyed_versions(spark, target).select(*people.PERSON_ROW_COLUMNS)
 
 
 def compact_keyed_table(spark: SparkSession, target: str) -> str | None:
@@ -157,7 +164,7 @@ def compact_keyed_table(spark: SparkSession, target: str) -> str | None:
     snapshot = _latest_snapshot(spark, target)
     if snapshot is not None and snapshot[0] >= last:
         return snapshot[1]
-    current = keyed_table(spark, target)
+    current = keyed_versions(spark, target)
     folder = f"{target}/snapshots/upto={last:012d}/attempt={uuid.uuid4().hex}"
     current.write.parquet(folder)
     mark_committed(spark, folder)

@@ -152,15 +152,21 @@ def test_compaction_keeps_the_keyed_table(spark, tables, tmp_path):
     _land(log.where(F.col("offset") < 25), folder, "message_log_1")
     landing = os.path.join(folder, "landing")
     target = os.path.join(folder, "keyed")
+    # a made-up earlier row whose id no message produces
+    spark.createDataFrame([("kept-id", True, "k", "k", 2, None, None)],
+                          streams.ingest.PERSON_ROW_SCHEMA).write.parquet(
+        os.path.join(target, "base"))
     streams.ingest_people_upsert(spark, landing, target)
     before = _sorted(streams.ingest.keyed_table(spark, target))
     assert streams.ingest.compact_keyed_table(spark, target)
     assert _sorted(streams.ingest.keyed_table(spark, target)) == before
     _land(log.where(F.col("offset") >= 25), folder, "message_log_2")
     streams.ingest_people_upsert(spark, landing, target)
+    produced = streams.ingest_people_upsert(spark, landing, target)
     after = streams.ingest.keyed_table(spark, target)
     want = streams.ingest.person_rows(log).where("valid").count()
-    assert after.count() == after.select("id").distinct().count() == want
+    assert produced.count() == produced.select("id").distinct().count() == want
+    assert after.count() == want + 1 and after.where("id = 'kept-id'").count() == 1
 
 
 def test_publish_ten_people_then_ingest(spark, tmp_path):
