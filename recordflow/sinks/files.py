@@ -107,7 +107,9 @@ def positions_in_name_order(df: DataFrame, file_col: str = "out_file",
                             row_col: str = "line_no", out: str = "position") -> DataFrame:
     """0-based place of each row when the files are read in name order.
 
-    Only the per-file row counts (one row per written file) are ordered centrally.
+    Only the per-file row counts (one row per written file) are ordered centrally;
+    that table's size is bounded by the number of files the writer produced, so it
+    is broadcast back to the rows.
     """
     counts = df.groupBy(file_col).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)

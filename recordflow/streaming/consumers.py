@@ -52,7 +52,11 @@ def start_positions(spark: SparkSession, log: DataFrame, checkpoint_root: str, c
 
 
 def from_positions(messages: DataFrame, starts: DataFrame) -> DataFrame:
-    """Messages at or after the consumer's start position in their partition."""
+    """Messages at or after the consumer's start position in their partition.
+
+    The start table has one row per topic partition, a size bounded by the topics'
+    partition counts, so it is broadcast.
+    """
     joined = messages.join(F.broadcast(starts), ["topic", "partition"], "left")
     return joined.where(F.col("offset") >= F.coalesce("start_offset", F.lit(0))).drop(
         "start_offset")
