@@ -110,3 +110,53 @@ def latest_by_key(updates: DataFrame, keys: list[str], order: str = "_batch") ->
     newest = updates.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(order)).alias("_v"))
     return newest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
+
+
+SNAPSHOTS = "_snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, root: str):
+    found = committed_batch_ids(spark, f"{root.rstrip('/')}/{SNAPSHOTS}", prefix="upto=")
+    return found[-1] if found else None
+
+
+def read_current(spark: SparkSession, root: str, schema: str, keys: list[str] | None = None
+                 ) -> DataFrame:
+    """The rows of a batch log: the latest snapshot plus the batches written after it.
+
+    ``schema`` includes ``_batch long``.  With ``keys`` only the newest version of
+    each key is kept (an update log); without, all rows are kept (an append log).
+    """
+    snapshot = _latest_snapshot(spark, root)
+    upto = None
+    rows = None
+    if snapshot is not None:
+        upto, path = snapshot
+        rows = spark.read.schema(schema).parquet(path)
+    later = read_batches(spark, root, schema, after=upto)
+    rows = later if rows is None else rows.unionByName(later)
+    return latest_by_key(rows, keys) if keys else rows
+
+
+def compact(spark: SparkSession, root: str, schema: str, keys: list[str] | None = None
+            ) -> str | None:
+    """Writes the current rows of a batch log as one snapshot covering all its batches.
+
+    Readers then list and read one snapshot plus the batches after it instead of
+    every small batch folder.  Nothing is deleted.  Returns the snapshot folder, or
+    None when there is nothing to compact.
+    """
+    batches = committed_batch_ids(spark, root)
+    if not batches:
+        return None
+    last = batches[-1][0]
+    snapshot = _latest_snapshot(spark, root)
+    if snapshot is not None and snapshot[0] >= last:
+        return snapshot[1]
+    current = read_current(spark, root, schema, keys)
+    if keys:
+        current = current.withColumn("_batch", F.lit(last).cast("long"))
+    folder = f"{root.rstrip('/')}/{SNAPSHOTS}/upto={last:012d}/attempt={uuid.uuid4().hex}"
+    current.write.parquet(folder)
+    mark_committed(spark, folder)
+    return folder

@@ -20,10 +20,12 @@ from recordflow.functions.ids import ingest_time, row_id
 from recordflow.plans import people
 from recordflow.sinks.batches import (
     committed_batch_ids,
+    compact,
     latest_by_key,
     mark_committed,
     path_exists,
     read_batches,
+    read_current,
     write_batch,
 )
 from recordflow.streaming.runner import fan_out, start
@@ -80,10 +82,15 @@ def start_ingest(messages: DataFrame, target: str, checkpoint: str, trigger: dic
 
 def person_table(spark: SparkSession, target: str) -> DataFrame:
     """The person table written by ``start_ingest``."""
-    return read_batches(spark, f"{target}/rows", f"{PERSON_ROW_SCHEMA}, _batch long").drop(
+    return read_current(spark, f"{target}/rows", f"{PERSON_ROW_SCHEMA}, _batch long").drop(
         "_batch")
 
 
+def compact_person_table(spark: SparkSession, target: str) -> str | None:
+    """Compacts the person table's batch folders into one snapshot (nothing deleted)."""
+    return compact(spark, f"{target}/rows", f"{PERSON_ROW_SCHEMA}, _batch long")
+
+
 def ingest_quarantine(spark: SparkSession, target: str) -> DataFrame:
     """Undecodable person messages quarantined by ``start_ingest``, raw with their reason."""
     return read_batches(spark, f"{target}/quarantine", f"{QUARANTINE_SCHEMA}, _batch long").drop(

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from recordflow.sinks.batches import latest_by_key, read_batches, write_batch
+from recordflow.sinks.batches import compact, read_current, write_batch
 from recordflow.sources.tables import LINE_KEY, LINE_SCHEMA
 from recordflow.streaming.runner import start
 
@@ -55,5 +55,9 @@ def start_update_log(aggregate: DataFrame, out: str, checkpoint: str,
 
 def current_result(spark: SparkSession, out: str, keys: list[str], schema: str) -> DataFrame:
     """The newest version of every key in the update log under ``out``."""
-    updates = read_batches(spark, f"{out}/updates", f"{schema}, _batch long")
-    return latest_by_key(updates, keys)
+    return read_current(spark, f"{out}/updates", f"{schema}, _batch long", keys).drop("_batch")
+
+
+def compact_result(spark: SparkSession, out: str, keys: list[str], schema: str) -> str | None:
+    """Compacts the update log under ``out`` into one snapshot of the current result."""
+    return compact(spark, f"{out}/updates", f"{schema}, _batch long", keys)

@@ -196,3 +196,24 @@ def test_ingest_quarantines_bad_payloads(spark, tables_small, tmp_path):
     reasons = sorted(r.reason for r in bad.collect())
     assert reasons and set(reasons) <= {"null", "empty", "malformed"}
     assert bad.where("topic != 'TestAvroTopic'").count() == 0
+
+
+def test_compacted_logs_read_the_same(spark, tables, tmp_path):
+    from recordflow.streaming import running
+    folder = str(tmp_path)
+    lines = read_table(spark, tables, "text_lines")
+    first, second = lines.randomSplit([0.5, 0.5], seed=3)
+    _land(first, folder, "text_lines_1")
+    landing, out = os.path.join(folder, "landing"), os.path.join(folder, "words")
+    before = _sorted(streams.word_count_stream(spark, landing, out))
+    assert running.compact_result(spark, out, ["word"], "word string, count long")
+    assert _sorted(running.current_result(spark, out, ["word"], "word string, count long")) \
+        == before
+    _land(second, folder, "text_lines_2")
+    assert _sorted(streams.word_count_stream(spark, landing, out)) == _sorted(
+        text.word_count(spark, tables))
+
+    people = os.path.join(folder, "people")
+    table = _sorted(streams.ingest_people_stream(spark, tables, people))
+    assert streams.ingest.compact_person_table(spark, people)
+    assert _sorted(streams.ingest.person_table(spark, people)) == table
