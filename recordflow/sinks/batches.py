@@ -104,12 +104,25 @@ def read_batches(spark: SparkSession, root: str, schema: str, fmt: str = "parque
     return reader.load(paths)
 
 
+_FIXED_WIDTH = ("boolean", "tinyint", "smallint", "int", "bigint", "float", "double",
+                "date", "timestamp", "timestamp_ntz")
+
+
 def latest_by_key(updates: DataFrame, keys: list[str], order: str = "_batch") -> DataFrame:
-    """The newest version of each key in an update log (merge on read)."""
+    """The newest version of each key in an update log (merge on read).
+
+    A key has at most one version per batch.  When every value column is
+    fixed-width, each is taken with ``max_by`` in one hash aggregate.  Otherwise the
+    newest batch per key is found by a hash aggregate and joined back with a
+    shuffled hash join, so neither path sorts the log.
+    """
+    types = dict(updates.dtypes)
     values = [c for c in updates.columns if c not in keys and c != order]
-    newest = updates.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(order)).alias("_v"))
-    return newest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
+    if all(types[c] in _FIXED_WIDTH for c in values):
+        return updates.groupBy(*keys).agg(
+            *[F.max_by(c, F.col(order)).alias(c) for c in values])
+    newest = updates.groupBy(*keys).agg(F.max(order).alias(order))
+    return updates.join(newest.hint("shuffle_hash"), [*keys, order]).select(*keys, *values)
 
 
 SNAPSHOTS = "_snapshots"
