@@ -36,3 +36,16 @@ def test_split_words_and_lengths(spark, lines):
     got = df.select(split_words("line"), utf16_length("line")).collect()
     assert [r[0] for r in got] == [java_split_space(x) for x in lines]
     assert [r[1] for r in got] == [len(x.encode("utf-16-le")) // 2 for x in lines]
+
+
+@settings(max_examples=10, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.floats(allow_nan=False, allow_infinity=False), min_size=1,
+                       max_size=80))
+def test_java_double_text_is_shortest(spark, values):
+    from recordflow.functions.numbers import java_double_text
+    from tests.test_functions import java_double_model
+    df = spark.createDataFrame([(v,) for v in values], "d double")
+    got = [r[0] for r in df.select(java_double_text("d")).collect()]
+    assert got == [java_double_model(v) for v in values]
+    assert all(float(text) == v for text, v in zip(got, values))
