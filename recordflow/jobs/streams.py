@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.functions.core import where_derived
 from recordflow.functions.numbers import EXACT_AMOUNT
 from recordflow.functions.text import split_words
 from recordflow.plans import billing, messages, sales
@@ -69,8 +70,8 @@ def billing_totals_stream(spark: SparkSession, tables_dir: str, out: str | None
     lines = running.unique_lines(
         running.stream_lines(spark, tables_dir, _file(BILLS)), "line")
     parsed = billing.parsed_bill_lines(lines)
-    quarantine = parsed.where(F.col("_p.bad_token").isNotNull()).select(
-        "file_name", "byte_offset", "line", F.col("_p.bad_token").alias("bad_token"))
+    quarantine = where_derived(parsed, "_p", F.col("_p.bad_token").isNotNull(),
+                               ["file_name", "byte_offset", "line"]).drop("tokens")
     q1 = consumers.start_consumer(quarantine, f"{out}/quarantine", f"{out}/checkpoint",
                                   "quarantine", trigger or DRAIN)
     bills = billing.bill_total(billing.bills_of(parsed))
@@ -90,12 +91,13 @@ def product_sales_summary_stream(spark: SparkSession, tables_dir: str, out: str
     """
     out = out or new_output_dir(spark, "product_sales_summary_stream")
     lines = running.stream_lines(spark, tables_dir, _file(ORDER_DETAIL))
-    checked = sales.checked_sales(running.unique_lines(lines, "line"))
-    quarantine = checked.where(F.col("reason").isNotNull()).select(
+    parsed = sales.parsed_sales(running.unique_lines(lines, "line"))
+    quarantine = where_derived(parsed, "_p", F.col("_p.reason").isNotNull(),
+                               ["file_name", "byte_offset", "line"]).select(
         "file_name", "byte_offset", "line", "reason")
     q1 = consumers.start_consumer(quarantine, f"{out}/quarantine", f"{out}/checkpoint",
                                   "quarantine", trigger or DRAIN)
-    good = checked.where(F.col("reason").isNull()).select(
+    good = where_derived(parsed, "_p", F.col("_p.reason").isNull(), []).select(
         "product_id", "order_qty", F.col("_total_text").cast("double").alias("line_total"),
         F.col("_total_text").try_cast(EXACT_AMOUNT).alias("line_amount"))
     totals = good.groupBy("product_id").agg(
