@@ -85,7 +85,8 @@ def flight_calendar_layout(spark: SparkSession, tables_dir: str, files: int = 4,
     File ``b`` holds bucket ``b``; reading the files in name order gives calendar order.
     """
     out = out or new_output_dir(spark, "flight_layout")
-    plan.calendar_layout(_flights(spark, tables_dir), files).write.parquet(out)
+    rows = plan.valid_flight_rows(read_table(spark, tables_dir, FLIGHTS))
+    plan.calendar_layout(rows, files).write.parquet(out)
     back = read_parquet_indexed(spark, out)
     return back.select("file_name", "byte_offset", "month", "day_of_week", "slot", "bucket",
                        F.col("line_no").alias("position"))

@@ -43,10 +43,16 @@ def slot_bucket(slot: Column, files: int, key_range: int = 84) -> Column:
     return F.least(F.greatest(b, F.lit(0)), F.lit(files - 1))
 
 
-def bucket_layout(df: DataFrame, bucket: str, files: int, order: list[Column]) -> DataFrame:
+def bucket_layout(df: DataFrame, bucket: str, files: int, order: list[Column],
+                  distinct: bool = False) -> DataFrame:
     """Partition ``b`` holds exactly bucket ``b``, sorted by ``order``.
 
     Part files are then named in bucket order.  Hash partitioning would merge and
-    reorder buckets, so the bucket is used as the partition id directly.
+    reorder buckets, so the bucket is used as the partition id directly.  With
+    ``distinct`` equal rows (which share their bucket) are removed inside the
+    partitions, without another exchange.
     """
-    return df.repartitionById(files, F.col(bucket)).sortWithinPartitions(*order)
+    parted = df.repartitionById(files, F.col(bucket))
+    if distinct:
+        parted = parted.distinct()
+    return parted.sortWithinPartitions(*order)

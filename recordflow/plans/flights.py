@@ -57,11 +57,15 @@ def flight_keys(lines: DataFrame) -> DataFrame:
     return parse_flights(lines).select("file_name", "byte_offset", "month", "day_of_week")
 
 
+def valid_flight_rows(lines: DataFrame) -> DataFrame:
+    """Typed flights of usable lines, copies not yet removed."""
+    return where_derived(parsed_flights(lines), "_p", F.col("_p.reason").isNull(),
+                         ["file_name", "byte_offset"]).drop("reason")
+
+
 def parse_flights(lines: DataFrame) -> DataFrame:
     """Typed flights of usable lines, copies of a line counted once."""
-    good = where_derived(parsed_flights(lines), "_p", F.col("_p.reason").isNull(),
-                         ["file_name", "byte_offset"])
-    return distinct_copies(good, *FLIGHT_COLUMNS)
+    return distinct_copies(valid_flight_rows(lines), *FLIGHT_COLUMNS)
 
 
 def flight_errors(lines: DataFrame) -> DataFrame:
@@ -133,7 +137,9 @@ def calendar_layout(flights: DataFrame, files: int, key_range: int = 84) -> Data
     """Flights laid out so that partition ``b`` holds calendar bucket ``b``, sorted.
 
     Writing the result gives one file per non-empty bucket, named in bucket order.
+    Copies of a line fall in the same bucket, so they are removed after the bucket
+    exchange without another shuffle; the input need not be de-duplicated.
     """
     from recordflow.operators.ordering import bucket_layout
     return bucket_layout(with_calendar_bucket(flights, files, key_range), "bucket", files,
-                         calendar_order())
+                         calendar_order(), distinct=True)

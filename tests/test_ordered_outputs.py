@@ -130,3 +130,9 @@ def test_layers_hold_the_quarantines(spark, tables, tmp_path):
     flights.flights_by_calendar(spark, tables, flights_out)
     assert rows_of(flights.flight_quarantine(spark, flights_out)) == rows_of(
         flights.flight_line_errors(spark, tables))
+
+
+def test_layout_counts_each_line_once(spark, tables_odd, out_dir):
+    rows = flights.flight_calendar_layout(spark, tables_odd, out=out_dir)
+    assert rows.count() == rows.select("file_name", "byte_offset").distinct().count() \
+        == flights.parse_flight_lines(spark, tables_odd).count()
