@@ -35,7 +35,7 @@ def repeated_words(words: list[bytes]) -> int:
     """Words inside runs of 8 words that occur at least twice in the text."""
     line = b" ".join(words)
     ends = list(accumulate(len(w) + 1 for w in words))
-    runs = [line[a:b] for a, b in zip([0, *ends], ends[WINDOW - 1:])]
+    runs = [line[a:b - 1] for a, b in zip([0, *ends], ends[WINDOW - 1:])]
     if len(set(runs)) == len(runs):
         return 0
     seen: dict[bytes, int] = {}

@@ -27,9 +27,9 @@ KINDS = ("assign", "access", "hex", "random")
 # Encodings by the characters they use, narrowest first: pattern, alphabet size.
 ENCODINGS = (("^([0-9a-f]+|[0-9A-F]+)$", 16), ("^([a-z]+|[A-Z]+)$", 26), ("^[A-Z2-7]+=*$", 32),
              ("^[A-Za-z0-9]+$", 62), ("", 64))
-# Ordinary writing: chance that two of its letters are equal, chance that a letter's class
+# Ordinary writing, compound names included: chance that two of its letters are equal, chance that a letter's class
 # (lower, upper, digit, other) differs from the one before, correlation of neighbours.
-REPEAT, SWITCH, CORRELATION = 0.065, 0.12, 0.3
+REPEAT, SWITCH, CORRELATION = 0.065, 0.35, 0.3
 CLASSES = (string.ascii_uppercase + string.digits + "+/_=-", "U" * 26 + "D" * 10 + "S" * 5)
 
 SPAN = "struct<start:int,kind:int,end:int,value:string>"
