@@ -47,9 +47,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, and whether they decode to exactly that text."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    ids = bpe.encode(docs, tokenizer, ["doc_id", "source", "text"])
-    back = bpe.decode(ids, tokenizer, ["doc_id", "source", "text", "ids"])
-    return back.select("doc_id", "source", "ids", F.size("ids").cast("long").alias("n_tokens"),
+    both = bpe.encode(docs, tokenizer, ["doc_id", "source", "text"], decoded="decoded")
+    return both.select("doc_id", "source", "ids", F.size("ids").cast("long").alias("n_tokens"),
                        (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("exact"))
 
 

@@ -53,7 +53,7 @@ class ChunkEncoder:
     Remembers chunks and words within fixed limits, so memory doesn't grow with the corpus.
     """
 
-    WORDS, CHUNKS = 500_000, 20_000
+    WORDS, CHUNKS = 250_000, 10_000
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
@@ -114,8 +114,10 @@ class ChunkEncoder:
         if len(self.words) > self.WORDS:
             self.words = {w: self.words[w] for w in words if w in self.words}
         new = list(words - self.words.keys())
-        for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.words[w] = array("i", e.ids).tobytes()
+        for start in range(0, len(new), 2000):  # the library's results are large
+            part = new[start:start + 2000]
+            for w, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self.words[w] = array("i", e.ids).tobytes()
 
     def decode(self, ids: list[int]) -> str:
         """The text of token ids, special tokens included."""
@@ -138,18 +140,23 @@ def encoder(definition: str) -> ChunkEncoder:
     return _ENCODERS[definition]
 
 
-def encode(docs: DataFrame, tokenizer: str, keep: list[str], text: str = "text") -> DataFrame:
+def encode(docs: DataFrame, tokenizer: str, keep: list[str], text: str = "text",
+           decoded: str | None = None) -> DataFrame:
     """The ``keep`` columns and ``ids``, each whole text's token ids (none for null or empty).
 
     ``tokenizer`` is the path of a tokenizers JSON file with byte-level BPE.  No special
-    tokens are added; their strings in a text become their ids.
+    tokens are added; their strings in a text become their ids.  ``decoded`` names a column
+    for the text that the ids decode to, to check them in the same pass.
     """
     definition = read_definition(tokenizer)
 
     def compute(texts: list[str]) -> list[list]:
-        return [encoder(definition).encode(texts)]
+        known = encoder(definition)
+        ids = known.encode(texts)
+        return [ids, [known.decode(i.tolist()) for i in ids]] if decoded else [ids]
 
-    return map_texts(docs, keep, "ids array<int>", text, compute, rows=500)
+    schema = "ids array<int>" + (f", `{decoded}` string" if decoded else "")
+    return map_texts(docs, keep, schema, text, compute, rows=200)
 
 
 def decode(encoded: DataFrame, tokenizer: str, keep: list[str], ids: str = "ids") -> DataFrame:

@@ -80,13 +80,11 @@ def _tokenizer() -> str:
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
     docs = read_table(spark, tables_dir, "documents")
-    ids = bpe.encode(docs, _tokenizer(), ["doc_id"])
-    digest = F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256)
-    named = ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                       digest.alias("ids_sha256"), "ids")
-    back = bpe.decode(named, _tokenizer(), ["doc_id", "n_tokens", "ids_sha256"])
-    return back.select("doc_id", "n_tokens", "ids_sha256",
-                       F.sha2("decoded", 256).alias("decoded_sha256"))
+    both = bpe.encode(docs, _tokenizer(), ["doc_id"], decoded="decoded")
+    return both.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
