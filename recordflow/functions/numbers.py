@@ -11,8 +11,8 @@ from recordflow.functions.core import bind
 INT_PATTERN = r"^[+-]?[0-9]+\z"
 # A decimal field: optional sign, digits with an optional fraction, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-# Type used to sum money exactly before rounding the total to a double.
-EXACT_AMOUNT = "decimal(38,12)"
+# An amount as its whole and fractional parts, which add up exactly on their own.
+EXACT_AMOUNT = "struct<whole:decimal(38,0),part:decimal(38,28)>"
 
 
 def _col(c: Column | str) -> Column:
@@ -66,6 +66,43 @@ def parse_amount(c: Column | str, amount_type: str = "double") -> Column:
     return F.when(is_decimal_text(c), c.try_cast(amount_type))
 
 
+def exact_amount(text: Column) -> Column:
+    """A decimal text as EXACT_AMOUNT, null beyond 38 digits.
+
+    Amounts below 10^10 keep 28 decimals, larger ones 10 and those from 10^28 none, which
+    is more than a double tells apart.
+    """
+    def parts(kind: str) -> Column:
+        return bind(text.try_cast(kind), lambda v: F.when(v.isNotNull(), F.struct(
+            (v - v % 1).cast("decimal(38,0)").alias("whole"),
+            (v % 1).cast("decimal(38,28)").alias("part"))))
+
+    return F.coalesce(*[parts(f"decimal(38,{s})") for s in (28, 10, 0)])
+
+
+def exact_total(amount: Column) -> Column:
+    """The exact sum of EXACT_AMOUNT values, rounded once to a double.
+
+    Null for no values, or for a sum beyond 38 digits.
+    """
+    sums = F.struct(F.try_sum(amount["whole"]).alias("whole"),
+                    F.try_sum(amount["part"]).alias("part"))
+
+    def rounded(s: Column) -> Column:
+        whole = F.try_add(s["whole"], (s["part"] - s["part"] % 1).cast("decimal(38,0)"))
+        part = (s["part"] % 1).cast("decimal(30,28)")
+        # Both parts must have one sign before their digits can stand side by side.
+        carry = F.when((whole > 0) & (part < 0), -1).when(
+            (whole < 0) & (part > 0), 1).otherwise(0).cast("decimal(1,0)")
+        whole, part = whole + carry, part - carry
+        digits = F.substring_index((F.abs(part) + 1).cast("string"), ".", -1)
+        sign = F.when((whole < 0) | (part < 0), "-").otherwise("")
+        return F.concat(sign, F.abs(whole).cast("decimal(38,0)").cast("string"), F.lit("."),
+                        digits).cast("double")
+
+    return bind(sums, rounded)
+
+
 def java_double_text(c: Column | str) -> Column:
     """A double printed as the shortest decimal that reads back as the same value.
 

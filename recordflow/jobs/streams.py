@@ -1,7 +1,7 @@
 """Runnable streaming jobs over a folder of tables treated as landing files.
 
 Each job streams one table's files from the folder (``<table>.parquet`` and any
-``<table>_<part>.parquet`` landing later), runs with the given trigger and returns
+``<table>_<number>.parquet`` landing later, each a file or a folder of part files), runs with the given trigger and returns
 the job's current result.  By default the trigger drains what has arrived and
 stops; with an interval trigger (``recordflow.streaming.runner.MICRO_BATCH_INTERVAL``)
 the call runs until the query is stopped.  Calling a job again with the same ``out``
@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.core import where_derived
-from recordflow.functions.numbers import EXACT_AMOUNT
+from recordflow.functions.numbers import exact_amount
 from recordflow.functions.text import split_words
 from recordflow.plans import billing, messages, sales
 from recordflow.session import new_output_dir
+from recordflow.sources.tables import LINE_KEY, read_table
 from recordflow.sources.topics import read_log, stream_log
 from recordflow.streaming import consumers, ingest, running
 from recordflow.streaming.runner import DRAIN, drain
@@ -35,8 +36,8 @@ def _files(tables_dir: str, name: str) -> str:
 
 
 def _file(name: str) -> str:
-    """Files of one table in a landing folder: ``<table>.parquet`` or ``<table>_<part>.parquet``."""
-    return f"{name}*.parquet"
+    """The pattern of a table's files and folders: no other table's name may match it."""
+    return f"{{{name},{name}_[0-9]*}}.parquet"
 
 
 def word_count_stream(spark: SparkSession, tables_dir: str, out: str | None = None,
@@ -67,13 +68,14 @@ def billing_totals_stream(spark: SparkSession, tables_dir: str, out: str | None
                           trigger: dict | None = None) -> DataFrame:
     """Bill totals per customer and room kept up to date; malformed lines quarantined."""
     out = out or new_output_dir(spark, "billing_totals_stream")
-    lines = running.unique_lines(
-        running.stream_lines(spark, tables_dir, _file(BILLS)), "line")
-    parsed = billing.parsed_bill_lines(lines)
-    quarantine = where_derived(parsed, "_p", F.col("_p.bad_token").isNotNull(),
-                               ["file_name", "byte_offset", "line"]).drop("tokens")
+    lines = running.stream_lines(spark, tables_dir, _file(BILLS))
+    # Copies are dropped after the invalid lines are picked, so only those are remembered.
+    quarantine = where_derived(
+        billing.parsed_bill_lines(lines), "_p", F.col("_p.bad_token").isNotNull(),
+        ["file_name", "byte_offset", "line"]).drop("tokens").dropDuplicates(list(LINE_KEY))
     q1 = consumers.start_consumer(quarantine, f"{out}/quarantine", f"{out}/checkpoint",
                                   "quarantine", trigger or DRAIN)
+    parsed = billing.parsed_bill_lines(running.unique_lines(lines, "line"))
     bills = billing.bill_total(billing.bills_of(parsed))
     totals = bills.groupBy("cust_name", "room_no").agg(F.sum("bill_total").alias("total_bill"))
     q2 = running.start_update_log(totals, out, f"{out}/checkpoint/totals", trigger or DRAIN)
@@ -84,46 +86,34 @@ def billing_totals_stream(spark: SparkSession, tables_dir: str, out: str | None
 
 def product_sales_summary_stream(spark: SparkSession, tables_dir: str, out: str | None = None,
                                  trigger: dict | None = None) -> DataFrame:
-    """The sales summary kept up to date as order detail files arrive, against the catalog.
+    """The sales summary kept up to date as order detail files arrive.
 
-    Each batch's changed totals are joined to the catalog as it is then; ids whose
-    net quantity falls to zero or below are logged too, so they drop out.
+    Only totals are logged.  The catalog is joined when the result is read, so a product
+    listed after its first sale gets its name.
     """
     out = out or new_output_dir(spark, "product_sales_summary_stream")
     lines = running.stream_lines(spark, tables_dir, _file(ORDER_DETAIL))
-    parsed = sales.parsed_sales(running.unique_lines(lines, "line"))
-    quarantine = where_derived(parsed, "_p", F.col("_p.reason").isNotNull(),
-                               ["file_name", "byte_offset", "line"]).select(
-        "file_name", "byte_offset", "line", "reason")
+    quarantine = where_derived(
+        sales.parsed_sales(lines), "_p", F.col("_p.reason").isNotNull(),
+        ["file_name", "byte_offset", "line"]).select(
+        "file_name", "byte_offset", "line", "reason").dropDuplicates(list(LINE_KEY))
     q1 = consumers.start_consumer(quarantine, f"{out}/quarantine", f"{out}/checkpoint",
                                   "quarantine", trigger or DRAIN)
+    parsed = sales.parsed_sales(running.unique_lines(lines, "line"))
     good = where_derived(parsed, "_p", F.col("_p.reason").isNull(), []).select(
         "product_id", "order_qty", F.col("_total_text").cast("double").alias("line_total"),
-        F.col("_total_text").try_cast(EXACT_AMOUNT).alias("line_amount"))
+        exact_amount(F.col("_total_text")).alias("line_amount"))
     totals = good.groupBy("product_id").agg(
         F.sum(F.col("order_qty").cast("long")).alias("total_qty"),
         sales.total_amount(F.col("line_amount"), F.col("line_total")).alias("total_amount"))
 
-    def with_catalog(batch: DataFrame) -> DataFrame:
-        catalog = sales.catalog_entries(sales.parse_products(
-            spark.read.parquet(_files(tables_dir, PRODUCTS))))
-        changed = batch.select("product_id", "total_qty", "total_amount")
-        # ids whose net quantity fell to zero or below are logged too, so they drop out
-        kept = sales.product_sales_summary(changed, catalog)
-        gone = changed.where(F.col("total_qty") <= 0).select(
-            "product_id", F.lit(None).cast("string").alias("product_name"),
-            F.lit(None).cast("string").alias("product_number"),
-            F.lit(0).alias("n_products"), "total_qty", "total_amount")
-        return kept.unionByName(gone)
-
-    q2 = running.start_update_log(totals, out, f"{out}/checkpoint/totals", trigger or DRAIN,
-                                  on_batch=with_catalog)
+    q2 = running.start_update_log(totals, out, f"{out}/checkpoint/totals", trigger or DRAIN)
     drain(q1, q2)
-    current = running.current_result(
-        spark, out, ["product_id"],
-        "product_id int, product_name string, product_number string, n_products int, "
-        "total_qty long, total_amount double")
-    return current.where(F.col("total_qty") > 0)
+    current = running.current_result(spark, out, ["product_id"],
+                                     "product_id int, total_qty long, total_amount double")
+    catalog = sales.catalog_entries(sales.parse_products(
+        spark.read.parquet(_files(tables_dir, PRODUCTS))))
+    return sales.product_sales_summary(current, catalog)
 
 
 def _person_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,12 +213,11 @@ def subscribe_strings_latest(spark: SparkSession, tables_dir: str, out: str | No
     return consumers.consumed(spark, f"{out}/rows", STRINGS_SCHEMA)
 
 
-def consumer_lag(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Per partition of the string topics: messages the 'strings' consumer has not processed.
+def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages each named consumer has not processed, per topic partition.
 
-    The consumer first drains what is present, so its lag is what arrived since.
+    Measured against the positions the consumers saved, without consuming anything.  A
+    partition without a saved position is unread.
     """
-    out = out or new_output_dir(spark, "consumer_lag")
-    processed = consume_strings(spark, tables_dir, out)
-    log = read_log(spark, _files(tables_dir, LOG))
-    return consumers.consumer_lag(log, processed, list(messages.STRING_TOPICS))
+    return consumers.consumer_lag(read_log(spark, _files(tables_dir, LOG)),
+                                  read_table(spark, tables_dir, "consumer_positions"))

@@ -31,16 +31,17 @@ def secondary_sort(df: DataFrame, group: str, order: list[str],
 def calendar_slot(month: Column, day_of_week: Column) -> Column:
     """Place of (month, day of week) in calendar order: month ascending, day descending.
 
-    The day is clamped to 1..7, giving 84 slots for months 1..12.
+    The day is clamped to 1..7, giving 84 slots for months 1..12.  The place is a long, as
+    months have no range.
     """
     d = F.least(F.greatest(day_of_week, F.lit(1)), F.lit(7))
-    return (month - 1) * 7 + (7 - d)
+    return (month.cast("long") - 1) * 7 + (7 - d)
 
 
 def slot_bucket(slot: Column, files: int, key_range: int = 84) -> Column:
     """Output file of a slot when ``key_range`` slots are spread evenly over ``files``."""
-    b = F.floor(slot * files / key_range).cast("int")
-    return F.least(F.greatest(b, F.lit(0)), F.lit(files - 1))
+    b = F.floor(slot * files / key_range)
+    return F.least(F.greatest(b, F.lit(0)), F.lit(files - 1)).cast("int")
 
 
 def bucket_layout(df: DataFrame, bucket: str, files: int, order: list[Column],

@@ -109,10 +109,14 @@ def flights_per_slot(flights: DataFrame) -> DataFrame:
 
 
 def with_calendar_bucket(flights: DataFrame, files: int, key_range: int = 84) -> DataFrame:
-    """Adds ``slot`` (calendar place of month and day) and ``bucket`` (its output file)."""
+    """Adds ``slot`` (calendar place of month and day) and ``bucket`` (its output file).
+
+    A place beyond the range of an int is stored as the nearest int.
+    """
     slot = calendar_slot(F.col("month"), F.col("day_of_week"))
-    return flights.withColumn("slot", slot).withColumn(
-        "bucket", slot_bucket(F.col("slot"), files, key_range))
+    stored = F.least(F.greatest(slot, F.lit(-2 ** 31)), F.lit(2 ** 31 - 1)).cast("int")
+    return flights.withColumn("bucket", slot_bucket(slot, files, key_range)).withColumn(
+        "slot", stored).select(*flights.columns, "slot", "bucket")
 
 
 def delays_by_origin(flights: DataFrame) -> DataFrame:

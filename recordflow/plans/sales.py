@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.core import where_derived
 from recordflow.functions.formats import sales_report_line
-from recordflow.functions.numbers import EXACT_AMOUNT, int32_or_null, is_decimal_text
+from recordflow.functions.numbers import (
+    EXACT_AMOUNT, exact_amount, exact_total, int32_or_null, is_decimal_text)
 from recordflow.operators.relational import (
     attach_dimension,
     collapse_dimension,
@@ -66,7 +67,7 @@ def valid_sale_rows(lines: DataFrame) -> DataFrame:
     return good.select(
         "file_name", "byte_offset", "order_qty", "product_id",
         F.col("_total_text").cast("double").alias("line_total"),
-        F.col("_total_text").try_cast(EXACT_AMOUNT).alias("line_amount"))
+        exact_amount(F.col("_total_text")).alias("line_amount"))
 
 
 def valid_sales(lines: DataFrame) -> DataFrame:
@@ -95,7 +96,7 @@ def validated_sales(lines: DataFrame) -> DataFrame:
         F.when(~ok, F.col("line")).alias("line"), p["reason"].alias("reason"),
         p["order_qty"].alias("order_qty"), p["product_id"].alias("product_id"),
         F.when(ok, p["_total_text"].cast("double")).alias("line_total"),
-        F.when(ok, p["_total_text"].try_cast(EXACT_AMOUNT)).alias("line_amount"))
+        F.when(ok, exact_amount(p["_total_text"])).alias("line_amount"))
     return distinct_copies(typed, "valid", "line", "reason", "order_qty", "product_id",
                            "line_total", "line_amount")
 
@@ -166,11 +167,10 @@ def sales_totals(sales: DataFrame) -> DataFrame:
 def total_amount(amount: Column, total: Column) -> Column:
     """Exact decimal sum of line amounts, rounded once to a double.
 
-    A valid total too large for the exact type (beyond 26 integer digits) is added
-    as its double instead of being dropped.
+    Totals with an amount beyond 38 digits are added as doubles.
     """
-    exact = F.coalesce(F.sum(amount), F.lit(0).cast(EXACT_AMOUNT)).cast("double")
-    return exact + F.coalesce(F.sum(F.when(amount.isNull(), total)), F.lit(0.0))
+    exact = F.when(F.count(F.when(amount.isNull(), 1)) == 0, exact_total(amount))
+    return F.coalesce(exact, F.sum(total))
 
 
 def collapsed_products(products: DataFrame) -> DataFrame:

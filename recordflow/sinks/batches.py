@@ -10,6 +10,7 @@ attempt per batch.  Nothing is deleted or overwritten.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,9 @@ def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -
     spark = df.sparkSession
     target = batch_dir(root, batch_id)
     if _committed_attempt(spark, target) is not None:
+        # The batch must still be read: its state is saved as it is, and a restarted
+        # query fails for good if that is missing.
+        df.write.format("noop").mode("overwrite").save()
         return False
     if fmt != "text":
         df = df.withColumn("_batch", F.lit(batch_id).cast("long"))
@@ -67,17 +71,37 @@ def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -
     return True
 
 
+def claim(spark: SparkSession, root: str, checkpoint: str) -> None:
+    """Ties a batch log to the query with this checkpoint, whose batch numbers it uses.
+
+    Another query counts its own batches from 0, so its rows would be taken for batches
+    already written.  It fails here instead.
+    """
+    name = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:32]
+    owners = _children(spark, root, "_owner=")
+    if owners and owners != [f"_owner={name}"]:
+        raise ValueError(f"{root} belongs to a query with another checkpoint than {checkpoint}; "
+                         "give each query a target of its own")
+    fs, p = _path(spark, f"{root.rstrip('/')}/_owner={name}")
+    fs.mkdirs(p)
+
+
 def mark_committed(spark: SparkSession, folder: str) -> None:
     """Marks a completely written folder as committed."""
     fs, p = _path(spark, f"{folder}/{COMMIT_MARKER}")
     fs.create(p, False).close()
 
 
-def committed_batch_ids(spark: SparkSession, root: str, prefix: str = "batch="
-                        ) -> list[tuple[int, str]]:
-    """(batch id, folder of its committed attempt) for every committed batch, in order."""
+def committed_batch_ids(spark: SparkSession, root: str, prefix: str = "batch=",
+                        after: int | None = None) -> list[tuple[int, str]]:
+    """(batch id, folder of its committed attempt) for every committed batch, in order.
+
+    With ``after``, folders of earlier batches aren't looked into.
+    """
     out = []
     for name in _children(spark, root, prefix):
+        if after is not None and int(name[len(prefix):]) <= after:
+            continue
         attempt = _committed_attempt(spark, f"{root.rstrip('/')}/{name}")
         if attempt:
             out.append((int(name[len(prefix):]), attempt))
@@ -95,7 +119,7 @@ def read_batches(spark: SparkSession, root: str, schema: str, fmt: str = "parque
 
     With ``after``, only batches with a larger id are read.
     """
-    paths = [p for i, p in committed_batch_ids(spark, root) if after is None or i > after]
+    paths = [p for _, p in committed_batch_ids(spark, root, after=after)]
     if not paths:
         return spark.createDataFrame([], schema)
     reader = spark.read.format(fmt)
@@ -113,8 +137,7 @@ def latest_by_key(updates: DataFrame, keys: list[str], order: str = "_batch") ->
 
     A key has at most one version per batch.  When every value column is
     fixed-width, each is taken with ``max_by`` in one hash aggregate.  Otherwise the
-    newest batch per key is found by a hash aggregate and joined back with a
-    shuffled hash join, so neither path sorts the log.
+    newest batch per key is found by a hash aggregate and joined back.
     """
     types = dict(updates.dtypes)
     values = [c for c in updates.columns if c not in keys and c != order]
@@ -122,7 +145,7 @@ def latest_by_key(updates: DataFrame, keys: list[str], order: str = "_batch") ->
         return updates.groupBy(*keys).agg(
             *[F.max_by(c, F.col(order)).alias(c) for c in values])
     newest = updates.groupBy(*keys).agg(F.max(order).alias(order))
-    return updates.join(newest.hint("shuffle_hash"), [*keys, order]).select(*keys, *values)
+    return updates.join(newest, [*keys, order]).select(*keys, *values)
 
 
 SNAPSHOTS = "_snapshots"

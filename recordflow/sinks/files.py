@@ -35,12 +35,12 @@ def write_sorted_single_file(df: DataFrame, path: str, line: Column | str,
                              order: list[Column | str]) -> None:
     """All lines in one text file, in ``order``.
 
-    The sort runs range-partitioned across the cluster; only the final pass that
-    concatenates the sorted ranges into the one file is a single task, which is
-    what a one-file report costs.
+    One task sorts and writes the file, spilling to disk as needed, which is what a
+    one-file report costs.  Merging ranges sorted elsewhere would not keep their order.
     """
     c = F.col(line) if isinstance(line, str) else line
-    df.orderBy(*order).select(c.alias("value")).coalesce(1).write.text(path)
+    one = df.repartition(1).sortWithinPartitions(*order)
+    one.select(c.alias("value")).write.text(path)
 
 
 def write_message_log(df: DataFrame, path: str, line: Column | str = "log_line"):

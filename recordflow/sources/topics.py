@@ -78,11 +78,10 @@ def stream_log(spark: SparkSession, folder: str, file_glob: str | None = None,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """A message log folder as a stream; files added later arrive in later batches."""
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # In the path, a pattern also matches logs stored as folders of part files.
+    return reader.parquet(f"{folder}/{file_glob}" if file_glob else folder)
 
 
 def append_messages(spark: SparkSession, messages: DataFrame, root: str,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from recordflow.plans.messages import partition_offsets
-from recordflow.sinks.batches import path_exists
+from recordflow.sinks.batches import COMMIT_MARKER, mark_committed, path_exists
 from recordflow.streaming.runner import start
 
 
@@ -42,12 +42,14 @@ def start_positions(spark: SparkSession, log: DataFrame, checkpoint_root: str, c
     at offset 0.  Partitions that appear later start at 0.
     """
     path = f"{consumer_checkpoint(checkpoint_root, consumer)}-start"
-    if not path_exists(spark, path):
+    if not path_exists(spark, f"{path}/{COMMIT_MARKER}"):
         ends = partition_offsets(log).select(
             "topic", "partition",
             (F.col("end_offset") if starting == "latest" else F.lit(0).cast("long"))
             .alias("start_offset"))
-        ends.write.parquet(path)
+        # A crash can leave part of the positions; only a marked folder holds all of them.
+        ends.write.mode("overwrite").parquet(path)
+        mark_committed(spark, path)
     return spark.read.parquet(path)
 
 
@@ -62,22 +64,27 @@ def from_positions(messages: DataFrame, starts: DataFrame) -> DataFrame:
         "start_offset")
 
 
-def consumer_lag(log: DataFrame, processed: DataFrame, topics) -> DataFrame:
-    """Per partition of the consumer's topics: messages present and not yet processed.
+def consumer_lag(log: DataFrame, positions: DataFrame) -> DataFrame:
+    """Per consumer and partition of its topics: messages present and not yet processed.
 
-    ``processed`` holds the positions (topic, partition, offset) the consumer has
-    handled.  Offsets may have gaps, so messages are counted rather than subtracted.
+    ``positions`` has every saved position: consumer, topic, partition, committed_offset
+    (the next offset to process) and committed_at; the newest one counts, and of several at
+    one time the highest.  Partitions of a consumer's topics without a position count from
+    offset 0.  Offsets may have gaps, so messages are counted rather than subtracted.
     """
-    topics = [topics] if isinstance(topics, str) else list(topics)
-    mine = log.where(F.col("topic").isin(topics)).select("topic", "partition", "offset")
-    done = processed.groupBy("topic", "partition").agg(
-        (F.max("offset") + 1).alias("committed_offset"))
-    joined = mine.join(done, ["topic", "partition"], "left")
-    pending = F.col("offset") >= F.coalesce("committed_offset", F.lit(0))
-    return joined.groupBy("topic", "partition").agg(
-        F.coalesce(F.max("committed_offset"), F.lit(0)).alias("committed_offset"),
-        (F.max("offset") + 1).alias("end_offset"),
-        F.count(F.when(pending, 1)).alias("lag"))
+    saved = positions.groupBy("consumer", "topic", "partition").agg(
+        F.max(F.struct("committed_at", "committed_offset"))["committed_offset"]
+        .alias("committed_offset"))
+    # One row for each consumer and partition, a size that doesn't grow with the log.
+    partitions = log.select("topic", "partition").distinct()
+    wanted = (saved.select("consumer", "topic").distinct().join(partitions, "topic")
+              .join(saved, ["consumer", "topic", "partition"], "left")
+              .fillna(0, ["committed_offset"]))
+    pending = F.col("offset") >= F.col("committed_offset")
+    return (log.select("topic", "partition", "offset").join(wanted, ["topic", "partition"])
+            .groupBy("consumer", "topic", "partition", "committed_offset")
+            .agg((F.max("offset") + 1).alias("end_offset"), F.count(F.when(pending, 1))
+                 .alias("lag")))
 
 
 def subscribe_topic(spark: SparkSession, folder: str, topics, checkpoint_root: str,

@@ -26,6 +26,7 @@ from recordflow.sinks.batches import (
     path_exists,
     read_batches,
     read_current,
+    claim,
     write_batch,
 )
 from recordflow.streaming.runner import fan_out, start
@@ -68,6 +69,7 @@ def start_ingest(messages: DataFrame, target: str, checkpoint: str, trigger: dic
     With ``log``, each batch also writes one text line per person to that folder:
     both outputs come from the same micro-batch.
     """
+    claim(messages.sparkSession, target, checkpoint)
     sinks = {
         "table": lambda batch, i: write_batch(_table_rows(batch), f"{target}/rows", i),
         "quarantine": lambda batch, i: write_batch(
@@ -113,6 +115,8 @@ def start_upsert(messages: DataFrame, target: str, checkpoint: str,
     version of each id.  A batch delivered twice writes the same ids again, so the
     table reads the same.
     """
+    claim(messages.sparkSession, f"{target}/updates", checkpoint)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(_table_rows(batch), f"{target}/updates", batch_id)
 

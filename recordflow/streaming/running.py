@@ -7,7 +7,7 @@ provider for large state).  The aggregate itself is a stateful streaming
 aggregation in update mode: every micro-batch emits only the keys it changed.
 Those changes are written as one committed folder per batch (an update log), and
 the current result is the newest version of each key.  A restart resumes from the
-checkpoint; a replayed batch finds its folder committed and writes nothing.
+checkpoint; a replayed batch finds its folder committed and adds nothing.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from recordflow.sinks.batches import compact, read_current, write_batch
+from recordflow.sinks.batches import claim, compact, read_current, write_batch
 from recordflow.sources.tables import LINE_KEY, LINE_SCHEMA
 from recordflow.streaming.runner import start
 
@@ -24,11 +24,10 @@ def stream_lines(spark: SparkSession, folder: str, file_glob: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Line-table files (file_name, byte_offset, line) under ``folder`` as a stream."""
     reader = spark.readStream.schema(LINE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # In the path, a pattern also matches tables stored as folders of part files.
+    return reader.parquet(f"{folder}/{file_glob}" if file_glob else folder)
 
 
 def unique_lines(lines: DataFrame, *columns: str) -> DataFrame:
@@ -45,6 +44,8 @@ def start_update_log(aggregate: DataFrame, out: str, checkpoint: str,
     ``on_batch`` may rewrite the changed rows of a batch before they are written
     (for example to join a dimension).
     """
+    claim(aggregate.sparkSession, f"{out}/updates", checkpoint)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = on_batch(batch) if on_batch else batch
         write_batch(rows, f"{out}/updates", batch_id)

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from recordflow.jobs import billing, streams, text
 from recordflow.sources.tables import read_table
+from recordflow.sources.topics import stream_log
 
 
 def _land(df, folder, name):
@@ -85,8 +88,6 @@ def test_consumer_resumes_without_repeats(spark, tables, tmp_path):
     assert first == second > 0
     latest = streams.subscribe_strings_latest(spark, tables, str(tmp_path / "latest"))
     assert latest.count() == 0
-    lag = streams.consumer_lag(spark, tables, str(tmp_path / "lag"))
-    assert {r.lag for r in lag.collect()} == {0}
 
 
 def test_sales_stream_drops_ids_whose_net_falls_to_zero(spark, tmp_path):
@@ -217,3 +218,55 @@ def test_compacted_logs_read_the_same(spark, tables, tmp_path):
     table = _sorted(streams.ingest_people_stream(spark, tables, people))
     assert streams.ingest.compact_person_table(spark, people)
     assert _sorted(streams.ingest.person_table(spark, people)) == table
+
+
+def _split(df, folder, name):
+    """A table as a folder of part files."""
+    df.repartition(3).write.parquet(os.path.join(folder, name))
+
+
+def test_streams_read_tables_stored_as_folders(spark, tables, tmp_path):
+    folder = str(tmp_path / "in")
+    for name in ("text_lines", "message_log", "message_log_later"):
+        _split(read_table(spark, tables, name), folder, f"{name}.parquet")
+    got = streams.word_count_stream(spark, folder, str(tmp_path / "words"))
+    assert _sorted(got) == _sorted(text.word_count(spark, tables))
+    got = streams.replay_boot_topic(spark, folder, str(tmp_path / "boot"))
+    want = read_table(spark, tables, "message_log").where("topic = 'boot.t'")
+    assert got.count() == want.count() > 0
+
+
+def test_a_batch_written_before_a_crash_is_not_lost_or_counted_twice(spark, tables, tmp_path):
+    folder, out = str(tmp_path / "in"), str(tmp_path / "out")
+    first, second = read_table(spark, tables, "text_lines").randomSplit([0.5, 0.5], 3)
+    _split(first, folder, "text_lines_1.parquet")
+    streams.word_count_stream(spark, folder, out)
+    # Without its last commit, the query runs its last batch again.
+    commits = os.path.join(out, "checkpoint", "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    for f in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, f)):
+            os.remove(os.path.join(commits, f))
+    _split(second, folder, "text_lines_2.parquet")
+    got = streams.word_count_stream(spark, folder, out)
+    assert _sorted(got) == _sorted(text.word_count(spark, tables))
+
+
+def test_a_second_query_on_a_target_fails(spark, tables, tmp_path):
+    log = stream_log(spark, tables, "message_log{,_1}.parquet")
+    target = str(tmp_path / "people")
+    streams.ingest.start_ingest(log, target, str(tmp_path / "c1"), streams.DRAIN).awaitTermination()
+    with pytest.raises(ValueError, match="another checkpoint"):
+        streams.ingest.start_ingest(log, target, str(tmp_path / "c2"), streams.DRAIN)
+
+
+def test_lag_counts_messages_after_the_newest_position(spark):
+    log = spark.createDataFrame([("t", p, o) for p in (0, 1) for o in (0, 1, 3, 7)],
+                                "topic string, partition int, offset long")
+    saved = spark.createDataFrame([("c", "t", 0, 7, 1), ("c", "t", 0, 2, 2), ("c", "t", 0, 2, 2)],
+                                  "consumer string, topic string, partition int, "
+                                  "committed_offset long, committed_at long")
+    for _ in range(2):  # measuring consumes nothing
+        rows = streams.consumers.consumer_lag(log, saved).collect()
+        assert sorted((r.partition, r.committed_offset, r.end_offset, r.lag) for r in rows) == [
+            (0, 2, 8, 2), (1, 0, 8, 4)]
