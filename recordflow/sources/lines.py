@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -19,6 +19,30 @@ def read_lines(spark: SparkSession, paths, line_sep: str | None = None) -> DataF
                                      F.col("value").alias("line"))
 
 
+def read_line_table(spark: SparkSession, paths) -> DataFrame:
+    """Text files as a line table: file_name, byte_offset, line.
+
+    Lines end with LF or CRLF.  No file goes through one task: offsets are running sums
+    within each split of a file, added to the sums of the splits before it.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    rows = spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_n"), "value",
+        (F.octet_length("value") + 1).cast("long").alias("_bytes"))
+    before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    splits = rows.groupBy("file_name", "_split").agg(F.sum("_bytes").alias("_bytes"))
+    splits = splits.select("file_name", "_split", F.coalesce(
+        F.sum("_bytes").over(before(Window.partitionBy("file_name").orderBy("_split"))),
+        F.lit(0)).alias("_start"))
+    within = F.coalesce(F.sum("_bytes").over(
+        before(Window.partitionBy("file_name", "_split").orderBy("_n"))), F.lit(0))
+    return rows.withColumn("_within", within).join(splits, ["file_name", "_split"]).select(
+        "file_name", (F.col("_start") + F.col("_within")).alias("byte_offset"),
+        F.rtrim("value", F.lit("\r")).alias("line"))
+
+
 def split_fields(line: Column, sep: str, drop_trailing_empty: bool = True) -> Column:
     """Fields of a line split at every ``sep`` (one character), with no quoting.
 

@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recordflow.sinks.batches import path_exists
+from recordflow.sources.lines import read_line_table
+
 LINE_KEY = ("file_name", "byte_offset")
 
 LINE_SCHEMA = "file_name string, byte_offset long, line string"
@@ -22,8 +25,14 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One table of a folder of Parquet tables named ``<name>.parquet``."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """One table of a folder of tables: Parquet named ``<name>.parquet``, or raw lines.
+
+    A line table can also be a folder ``<name>`` of plain text files.
+    """
+    path = table_path(tables_dir, name)
+    if name.endswith("_lines") and not path_exists(spark, path):
+        return read_line_table(spark, path.removesuffix(".parquet"))
+    return spark.read.parquet(path)
 
 
 def distinct_copies(df: DataFrame, *columns: str) -> DataFrame:
