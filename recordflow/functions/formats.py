@@ -19,11 +19,6 @@ def bill_key(name: Column, room: Column) -> Column:
     return F.concat(name, F.lit(" "), room)
 
 
-def key_value_line(key: Column, value: Column) -> Column:
-    """'key<TAB>value' with the value in plain decimal or as text."""
-    return F.concat(key, F.lit("\t"), value.cast("string"))
-
-
 def tuple_line(key: Column, value: Column) -> Column:
     """'(key,value)' as a pair prints, without quoting."""
     return F.concat(F.lit("("), key, F.lit(","), value.cast("string"), F.lit(")"))

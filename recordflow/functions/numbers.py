@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.core import bind
 
-# An integer field: optional sign then ASCII digits, nothing else.
-INT_PATTERN = r"^[+-]?[0-9]+\z"
 # A decimal field: optional sign, digits with an optional fraction, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # An amount as its whole and fractional parts, which add up exactly on their own.
@@ -36,11 +34,6 @@ def int32_or_null(c: Column | str) -> Column:
     return F.when(ends_ok, c.try_cast("int"))
 
 
-def is_int32(c: Column | str) -> Column:
-    """True when the field is a valid 32-bit integer text; false for null."""
-    return int32_or_null(c).isNotNull()
-
-
 def is_decimal_text(c: Column | str) -> Column:
     """True when the field is a decimal number with optional sign, fraction and exponent."""
     return F.coalesce(_col(c).rlike(DECIMAL_PATTERN), F.lit(False))

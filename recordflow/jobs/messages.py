@@ -21,11 +21,6 @@ def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_log(spark, table_path(tables_dir, LOG))
 
 
-def consume_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both string topics read from the earliest offset, as a bounded read."""
-    return plan.consume_strings(_log(spark, tables_dir))
-
-
 def consumer_log_lines(spark: SparkSession, tables_dir: str, log: str | None = None
                        ) -> DataFrame:
     """One 'offset = N, key = K, value = V' line per message of the string topic,
@@ -61,11 +56,6 @@ def repeated_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.repeated_payloads(_log(spark, tables_dir))
 
 
-def replay_boot_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The listener's topic from its earliest offset, raw, as a bounded read."""
-    return plan.on_topics(_log(spark, tables_dir), plan.BOOT_TOPIC)
-
-
 def publish_strings(spark: SparkSession, tables_dir: str, root: str | None = None
                     ) -> DataFrame:
     """Each text line appended as a keyless message to the string topic's landing folder."""

@@ -37,11 +37,6 @@ def parsed_bill_lines(lines: DataFrame) -> DataFrame:
                         _bill_line_fields(F.col("line")).alias("_p"))
 
 
-def checked_bill_lines(lines: DataFrame) -> DataFrame:
-    """Lines with their tokens and the first malformed charge token (null when none)."""
-    return parsed_bill_lines(lines).select("file_name", "byte_offset", "line", "_p.*")
-
-
 def bill_line_errors(lines: DataFrame) -> DataFrame:
     """Lines holding a malformed charge, with the first such token as written."""
     bad = where_derived(parsed_bill_lines(lines), "_p", F.col("_p.bad_token").isNotNull(),

@@ -47,11 +47,6 @@ def parsed_flights(lines: DataFrame, positions: dict[str, int] = FLIGHT_FIELDS)
                                            parsed.alias("_p"))
 
 
-def checked_flights(lines: DataFrame, positions: dict[str, int] = FLIGHT_FIELDS) -> DataFrame:
-    """Non-header lines with their typed fields and the reason they are unusable (or null)."""
-    return parsed_flights(lines, positions).select("file_name", "byte_offset", "line", "_p.*")
-
-
 def flight_keys(lines: DataFrame) -> DataFrame:
     """Month and day of week of every usable, non-header line."""
     return parse_flights(lines).select("file_name", "byte_offset", "month", "day_of_week")

@@ -54,11 +54,6 @@ def parsed_sales(lines: DataFrame) -> DataFrame:
                         _sale_fields(split_fields(F.col("line"), "\t")).alias("_p"))
 
 
-def checked_sales(lines: DataFrame) -> DataFrame:
-    """Order detail lines with their parsed fields and the first failing check (or null)."""
-    return parsed_sales(lines).select("file_name", "byte_offset", "line", "_p.*")
-
-
 def valid_sale_rows(lines: DataFrame) -> DataFrame:
     """Valid sales with copies not yet removed, with the line total both as the
     nearest double (``line_total``) and as an exact decimal (``line_amount``)."""
@@ -127,11 +122,6 @@ def parsed_products(lines: DataFrame) -> DataFrame:
                         _product_fields(split_fields(F.col("line"), "\t")).alias("_p"))
 
 
-def checked_products(lines: DataFrame) -> DataFrame:
-    """Catalog lines with their parsed fields and the first failing check (or null)."""
-    return parsed_products(lines).select("file_name", "byte_offset", "line", "_p.*")
-
-
 def valid_product_rows(lines: DataFrame) -> DataFrame:
     """Valid catalog rows with copies not yet removed."""
     good = where_derived(parsed_products(lines), "_p", F.col("_p.reason").isNull(),

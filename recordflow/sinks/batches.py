@@ -108,11 +108,6 @@ def committed_batch_ids(spark: SparkSession, root: str, prefix: str = "batch=",
     return out
 
 
-def committed_batches(spark: SparkSession, root: str) -> list[str]:
-    """Folders of the committed attempt of every batch under ``root``."""
-    return [path for _, path in committed_batch_ids(spark, root)]
-
-
 def read_batches(spark: SparkSession, root: str, schema: str, fmt: str = "parquet",
                  after: int | None = None) -> DataFrame:
     """Committed batches as one DataFrame (empty with ``schema`` when none).

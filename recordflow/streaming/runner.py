@@ -8,7 +8,6 @@ from the last committed batch.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 MICRO_BATCH_INTERVAL = {"processingTime": "2 seconds"}
@@ -33,11 +32,6 @@ def drain(*queries: StreamingQuery, timeout_s: float | None = None) -> None:
             raise q.exception()
 
 
-def stop_all(spark: SparkSession) -> None:
-    for q in spark.streams.active:
-        q.stop()
-
-
 def fan_out(stream, sinks: dict, checkpoint: str, trigger: dict | None = None,
             name: str | None = None) -> StreamingQuery:
     """Sends every micro-batch of ``stream`` to several sinks.

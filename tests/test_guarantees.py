@@ -63,12 +63,12 @@ def _text(b):
 
 
 def test_string_consumers_match_brute_force(spark, data_root):
-    from recordflow.jobs import messages
+    from recordflow.jobs import streams
     tables_dir = os.path.join(data_root, "sf0.1")
     rows = _log_rows(tables_dir, ["TestTopic", "boot.t"])
     want = {(t, p, o): (_text(k), _text(v)) for t, p, o, k, v in rows}
     got = {(r.topic, r.partition, r.offset): (r.key, r.value)
-           for r in messages.consume_strings(spark, tables_dir).collect()}
+           for r in streams.consume_strings(spark, tables_dir).collect()}
     assert got == want
     consumer = {(r.partition, r.offset): r.log_line
                 for r in messages.consumer_log_lines(spark, tables_dir).collect()}
