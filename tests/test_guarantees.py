@@ -6,7 +6,7 @@ import os
 
 import duckdb
 
-from recordflow.jobs import people, text
+from recordflow.jobs import messages, people, streams, text
 from tests.test_functions import python_decode
 
 
@@ -63,7 +63,6 @@ def _text(b):
 
 
 def test_string_consumers_match_brute_force(spark, data_root):
-    from recordflow.jobs import streams
     tables_dir = os.path.join(data_root, "sf0.1")
     rows = _log_rows(tables_dir, ["TestTopic", "boot.t"])
     want = {(t, p, o): (_text(k), _text(v)) for t, p, o, k, v in rows}
