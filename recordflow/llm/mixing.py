@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows of a source that are numbered together by one task.
-PART_ROWS = 20_000
+PART_ROWS = 2_000
 
 
 def tempered(rows: Column) -> Column:
