@@ -38,6 +38,17 @@ def word_class(word: bytes) -> int:
     return 1 + zlib.crc32(word if len(word) <= 4 else b"~" + word[-3:]) % (CLASSES - 1)
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """Word numbers as three runs of bytes, lowest first; the higher ones compress well."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T[:3].tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """The word numbers that ``pack`` was given."""
+    low, middle, high = np.frombuffer(packed, dtype=np.uint8).reshape(3, -1).astype(np.int32)
+    return low | middle << 8 | high << 16
+
+
 class _Index(dict):
     def __missing__(self, word: bytes) -> int:
         self[word] = len(self)
@@ -69,7 +80,7 @@ def tokenized(docs: DataFrame, train: Column, doc_id: str, text: str) -> DataFra
             part = rows[a:a + 1000]
             k = len(part)
             yield record_batch([[place] * k, [r[0] for r in part], [r[1] for r in part],
-                                [r[2].tobytes() for r in part],
+                                [pack(r[2]) for r in part],
                                 [classes[r[2]].tobytes() for r in part],
                                 *[[None] * k] * 4], schema)
         for a in range(0, len(words), 20_000):
@@ -234,8 +245,10 @@ def score(spark: SparkSession, docs: DataFrame, train: Column, doc_id: str = "do
         count = np.zeros(right.num_rows)
         count[right["number"].to_numpy()] = right["c"].to_numpy()
         logs, known = np.log10(count + 1), count > 0
-        ids = [np.frombuffer(b, dtype="<u4") for b in left["ids"].to_pylist()]
-        classes = [np.frombuffer(b, dtype="<u2") for b in left["classes"].to_pylist()]
+        kinds_of = np.zeros(right.num_rows, dtype=np.int64)
+        kinds_of[right["number"].to_numpy()] = right["class"].to_numpy()
+        ids = [unpack(b) for b in left["ids"].to_pylist()]
+        classes = [kinds_of[x] for x in ids]
         sizes = np.array([len(x) for x in ids], dtype=np.int64)
         own = np.array([logs[x].sum() for x in ids])
         walks = np.empty(len(ids))
@@ -248,6 +261,6 @@ def score(spark: SparkSession, docs: DataFrame, train: Column, doc_id: str = "do
              own - sizes * np.log10(total + vocabulary + 1), scores], schema)])
 
     looked_up = words.join(counts.select("word", "c"), "word", "left").select(
-        "block", "number", F.coalesce("c", F.lit(0)).alias("c"))
-    return (texts.select(F.col("block").alias("place"), "doc_id", "train", "ids", "classes")
+        "block", "number", "class", F.coalesce("c", F.lit(0)).alias("c"))
+    return (texts.select(F.col("block").alias("place"), "doc_id", "train", "ids")
             .groupBy("place").cogroup(looked_up.groupBy("block")).applyInArrow(apply, schema))
