@@ -26,6 +26,8 @@ from recordflow.llm.common import map_texts
 
 # A single space between two words always starts a new token, whatever surrounds it.
 SPLIT = re.compile(r"(?<=\S)(?= \S)")
+# What lies between two such places, if it holds no other space.
+WORD = re.compile(r" \S(?:[^ ]*\S)?")
 # The rolling hash covers this many characters; one position in CHUNK is a cut.
 WINDOW, CHUNK, SHORTEST = 8, 512, 64
 MULTIPLIER = 2654435761
@@ -75,6 +77,8 @@ class ChunkEncoder:
         vocab = self.tokenizer.get_vocab(with_added_tokens=True)
         self.bytes_of = {i: bytes(spelled[c] for c in t) if all(c in spelled for c in t)
                          else t.encode() for t, i in vocab.items()}
+        self.spaced = np.zeros(max(self.bytes_of) + 1, dtype=bool)
+        self.spaced[[i for i, b in self.bytes_of.items() if b" " in b]] = True
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
@@ -113,12 +117,30 @@ class ChunkEncoder:
         """Encodes the words that aren't known yet."""
         if len(self.words) > self.WORDS:
             self.words = {w: self.words[w] for w in words if w in self.words}
-        new = list(words - self.words.keys())
-        for start in range(0, len(new), 2000):  # the library's results are large
-            part = new[start:start + 2000]
+        # Subtracting the known words as a set would walk through all of them.
+        new = [w for w in words if w not in self.words]
+        plain = [w for w in new if WORD.fullmatch(w)]
+        for start in range(0, len(plain), 10_000):
+            self._learn_together(plain[start:start + 10_000])
+        rest = [w for w in new if w not in self.words]
+        for start in range(0, len(rest), 2000):  # the library's results are large
+            part = rest[start:start + 2000]
             for w, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 self.words[w] = array("i", e.ids).tobytes()
 
+    def _learn_together(self, words: list[str]) -> None:
+        """Encodes words as one text, in which each starts with the only token that has a space.
+
+        Learns nothing if the tokens with spaces aren't as many as the words, which happens
+        where an added token takes in the space before it.
+        """
+        joined = self.tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)
+        ids = np.array(joined[0].ids, dtype="<i4")
+        starts = np.flatnonzero(self.spaced[ids])
+        if len(starts) == len(words):
+            cuts, data = [*(4 * starts).tolist(), 4 * len(ids)], ids.tobytes()
+            self.words.update((w, data[a:b]) for w, a, b in zip(words, cuts, cuts[1:]))
+
     def decode(self, ids: list[int]) -> str:
         """The text of token ids, special tokens included."""
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
