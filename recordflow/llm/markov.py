@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -227,11 +227,14 @@ def score(spark: SparkSession, docs: DataFrame, train: Column, doc_id: str = "do
     """
     table = saved(spark, tokenized(docs, F.coalesce(train, F.lit(False)), doc_id, text), "tokens")
     texts, words = table.where("ids is not null"), table.where("word is not null")
-    counts = saved(spark, words.groupBy("word").agg(F.sum("n").alias("c"),
-                                                    F.first("class").alias("class"))
-                   .where("c > 0"), "word_counts")
-    per_class = counts.groupBy("class").agg(F.sum("c").alias("c"), F.count("*").alias("v")
-                                            ).toPandas()
+    # A word has one row for each block that holds it, so even common ones are few.
+    same = Window.partitionBy("word").orderBy("block")
+    everywhere = same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = saved(spark, words.select(
+        "block", "number", "class", F.sum("n").over(everywhere).alias("c"),
+        (F.row_number().over(same) == 1).alias("first")), "word_counts")
+    per_class = (counted.where("first and c > 0").groupBy("class")
+                 .agg(F.sum("c").alias("c"), F.count("*").alias("v")).toPandas())
     tokens, kinds = np.zeros(CLASSES), np.zeros(CLASSES)
     tokens[per_class["class"]], kinds[per_class["class"]] = per_class["c"], per_class["v"]
     total, vocabulary = int(tokens.sum()), int(kinds.sum())
@@ -260,7 +263,6 @@ def score(spark: SparkSession, docs: DataFrame, train: Column, doc_id: str = "do
              [int(known[x].sum()) for x in ids], [total] * len(ids),
              own - sizes * np.log10(total + vocabulary + 1), scores], schema)])
 
-    looked_up = words.join(counts.select("word", "c"), "word", "left").select(
-        "block", "number", "class", F.coalesce("c", F.lit(0)).alias("c"))
     return (texts.select(F.col("block").alias("place"), "doc_id", "train", "ids")
-            .groupBy("place").cogroup(looked_up.groupBy("block")).applyInArrow(apply, schema))
+            .groupBy("place").cogroup(counted.drop("first").groupBy("block"))
+            .applyInArrow(apply, schema))
