@@ -36,6 +36,25 @@ def test_quality_keeps_writing_and_rejects_extremes(spark):
     assert quality.assess(empty_documents(spark), ["doc_id"]).count() == 0
 
 
+def test_quality_rejects_partly_encoded_and_partly_repetitive_texts(spark):
+    # Encoded and repeated parts are made up for the test.
+    def encoded(size, width=76):
+        data = base64.b64encode(random.Random(size).randbytes(size)).decode()[:size]
+        return "\n".join(data[i:i + width] for i in range(0, size, width))
+
+    words = prose(1, 8000)
+    mixed = {1: words[:8000] + encoded(24_000), 2: words[:26_000] + encoded(6200) + words[26_000:]}
+    short = {10 + i: encoded(n, w) for i, (n, w) in enumerate(
+        [(240, 10), (500, 20), (1000, 40), (2000, 76), (3000, 76), (4000, 76)])}
+    again = {20: words[:26_000] + "buy now cheap\n" * 450 + words[26_000:]}
+    plain = {30 + i: prose(i, n) for i, n in enumerate((25, 40, 80, 160, 400, 600, 8000))}
+    rows = [(i, t, "s") for i, t in (mixed | short | again | plain).items()]
+    got = {r.doc_id: r for r in quality.assess(documents(spark, rows), ["doc_id"]).collect()}
+    assert all(got[i].incompressible for i in mixed | short)
+    assert all(got[i].repetitive for i in again)
+    assert {i for i, r in got.items() if r.kept} == set(plain)
+
+
 def test_fingerprints_survive_edits_and_tell_texts_apart(spark):
     text = prose(1, 600)
     own = spots.signatures(text)
