@@ -197,15 +197,16 @@ def subscribe_strings_latest(spark: SparkSession, tables_dir: str, out: str | No
                              ) -> DataFrame:
     """The string topic consumed from its latest offset on first start, then resumed.
 
-    On the first start the end of every partition is saved beside the checkpoint,
-    and only messages after it are consumed; later starts continue from the
-    checkpoint.
+    On the first start the end of every partition of the log is saved beside the
+    checkpoint, and only messages after it are consumed: those of ``message_log_later``
+    and of log files that land afterwards.  Later starts continue from the checkpoint.
     """
     out = out or new_output_dir(spark, "subscribe_strings_latest")
     log = read_log(spark, _files(tables_dir, LOG))
     starts = consumers.start_positions(spark, messages.on_topics(log, messages.STRING_TOPIC),
                                        f"{out}/checkpoint", consumer, "latest")
-    stream = consumers.from_positions(_person_stream(spark, tables_dir), starts)
+    arriving = stream_log(spark, tables_dir, f"{{{LOG},{LOG}_[0-9]*,{LOG}_later}}.parquet")
+    stream = consumers.from_positions(arriving, starts)
     rows = messages.consume_strings(stream, [messages.STRING_TOPIC])
     q = consumers.start_consumer(rows, f"{out}/rows", f"{out}/checkpoint", consumer,
                                  trigger or DRAIN)

@@ -86,8 +86,18 @@ def test_consumer_resumes_without_repeats(spark, tables, tmp_path):
     first = streams.consume_strings(spark, tables, out).count()
     second = streams.consume_strings(spark, tables, out).count()
     assert first == second > 0
-    latest = streams.subscribe_strings_latest(spark, tables, str(tmp_path / "latest"))
-    assert latest.count() == 0
+    folder, latest = str(tmp_path / "in"), str(tmp_path / "latest")
+    _split(read_table(spark, tables, "message_log"), folder, "message_log.parquet")
+    assert streams.subscribe_strings_latest(spark, folder, latest).count() == 0
+
+
+def test_latest_subscription_consumes_exactly_the_later_messages(spark, tables, tmp_path):
+    later = read_table(spark, tables, "message_log_later").where("topic = 'TestTopic'")
+    want = sorted((r.partition, r.offset) for r in later.collect())
+    out = str(tmp_path / "latest")
+    for _ in range(2):
+        got = streams.subscribe_strings_latest(spark, tables, out).collect()
+        assert sorted((r.partition, r.offset) for r in got) == want and want
 
 
 def test_sales_stream_drops_ids_whose_net_falls_to_zero(spark, tmp_path):
