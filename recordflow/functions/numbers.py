@@ -9,8 +9,9 @@ from recordflow.functions.core import bind
 
 # A decimal field: optional sign, digits with an optional fraction, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-# An amount as its whole and fractional parts, which add up exactly on their own.
-EXACT_AMOUNT = "struct<whole:decimal(38,0),part:decimal(38,28)>"
+# An amount in millionths, or else as its whole and fractional parts.  Each adds up exactly.
+EXACT_AMOUNT = "struct<millionths:bigint,whole:decimal(38,0),part:decimal(38,28)>"
+MILLION = 1_000_000
 
 
 def _col(c: Column | str) -> Column:
@@ -62,15 +63,23 @@ def parse_amount(c: Column | str, amount_type: str = "double") -> Column:
 def exact_amount(text: Column) -> Column:
     """A decimal text as EXACT_AMOUNT, null beyond 38 digits.
 
-    Amounts below 10^10 keep 28 decimals, larger ones 10 and those from 10^28 none, which
-    is more than a double tells apart.
+    Amounts with six decimals and up to six digits before the point, the usual form, become
+    whole millionths.  Others below 10^10 keep 28 decimals, larger ones 10 and those from
+    10^28 none, which is more than a double tells apart.
     """
+    usual = (F.substring(text, -7, 1) == ".") & (F.length(text) <= 14)
+    millionths = F.when(usual, F.replace(text, F.lit("."), F.lit("")).try_cast("bigint"))
+
     def parts(kind: str) -> Column:
         return bind(text.try_cast(kind), lambda v: F.when(v.isNotNull(), F.struct(
+            F.lit(None).cast("bigint").alias("millionths"),
             (v - v % 1).cast("decimal(38,0)").alias("whole"),
             (v % 1).cast("decimal(38,28)").alias("part"))))
 
-    return F.coalesce(*[parts(f"decimal(38,{s})") for s in (28, 10, 0)])
+    short = bind(millionths, lambda m: F.when(m.isNotNull(), F.struct(
+        m.alias("millionths"), F.lit(None).cast("decimal(38,0)").alias("whole"),
+        F.lit(None).cast("decimal(38,28)").alias("part"))))
+    return F.coalesce(short, *[parts(f"decimal(38,{s})") for s in (28, 10, 0)])
 
 
 def exact_total(amount: Column) -> Column:
@@ -78,22 +87,40 @@ def exact_total(amount: Column) -> Column:
 
     Null for no values, or for a sum beyond 38 digits.
     """
-    sums = F.struct(F.try_sum(amount["whole"]).alias("whole"),
-                    F.try_sum(amount["part"]).alias("part"))
-
-    def rounded(s: Column) -> Column:
-        whole = F.try_add(s["whole"], (s["part"] - s["part"] % 1).cast("decimal(38,0)"))
-        part = (s["part"] % 1).cast("decimal(30,28)")
-        # Both parts must have one sign before their digits can stand side by side.
-        carry = F.when((whole > 0) & (part < 0), -1).when(
-            (whole < 0) & (part > 0), 1).otherwise(0).cast("decimal(1,0)")
-        whole, part = whole + carry, part - carry
-        digits = F.substring_index((F.abs(part) + 1).cast("string"), ".", -1)
-        sign = F.when((whole < 0) | (part < 0), "-").otherwise("")
-        return F.concat(sign, F.abs(whole).cast("decimal(38,0)").cast("string"), F.lit("."),
-                        digits).cast("double")
-
-    return bind(sums, rounded)
+    short = amount["millionths"]
+    # Units and the rest are summed apart: neither sum leaves 64 bits below 9 * 10^12 values.
+    sums = F.struct(
+        F.count(short).alias("n"), F.count(amount["whole"]).alias("n_wide"),
+        F.coalesce(F.sum(F.call_function("div", short, F.lit(MILLION))), F.lit(0)).alias("units"),
+        F.coalesce(F.sum(short % MILLION), F.lit(0)).alias("rest"),
+        F.try_sum(amount["whole"]).alias("whole"), F.try_sum(amount["part"]).alias("part"))
+
+    def joined(s: Column) -> Column:
+        units = s["units"] + F.call_function("div", s["rest"], F.lit(MILLION))
+        rest = (s["rest"] % MILLION).cast("decimal(7,0)") * F.lit("0.000001").cast("decimal(7,6)")
+        wide = s["n_wide"] > 0
+        zero = F.lit(0).cast("decimal(38,28)")
+        return F.when(s["n"] + s["n_wide"] > 0, F.struct(
+            F.try_add(F.when(wide, s["whole"]).otherwise(F.lit(0).cast("decimal(38,0)")),
+                      units.cast("decimal(38,0)")).cast("decimal(38,0)").alias("whole"),
+            F.try_add(F.when(wide, s["part"]).otherwise(zero), rest.cast("decimal(38,28)"))
+            .cast("decimal(38,28)").alias("part")))
+
+    return bind(bind(sums, joined), rounded_amount)
+
+
+def rounded_amount(s: Column) -> Column:
+    """A whole and a fractional decimal, of any signs, as the double nearest to their sum."""
+    whole = F.try_add(s["whole"], (s["part"] - s["part"] % 1).cast("decimal(38,0)"))
+    part = (s["part"] % 1).cast("decimal(30,28)")
+    # Both parts must have one sign before their digits can stand side by side.
+    carry = F.when((whole > 0) & (part < 0), -1).when(
+        (whole < 0) & (part > 0), 1).otherwise(0).cast("decimal(1,0)")
+    whole, part = whole + carry, part - carry
+    digits = F.substring_index((F.abs(part) + 1).cast("string"), ".", -1)
+    sign = F.when((whole < 0) | (part < 0), "-").otherwise("")
+    return F.concat(sign, F.abs(whole).cast("decimal(38,0)").cast("string"), F.lit("."),
+                    digits).cast("double")
 
 
 def java_double_text(c: Column | str) -> Column:

@@ -40,8 +40,7 @@ def billing_totals(spark: SparkSession, tables_dir: str, out: str | None = None
     """
     out = out or new_output_dir(spark, "billing_totals")
     layer = f"{out}/validated"
-    plan.validated_bill_lines(read_table(spark, tables_dir, BILLS)).write.partitionBy(
-        "valid").parquet(layer)
+    plan.validated_bill_lines(read_table(spark, tables_dir, BILLS)).write.parquet(layer)
     valid = spark.read.schema(plan.VALIDATED_BILL_LINES_SCHEMA).parquet(layer).where(
         F.col("valid"))
     return plan.billing_totals(plan.bills_of_tokens(valid))
@@ -63,6 +62,11 @@ def billing_totals_by_customer(spark: SparkSession, tables_dir: str) -> DataFram
     return plan.totals_by_customer(_bills(spark, tables_dir))
 
 
+def billing_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's bills as episodes of care: at most 7 days from one bill to the next."""
+    return plan.billing_episodes(_bills(spark, tables_dir))
+
+
 def billing_report_text(spark: SparkSession, tables_dir: str, out: str | None = None
                         ) -> DataFrame:
     """The billing report as one text file sorted by key bytes, read back with line numbers."""

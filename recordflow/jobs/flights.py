@@ -42,8 +42,7 @@ def _write_sorted(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     """Parse once into a validated layer (its invalid part is the quarantine), sort the
     usable flights into a new folder, and read them back with positions."""
     layer = f"{out}/validated"
-    plan.validated_flights(read_table(spark, tables_dir, FLIGHTS)).write.partitionBy(
-        "valid").parquet(layer)
+    plan.validated_flights(read_table(spark, tables_dir, FLIGHTS)).write.parquet(layer)
     flights = (spark.read.schema(plan.VALIDATED_FLIGHTS_SCHEMA).parquet(layer)
                .where(F.col("valid")).select("file_name", "byte_offset", *plan.FLIGHT_COLUMNS))
     sort_mixed(flights, plan.calendar_order()).write.parquet(f"{out}/flights")

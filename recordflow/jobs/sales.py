@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.plans import baskets
 from recordflow.plans import sales as plan
 from recordflow.session import materialize, new_output_dir
 from recordflow.sinks.files import read_parquet_indexed, write_lines
@@ -76,14 +77,14 @@ def product_sales_summary(spark: SparkSession, tables_dir: str, out: str | None
                           ) -> DataFrame:
     """The sales summary: quarantines both inputs, writes the summary table, returns it.
 
-    Order detail lines are parsed once into a validated layer partitioned by
-    validity; its invalid part is the quarantine and its valid part feeds the
-    aggregate, so the raw lines are scanned a single time.
+    Order detail lines are parsed once into a validated layer; its invalid rows are the
+    quarantine and its valid rows feed the aggregate, so the raw lines are scanned a single
+    time.
     """
     out = out or new_output_dir(spark, "product_sales_summary")
     od, pl = _inputs(spark, tables_dir)
     layer = f"{out}/{ORDER_DETAIL}"
-    plan.validated_sales(od).write.partitionBy("valid").parquet(layer)
+    plan.validated_sales(od).write.parquet(layer)
     plan.product_errors(pl).write.parquet(f"{out}/quarantine/{PRODUCTS}")
     sales_rows = _layer(spark, layer).where(F.col("valid"))
     totals = plan.sales_totals(sales_rows)
@@ -154,3 +155,11 @@ def secondary_sort_product_records(spark: SparkSession, tables_dir: str,
         "file_name", "byte_offset", "product_id", "record_type",
         F.regexp_extract("out_file", r"^part-(\d+)", 1).cast("int").alias("part_no"),
         F.col("line_no").alias("position"))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str, out: str | None = None
+                             ) -> DataFrame:
+    """Pairs of products bought in the same order, with their shares and lift."""
+    out = out or new_output_dir(spark, "baskets")
+    baskets.baskets(read_table(spark, tables_dir, ORDER_DETAIL)).write.parquet(out)
+    return baskets.bought_together(spark.read.parquet(out))

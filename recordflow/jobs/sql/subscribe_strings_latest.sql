@@ -1,4 +1,8 @@
--- A consumer starting at the latest offset of a log that receives nothing new reads nothing.
-SELECT topic, "partition", "offset", CAST(NULL AS VARCHAR) AS key, CAST(NULL AS VARCHAR) AS value
-FROM message_log
-WHERE false
+-- Messages of the string topic that arrived after the log's first read: at or after the end
+-- of each partition.
+WITH ends AS (
+  SELECT "partition", MAX("offset") + 1 AS start FROM message_log
+  WHERE topic = 'TestTopic' GROUP BY ALL)
+SELECT topic, m."partition", "offset", CAST(key AS VARCHAR) AS key, decode(value) AS value
+FROM message_log_later m LEFT JOIN ends USING ("partition")
+WHERE topic = 'TestTopic' AND "offset" >= COALESCE(start, 0)

@@ -116,7 +116,7 @@ def product_sales_summary_stream(spark: SparkSession, tables_dir: str, out: str
     return sales.product_sales_summary(current, catalog)
 
 
-def _person_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_log(spark, tables_dir, _file(LOG))
 
 
@@ -124,7 +124,7 @@ def ingest_people_stream(spark: SparkSession, tables_dir: str, out: str | None =
                          trigger: dict | None = None) -> DataFrame:
     """Person messages streamed into the person table; undecodable ones quarantined."""
     out = out or new_output_dir(spark, "person_table")
-    q = ingest.start_ingest(_person_stream(spark, tables_dir), out, f"{out}/checkpoint",
+    q = ingest.start_ingest(_message_stream(spark, tables_dir), out, f"{out}/checkpoint",
                             trigger or DRAIN)
     drain(q)
     return ingest.person_table(spark, out)
@@ -134,7 +134,7 @@ def ingest_people_fan_out(spark: SparkSession, tables_dir: str, out: str | None
                           trigger: dict | None = None) -> DataFrame:
     """Per batch, people to the person table and one log line each to a message log."""
     out = out or new_output_dir(spark, "person_fan_out")
-    q = ingest.start_ingest(_person_stream(spark, tables_dir), f"{out}/table",
+    q = ingest.start_ingest(_message_stream(spark, tables_dir), f"{out}/table",
                             f"{out}/checkpoint", trigger or DRAIN, log=f"{out}/log")
     drain(q)
     return ingest.ingest_log(spark, f"{out}/log")
@@ -144,7 +144,7 @@ def ingest_people_upsert(spark: SparkSession, tables_dir: str, target: str | Non
                          trigger: dict | None = None) -> DataFrame:
     """Person messages upserted by id into a keyed table; returns the rows messages produced."""
     target = target or new_output_dir(spark, "person_keyed")
-    q = ingest.start_upsert(_person_stream(spark, tables_dir), target, f"{target}/checkpoint",
+    q = ingest.start_upsert(_message_stream(spark, tables_dir), target, f"{target}/checkpoint",
                             trigger or DRAIN)
     drain(q)
     versions = ingest.keyed_versions(spark, target)
@@ -173,7 +173,7 @@ def consume_strings(spark: SparkSession, tables_dir: str, out: str | None = None
     Run again with the same ``out`` it resumes after the last message it processed.
     """
     out = out or new_output_dir(spark, "consume_strings")
-    rows = messages.consume_strings(_person_stream(spark, tables_dir))
+    rows = messages.consume_strings(_message_stream(spark, tables_dir))
     q = consumers.start_consumer(rows, f"{out}/rows", f"{out}/checkpoint", consumer,
                                  trigger or DRAIN)
     drain(q)
@@ -185,13 +185,30 @@ def replay_boot_topic(spark: SparkSession, tables_dir: str, out: str | None = No
     """The listener's topic replayed from its earliest offset as a checkpointed stream."""
     from recordflow.sources.tables import ENVELOPE_SCHEMA
     out = out or new_output_dir(spark, "replay_boot")
-    rows = messages.on_topics(_person_stream(spark, tables_dir), messages.BOOT_TOPIC)
+    rows = messages.on_topics(_message_stream(spark, tables_dir), messages.BOOT_TOPIC)
     q = consumers.start_consumer(rows, f"{out}/rows", f"{out}/checkpoint", consumer,
                                  trigger or DRAIN)
     drain(q)
     return consumers.consumed(spark, f"{out}/rows", ENVELOPE_SCHEMA)
 
 
+COMPACTED_SCHEMA = "partition int, key binary, value binary, offset long, timestamp timestamp"
+
+
+def compacted_boot_topic(spark: SparkSession, tables_dir: str, out: str | None = None,
+                         trigger: dict | None = None) -> DataFrame:
+    """The current value of each key of the listener's topic, kept up to date as messages arrive.
+
+    The newest message of a key is the one with the largest offset, in whatever order they
+    arrive; a null value deletes the key.  Each batch writes the keys it changed.
+    """
+    out = out or new_output_dir(spark, "compacted_boot")
+    newest = messages.latest_values(_message_stream(spark, tables_dir))
+    drain(running.start_update_log(newest, out, f"{out}/checkpoint", trigger or DRAIN))
+    current = running.current_result(spark, out, ["partition", "key"], COMPACTED_SCHEMA)
+    return current.where(F.col("value").isNotNull())
+
+
 def subscribe_strings_latest(spark: SparkSession, tables_dir: str, out: str | None = None,
                              consumer: str = "strings-latest", trigger: dict | None = None
                              ) -> DataFrame:

@@ -9,10 +9,11 @@ without overflow.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.core import where_derived
+from recordflow.functions.dates import calendar_date
 from recordflow.functions.formats import bill_key
 from recordflow.functions.numbers import int32_or_null
 from recordflow.functions.text import whitespace_tokens
@@ -69,7 +70,7 @@ def bills_of(parsed: DataFrame) -> DataFrame:
     return bills.select("file_name", "byte_offset", "bill_no", *cols)
 
 
-# Columns of the validated bill-line layer (``valid`` is its partition column).
+# Columns of the validated bill-line layer.
 VALIDATED_BILL_LINES_SCHEMA = ("file_name string, byte_offset long, line string, "
                                "bad_token string, tokens array<string>, valid boolean")
 
@@ -78,7 +79,7 @@ def validated_bill_lines(lines: DataFrame) -> DataFrame:
     """Every bill line once, tokenized: tokens when its charges are well formed, the
     line and its first malformed charge when not.
 
-    Written partitioned by ``valid`` it is both the tokenized input of the totals
+    Written once, it is both the tokenized input of the totals
     and the quarantine, from one pass over the raw lines.
     """
     parsed = parsed_bill_lines(distinct_copies(lines, "line"))
@@ -127,6 +128,28 @@ def totals_by_customer(bills: DataFrame) -> DataFrame:
         F.sum("t").alias("total_bill"))
 
 
+def billing_episodes(bills: DataFrame, gap: int = 7) -> DataFrame:
+    """Each customer's bills grouped into episodes of care, with their length and cost.
+
+    A bill dated more than ``gap`` days after the customer's previous one begins a new
+    episode.  Bills without a calendar date or a customer name are left out.  Bills are first
+    added up per customer and day, so the window over a customer, however frequent, has at
+    most one row for each day.
+    """
+    dated = bill_total(bills).select("cust_name", calendar_date(F.col("bill_date")).alias("day"),
+                                     "bill_total")
+    days = (dated.where(F.col("day").isNotNull() & (F.col("cust_name") != MISSING_TEXT))
+            .groupBy("cust_name", "day")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("bill_total").alias("total")))
+    order = Window.partitionBy("cust_name").orderBy("day")
+    begins = F.coalesce(F.date_diff("day", F.lag("day").over(order)) > gap, F.lit(True))
+    numbered = days.withColumn("_begins", begins.cast("int")).withColumn(
+        "_episode", F.sum("_begins").over(order))
+    return numbered.groupBy("cust_name", "_episode").agg(
+        F.min("day").alias("first_date"), F.max("day").alias("last_date"),
+        F.sum("n").alias("n_bills"), F.sum("total").alias("total_bill")).drop("_episode")
+
+
 def billing_report_lines(totals: DataFrame) -> DataFrame:
     """'name room<TAB>total' per totals row, with the key text used for ordering."""
     key = bill_key(F.col("cust_name"), F.col("room_no"))

@@ -70,7 +70,7 @@ def flight_errors(lines: DataFrame) -> DataFrame:
     return distinct_copies(bad, "line", "reason")
 
 
-# Columns of the validated flight layer (``valid`` is its partition column).
+# Columns of the validated flight layer.
 VALIDATED_FLIGHTS_SCHEMA = (
     "file_name string, byte_offset long, line string, reason string, year int, month int, "
     "day_of_week int, day_of_month int, arr_delay int, dep_delay int, origin string, "
@@ -80,7 +80,7 @@ VALIDATED_FLIGHTS_SCHEMA = (
 def validated_flights(lines: DataFrame) -> DataFrame:
     """Every non-header line once: typed when usable, with its reason when not.
 
-    Written partitioned by ``valid`` it is both the parsed flights and the quarantine.
+    Written once, it is both the parsed flights and the quarantine.
     """
     ok = F.col("_p.reason").isNull()
     typed = parsed_flights(lines).select(

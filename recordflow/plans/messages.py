@@ -46,6 +46,18 @@ def receiver_log_lines(messages: DataFrame, topic: str = BOOT_TOPIC) -> DataFram
     return m.select("partition", "offset", receiver_line(F.col("value")).alias("log_line"))
 
 
+def latest_values(messages: DataFrame, topic: str = BOOT_TOPIC) -> DataFrame:
+    """The message with the largest offset of each partition and key, as in a compacted topic.
+
+    Columns: partition, key, value, offset, timestamp.  A null value deletes its key.  Such
+    rows are kept, so that an older message that arrives later doesn't bring the key back.
+    Over a stream this is a running aggregate.  Messages without a key are left out.
+    """
+    keyed = on_topics(messages, topic).where(F.col("key").isNotNull())
+    newest = F.max_by(F.struct("value", "offset", "timestamp"), "offset").alias("_newest")
+    return keyed.groupBy("partition", "key").agg(newest).select("partition", "key", "_newest.*")
+
+
 def partition_offsets(messages: DataFrame) -> DataFrame:
     """Per topic and partition: count, offset range, the 'latest' start, time range."""
     return messages.groupBy("topic", "partition").agg(

@@ -28,13 +28,16 @@ from recordflow.sources.tables import distinct_copies
 
 # Zero-based positions in an order detail line, and the number of fields it needs.
 SALE_QTY, SALE_PRODUCT, SALE_TOTAL, SALE_MIN_FIELDS = 3, 4, 8, 9
+# Positions of fields that only some jobs need; they are kept as written.
+SALE_TEXTS = {"order_id": 0, "offer": 5, "modified": 10}
 # Zero-based positions in a catalog line, and the number of fields it needs.
 PRODUCT_ID, PRODUCT_NAME, PRODUCT_NUMBER, PRODUCT_MIN_FIELDS = 0, 1, 2, 3
+PRODUCT_TEXTS = {"color": 3, "standard_cost": 4}
 
 PRODUCT_RECORD, SALE_RECORD = 0, 1
 
 
-def _sale_fields(f):
+def _sale_fields(f, texts=()):
     qty = int32_or_null(field(f, SALE_QTY))
     pid = int32_or_null(field(f, SALE_PRODUCT))
     total = field(f, SALE_TOTAL)
@@ -43,35 +46,41 @@ def _sale_fields(f):
               .when(pid.isNull(), "bad_product_id")
               .when(~is_decimal_text(total), "bad_line_total"))
     return F.struct(qty.alias("order_qty"), pid.alias("product_id"),
-                    total.alias("_total_text"), reason.alias("reason"))
+                    total.alias("_total_text"), reason.alias("reason"),
+                    *[field(f, SALE_TEXTS[t]).alias(t) for t in texts])
 
 
-def parsed_sales(lines: DataFrame) -> DataFrame:
+def parsed_sales(lines: DataFrame, texts=()) -> DataFrame:
     """Order detail lines with one struct ``_p``: parsed fields and the first failed
     check (null when the line is valid).  The split line is shared by all fields
-    through common-subexpression elimination."""
+    through common-subexpression elimination.  ``texts`` names fields of SALE_TEXTS to add."""
     return lines.select("file_name", "byte_offset", "line",
-                        _sale_fields(split_fields(F.col("line"), "\t")).alias("_p"))
+                        _sale_fields(split_fields(F.col("line"), "\t"), texts).alias("_p"))
 
 
-def valid_sale_rows(lines: DataFrame) -> DataFrame:
-    """Valid sales with copies not yet removed, with the line total both as the
-    nearest double (``line_total``) and as an exact decimal (``line_amount``)."""
-    good = where_derived(parsed_sales(lines), "_p", F.col("_p.reason").isNull(),
-                         ["file_name", "byte_offset"])
-    return good.select(
-        "file_name", "byte_offset", "order_qty", "product_id",
-        F.col("_total_text").cast("double").alias("line_total"),
-        exact_amount(F.col("_total_text")).alias("line_amount"))
+TOTALLED = ("order_qty", "product_id", "line_total", "line_amount")
+
+
+def valid_sale_rows(lines: DataFrame, columns=TOTALLED) -> DataFrame:
+    """Valid sales with copies not yet removed: the line's key and ``columns``.
+
+    Columns are order_qty, product_id, the line total as the nearest double
+    (``line_total``) and as an exact amount (``line_amount``), and those of SALE_TEXTS.
+    """
+    good = where_derived(parsed_sales(lines, [c for c in columns if c in SALE_TEXTS]), "_p",
+                         F.col("_p.reason").isNull(), ["file_name", "byte_offset"])
+    made = {"line_total": F.col("_total_text").cast("double"),
+            "line_amount": exact_amount(F.col("_total_text"))}
+    return good.select("file_name", "byte_offset",
+                       *[made.get(c, F.col(c)).alias(c) for c in columns])
 
 
-def valid_sales(lines: DataFrame) -> DataFrame:
+def valid_sales(lines: DataFrame, columns=TOTALLED) -> DataFrame:
     """Valid sales, copies counted once (see ``valid_sale_rows``)."""
-    return distinct_copies(valid_sale_rows(lines), "order_qty", "product_id", "line_total",
-                           "line_amount")
+    return distinct_copies(valid_sale_rows(lines, columns), *columns)
 
 
-# Columns of the validated order detail layer (``valid`` is its partition column).
+# Columns of the validated order detail layer.
 VALIDATED_SALES_SCHEMA = (
     "file_name string, byte_offset long, line string, reason string, order_qty int, "
     f"product_id int, line_total double, line_amount {EXACT_AMOUNT}, valid boolean")
@@ -81,8 +90,7 @@ def validated_sales(lines: DataFrame) -> DataFrame:
     """Every order detail line once, typed where valid and with its reason where not.
 
     Columns: file_name, byte_offset, valid, line (kept only for invalid lines),
-    reason, order_qty, product_id, line_total, line_amount.  Written partitioned by
-    ``valid`` it is both the typed sales table and the quarantine, from one parse.
+    reason, order_qty, product_id, line_total, line_amount.  Written once, it is both the typed sales table and the quarantine.
     """
     p = F.col("_p")
     ok = p["reason"].isNull()
@@ -98,7 +106,7 @@ def validated_sales(lines: DataFrame) -> DataFrame:
 
 def parse_sales(lines: DataFrame) -> DataFrame:
     """Typed sales: file_name, byte_offset, order_qty, product_id, line_total."""
-    return valid_sales(lines).drop("line_amount")
+    return valid_sales(lines, ("order_qty", "product_id", "line_total"))
 
 
 def sale_errors(lines: DataFrame) -> DataFrame:
@@ -108,18 +116,19 @@ def sale_errors(lines: DataFrame) -> DataFrame:
     return distinct_copies(bad, "line", "reason")
 
 
-def _product_fields(f):
+def _product_fields(f, texts=()):
     pid = int32_or_null(field(f, PRODUCT_ID))
     reason = (F.when(F.size(f) < PRODUCT_MIN_FIELDS, "too_few_fields")
               .when(pid.isNull(), "bad_product_id"))
     return F.struct(pid.alias("product_id"), field(f, PRODUCT_NAME).alias("product_name"),
-                    field(f, PRODUCT_NUMBER).alias("product_number"), reason.alias("reason"))
+                    field(f, PRODUCT_NUMBER).alias("product_number"), reason.alias("reason"),
+                    *[field(f, PRODUCT_TEXTS[t]).alias(t) for t in texts])
 
 
-def parsed_products(lines: DataFrame) -> DataFrame:
+def parsed_products(lines: DataFrame, texts=()) -> DataFrame:
     """Catalog lines with one struct ``_p``: parsed fields and the first failed check."""
     return lines.select("file_name", "byte_offset", "line",
-                        _product_fields(split_fields(F.col("line"), "\t")).alias("_p"))
+                        _product_fields(split_fields(F.col("line"), "\t"), texts).alias("_p"))
 
 
 def valid_product_rows(lines: DataFrame) -> DataFrame:
@@ -238,8 +247,7 @@ def records_by_product(product_lines: DataFrame, sale_lines: DataFrame,
     rows = tagged_union({
         PRODUCT_RECORD: valid_product_rows(product_lines).select(
             "file_name", "byte_offset", "product_id"),
-        SALE_RECORD: valid_sale_rows(sale_lines).select("file_name", "byte_offset",
-                                                        "product_id")})
+        SALE_RECORD: valid_sale_rows(sale_lines, ["product_id"])})
     parted = (rows.repartition(partitions, "product_id") if partitions
               else rows.repartition("product_id"))
     return secondary_sort(parted.distinct(), "product_id", ["record_type"], partitions=None,

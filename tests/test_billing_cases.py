@@ -30,3 +30,29 @@ def test_bill_rows_and_report_lines(spark):
     by_customer = {r.cust_name: (r.n_rooms, r.n_bills, r.total_bill)
                    for r in billing.totals_by_customer(bills).collect()}
     assert by_customer["ann"] == (2, 3, 119)
+
+
+def test_episodes_end_after_a_gap_of_more_than_seven_days(spark):
+    days = ["2023-12-28 ann 1 1 1 1 1", "2024-01-04 ann 2 1 0 0 0 2024-01-12 ann 1 9 0 0 0",
+            "2024-01-12 ann 1 9 0 0 0", "2024-02-30 ann 1 9 0 0 0", "2024-1-13 ann 1 9 0 0 0",
+            "2024-01-01 Ann 1 2147483647 2147483647 0 0", "2024-01-01"]
+    got = billing.billing_episodes(billing.parse_bills(line_table(spark, days, copies=[0, 1])))
+    rows = sorted((r.cust_name, str(r.first_date), str(r.last_date), r.n_bills, r.total_bill)
+                  for r in got.collect())
+    assert rows == [("Ann", "2024-01-01", "2024-01-01", 1, 2 * 2147483647),
+                    ("ann", "2023-12-28", "2024-01-04", 2, 5),
+                    ("ann", "2024-01-12", "2024-01-12", 2, 18)]
+
+
+def test_episodes_of_one_frequent_customer(spark):
+    from datetime import date, timedelta
+    days = [date(2024, 1, 1) + timedelta(days=i * i % 700) for i in range(300)]
+    lines = line_table(spark, [f"{d} bob 1 1 0 0 0" for d in days])
+    want, last = [], None
+    for d in sorted(days):
+        if last is None or (d - last).days > 7:
+            want.append([d, d, 0])
+        want[-1][1:] = [d, want[-1][2] + 1]
+        last = d
+    got = billing.billing_episodes(billing.parse_bills(lines)).orderBy("first_date").collect()
+    assert [[r.first_date, r.last_date, r.n_bills] for r in got] == want

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pytest
 
@@ -280,3 +281,39 @@ def test_lag_counts_messages_after_the_newest_position(spark):
         rows = streams.consumers.consumer_lag(log, saved).collect()
         assert sorted((r.partition, r.committed_offset, r.end_offset, r.lag) for r in rows) == [
             (0, 2, 8, 2), (1, 0, 8, 4)]
+
+
+def test_compacted_topic_follows_offsets_not_arrival(spark, tmp_path):
+    from recordflow.sources.tables import ENVELOPE_SCHEMA
+    folder, out = str(tmp_path), str(tmp_path / "out")
+    landing = os.path.join(folder, "landing")
+
+    def land(name, rows):
+        made = [(k, v, topic, p, o, datetime(2024, 1, 1), 0) for topic, p, o, k, v in rows]
+        _land(spark.createDataFrame(made, ENVELOPE_SCHEMA), folder, f"message_log_{name}")
+
+    def current():
+        got = streams.compacted_boot_topic(spark, landing, out).collect()
+        return {(r.partition, bytes(r.key)): (bytes(r.value), r.offset) for r in got}
+
+    boot = "boot.t"
+    land(1, [(boot, 0, 5, b"a", b"five"), (boot, 0, 2, b"a", b"two"), (boot, 0, 3, None, b"x"),
+             (boot, 1, 1, b"a", b"other"), (boot, 0, 6, b"", b""), (boot, 0, 7, b"b", b"seven"),
+             (boot, 0, 8, b"b", None), ("audit.misc", 0, 99, b"a", b"no")])
+    first = {(0, b"a"): (b"five", 5), (1, b"a"): (b"other", 1), (0, b""): (b"", 6)}
+    assert current() == first
+    # Late offsets change nothing, not even for a deleted key; later ones replace and delete.
+    land(2, [(boot, 0, 4, b"a", b"four"), (boot, 0, 1, b"b", b"one"), (boot, 1, 2, b"a", None),
+             (boot, 0, 7, b"b", b"seven")])
+    second = {(0, b"a"): (b"five", 5), (0, b""): (b"", 6)}
+    assert current() == second
+    land(3, [(boot, 0, 9, b"b", b"back")])
+    third = second | {(0, b"b"): (b"back", 9)}
+    assert current() == third
+    # A crash before the last batch was marked as done: it is delivered again.
+    commits = os.path.join(out, "checkpoint", "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    for f in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, f)):
+            os.remove(os.path.join(commits, f))
+    assert current() == third
