@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm import (
-    bpe, markov, mixing, ordered, quality, repair, secret_scan, simhash, spots, toxicity, warc)
+    alignment, bpe, markov, mixing, ordered, quality, repair, secret_scan, simhash, spots,
+    token_counts, toxicity, vector_codes, warc)
 from recordflow.llm.common import fold
 from recordflow.session import new_output_dir
 from recordflow.sources.tables import read_table
@@ -72,9 +73,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.col("refers_to").cast("long").alias("refers_to"), "url", "start")
 
 
-def _tokenizer() -> str:
-    """The byte-level BPE file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def _tokenizer(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,3 +124,21 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = markov.score(spark, docs, fold(F.col("doc_id"), 7) != 2)
     return scored.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer match in every document."""
+    docs = read_table(spark, tables_dir, "documents")
+    return alignment.align_documents(spark, docs, _tokenizer(), _tokenizer("piece_bpe_32k.model"))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A code of 16 bytes for every embedding, and what the codes lose."""
+    return vector_codes.compress(spark, read_table(spark, tables_dir, "embeddings"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds 2,048 tokens."""
+    docs = read_table(spark, tables_dir, "documents")
+    counted = token_counts.count_tokens(spark, docs, _tokenizer("word_bpe_49k.json"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 2048)
