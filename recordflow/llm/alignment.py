@@ -23,6 +23,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +41,13 @@ from recordflow.llm.perfect_hash import PerfectHash, mixed
 SLICE, BRANCHES, SENT = 250_000, 64, 8_000_000
 # Pairs that a task holds before it passes them on.
 HELD = 4_000_000
+# Bytes of text whose distinct pieces are aligned together.
+BLOCK = 32 << 20
 SPACE = "▁"
+BLANK = (r"[\s\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}"
+         r"\x{205f}\x{3000}]")
+# White space beside a space, or at either end of a text.
+ODD = f"^{BLANK}|{BLANK}$|{BLANK} | {BLANK}"
 
 
 class Tokenizers:
@@ -62,6 +69,45 @@ class Tokenizers:
         self.listed = [f"{i}{mark}" for side in (self.left, self.right)
                        for i in range(len(side)) for mark in ",|;"]
 
+    def left_ids(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The number of tokens of each piece, and the ids of all.
+
+        Pieces that don't end in white space are encoded as one text, where tokens end with
+        them too; a call for each would take several times as long.
+        """
+        apart = pc.match_substring_regex(pieces, BLANK + "$").to_numpy(zero_copy_only=False)
+        closed = pieces.filter(pa.array(~apart))
+        text = "".join([" " + p for p in closed.to_pylist()])
+        ids = self.encoding.encode_to_numpy(text, disallowed_special=()).astype(np.int64)
+        borders = np.cumsum(pc.binary_length(closed).to_numpy() + 1)
+        upto = np.searchsorted(np.cumsum(self.lengths[0][ids]), borders, "right")
+        if not apart.any():
+            return np.diff(upto, prepend=0), ids
+        found: list = [None] * len(pieces)
+        for i, part in zip(np.flatnonzero(~apart), np.split(ids, upto[:-1])):
+            found[i] = part
+        for i in np.flatnonzero(apart):
+            found[i] = np.array(self.encoding.encode_ordinary(" " + pieces[i].as_py()), np.int64)
+        return np.array([len(f) for f in found]), np.concatenate(found)
+
+    def right_ids(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same for the other tokenizer, which puts a space before each piece by itself."""
+        found = self.pieces.encode(pieces.to_pylist(), num_threads=1)
+        counts = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+        return counts, np.fromiter(chain.from_iterable(found), dtype=np.int64,
+                                   count=int(counts.sum()))
+
+    def exact(self, pieces: pa.Array, counts: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Whether the right tokens of each piece spell its bytes; left ones always do."""
+        texts = pieces.to_pylist()
+        ends = np.append(0, np.cumsum(self.lengths[1][ids]))[np.append(0, np.cumsum(counts))]
+        spelled = b"".join(map(self.right.__getitem__, ids.tolist()))
+        if (spelled == "".join([" " + p for p in texts]).encode()
+                and (np.diff(ends) == pc.binary_length(pieces).to_numpy() + 1).all()):
+            return np.ones(len(texts), dtype=bool)
+        return np.array([spelled[a:b] == b" " + p.encode()
+                         for a, b, p in zip(ends.tolist(), ends[1:].tolist(), texts)])
+
 
 _TOKENIZERS: dict[tuple[str, bytes], Tokenizers] = {}
 
@@ -98,33 +144,47 @@ class Aligned:
         return sums[ends] - sums[ends - self.lengths]
 
 
-def align(known: Tokenizers, texts: list[str], listings: bool = False) -> Aligned:
+def _pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The number of pieces of each text, the places of all among the distinct ones, and those,
+    without the space that each starts with.  Empty texts have none."""
+    texts = texts.cast(pa.large_string())
+    odd = np.flatnonzero(pc.match_substring_regex(texts, ODD).to_numpy(zero_copy_only=False))
+    split = pc.split_pattern(texts, " ")
+    lengths = pc.list_value_length(split).to_numpy().astype(np.int64)
+    lengths[pc.binary_length(texts).to_numpy() == 0] = 0
+    ends = np.cumsum(pc.list_value_length(split).to_numpy())
+    flat = split.flatten()
+    if len(odd):  # other texts can be cut at every space
+        cut = {i: [p[1:] for p in SPLIT.split(" " + texts[i].as_py())] for i in odd.tolist()}
+        parts, last = [], 0
+        for i, found in cut.items():
+            parts += [flat[last:ends[i - 1] if i else 0], pa.array(found, pa.large_string())]
+            last, lengths[i] = ends[i], len(found)
+        flat = pa.chunked_array([*parts, flat[last:]]).combine_chunks()
+        ends = np.cumsum(np.where(lengths > 0, lengths, 1))
+    coded = flat.dictionary_encode()
+    places = coded.indices.to_numpy().astype(np.int64)
+    if (lengths == 0).any():  # an empty text was split into one empty piece
+        places = np.delete(places, ends[lengths == 0] - 1)
+    return lengths, places, coded.dictionary
+
+
+def align(known: Tokenizers, texts: pa.Array, listings: bool = False) -> Aligned:
     """Aligns whole texts, each after a space; ``listings`` also writes out their groups.
 
     Texts whose tokens don't spell exactly their bytes have no tokens, like empty ones.
     """
-    index: dict[str, int] = {}
-    cut = [[index.setdefault(p, len(index)) for p in SPLIT.split(" " + t)] if t else []
-           for t in texts]
-    lengths = np.fromiter(map(len, cut), dtype=np.int64, count=len(cut))
-    places = np.fromiter(chain.from_iterable(cut), dtype=np.int64, count=int(lengths.sum()))
-    distinct = list(index)
-    left = known.encoding.encode_ordinary_batch(distinct, num_threads=1)
-    right = known.pieces.encode([p[1:] for p in distinct], num_threads=1)
-    spell = lambda ids, table: b"".join(map(table.__getitem__, ids))
-    exact = np.array([spell(a, known.left) == spell(b, known.right) == p.encode()
-                      for p, a, b in zip(distinct, left, right)], dtype=bool)
-    for i in np.flatnonzero(~exact):
-        left[i], right[i] = [], []
+    lengths, places, distinct = _pieces(texts)
+    counts, ids = zip(known.left_ids(distinct), known.right_ids(distinct))
+    exact = known.exact(distinct, counts[1], ids[1])
+    if not exact.all():
+        ids = [i[np.repeat(exact, n)] for i, n in zip(ids, counts)]
+        counts = [n * exact for n in counts]
     wrong = np.add.reduceat(np.append(~exact[places], False).astype(np.int64), np.minimum(
         np.cumsum(lengths) - lengths, len(places))) if len(texts) else lengths
     dropped = (wrong > 0) & (lengths > 0)
     places, lengths = places[~np.repeat(dropped, lengths)], np.where(dropped, 0, lengths)
 
-    counts = [np.fromiter(map(len, side), dtype=np.int64, count=len(side))
-              for side in (left, right)]
-    ids = [np.fromiter(chain.from_iterable(side), dtype=np.int64, count=int(n.sum()))
-           for side, n in zip((left, right), counts)]
     ends = [np.cumsum(size[i]) for size, i in zip(known.lengths, ids)]
     # Each stretch between neighbouring ends lies in one token of either side: a link.
     marks = np.zeros(int(ends[0][-1]) + 1 if len(ends[0]) else 1, dtype=np.int8)
@@ -157,17 +217,25 @@ def _listings(known: Tokenizers, ids: list, ends: list, groups: np.ndarray, coun
     return ["".join(words[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
-def _document_pairs(aligned: Aligned) -> np.ndarray:
-    """The pairs linked in each text, once for each text that holds them."""
-    text = np.repeat(np.arange(len(aligned.lengths)), aligned.lengths)
-    n = max(len(aligned.linked), 1)
-    held = np.unique(text * n + aligned.pieces)
-    text, piece = held // n, held % n
-    starts = np.cumsum(aligned.linked) - aligned.linked
+def _document_pairs(aligned: Aligned, cells: int = 1 << 26) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of some texts and the number of texts that hold each.
+
+    Texts and pairs span a table of marks, worked on in parts of about ``cells`` marks.
+    """
     pairs, codes = np.unique(aligned.links, return_inverse=True)
-    codes = codes.reshape(-1)[spans(starts[piece], aligned.linked[piece])]
-    found = np.unique(np.repeat(text, aligned.linked[piece]) * max(len(pairs), 1) + codes)
-    return pairs[found % max(len(pairs), 1)]
+    codes, counts = codes.reshape(-1), np.zeros(len(pairs), dtype=np.int64)
+    starts = np.cumsum(aligned.linked) - aligned.linked
+    ends = np.append(0, np.cumsum(aligned.lengths))
+    step = max(1, cells // max(len(pairs), 1))
+    for first in range(0, len(aligned.lengths), step):
+        lengths = aligned.lengths[first:first + step]
+        piece = aligned.pieces[ends[first]:ends[first + len(lengths)]]
+        linked = aligned.linked[piece]
+        text = np.repeat(np.repeat(np.arange(len(lengths)), lengths), linked)
+        marks = np.zeros((len(lengths), len(pairs)), dtype=bool)
+        marks[text, codes[spans(starts[piece], linked)]] = True
+        counts += marks.sum(axis=0)
+    return pairs[counts > 0], counts[counts > 0]
 
 
 def _pair_counts(docs: DataFrame, left: str, right: bytes) -> DataFrame:
@@ -179,9 +247,8 @@ def _pair_counts(docs: DataFrame, left: str, right: bytes) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, held = tokenizers(left, right), []
-        for block in text_blocks(batches, 0):
-            found = _document_pairs(align(known, block.column(0).to_pylist()))
-            held.append(np.unique(found, return_counts=True))
+        for block in text_blocks(batches, 0, BLOCK):
+            held.append(_document_pairs(align(known, block.column(0).combine_chunks())))
             if sum(len(p) for p, _ in held) > HELD:
                 held = [combined(held)]
                 if len(held[0][0]) > HELD // 2:
@@ -336,8 +403,8 @@ def _look_up(docs: DataFrame, left: str, right: bytes, sent, slices: int, last:
         best, table = sent.value
         table = {s: (PerfectHash.from_bytes(h), np.frombuffer(k, "<i8"), np.frombuffer(c, "<i8"))
                  for s, (h, k, c) in table.items()}
-        for block in text_blocks(batches, 1):
-            texts, before = block.column(1).to_pylist(), block.column(2).to_pylist()
+        for block in text_blocks(batches, 1, BLOCK):
+            texts, before = block.column(1).combine_chunks(), block.column(2).to_pylist()
             aligned = align(known, texts, listings=last)
             pairs, which = np.unique(aligned.links, return_inverse=True)
             counts = np.zeros(len(pairs), dtype=np.int64)
@@ -355,12 +422,11 @@ def _look_up(docs: DataFrame, left: str, right: bytes, sent, slices: int, last:
             ids = block.column(0).to_pylist()
             if not last:
                 carried = [{"best": b, "sum": s} for b, s in zip(*(s.tolist() for s in sums))]
-                yield record_batch([ids, texts, carried], schema)
+                yield record_batch([ids, texts.to_pylist(), carried], schema)
                 continue
             cuts = np.append(0, np.cumsum(aligned.lengths)).tolist()
-            listed = map(aligned.listings.__getitem__, aligned.pieces.tolist())
-            digests = ["".join(next(listed) for _ in range(b - a))[:-1] for a, b in
-                       zip(cuts, cuts[1:])]
+            listed = list(map(aligned.listings.__getitem__, aligned.pieces.tolist()))
+            digests = ["".join(listed[a:b])[:-1] for a, b in zip(cuts, cuts[1:])]
             digests = [hashlib.sha256(d.encode()).hexdigest() if d else "" for d in digests]
             yield record_batch([ids, *(aligned.totals(x) for x in aligned.sizes),
                                 aligned.totals(aligned.linked), *sums, digests], schema)
