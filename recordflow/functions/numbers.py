@@ -87,6 +87,14 @@ def exact_total(amount: Column) -> Column:
 
     Null for no values, or for a sum beyond 38 digits.
     """
+    return bind(exact_sum(amount), rounded_amount)
+
+
+def exact_sum(amount: Column) -> Column:
+    """The exact sum of EXACT_AMOUNT values as a whole and a fractional decimal.
+
+    Such sums can be added up further, part by part.  Null for no values.
+    """
     short = amount["millionths"]
     # Units and the rest are summed apart: neither sum leaves 64 bits below 9 * 10^12 values.
     sums = F.struct(
@@ -106,7 +114,7 @@ def exact_total(amount: Column) -> Column:
             F.try_add(F.when(wide, s["part"]).otherwise(zero), rest.cast("decimal(38,28)"))
             .cast("decimal(38,28)").alias("part")))
 
-    return bind(bind(sums, joined), rounded_amount)
+    return bind(sums, joined)
 
 
 def rounded_amount(s: Column) -> Column:

@@ -67,6 +67,15 @@ def billing_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.billing_episodes(_bills(spark, tables_dir))
 
 
+def outlying_bills(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Bills far outside what is usual for their room: candidates for mistyped charges."""
+    out = out or new_output_dir(spark, "bill_totals")
+    (plan.bill_total(_bills(spark, tables_dir))
+     .select("file_name", "byte_offset", "bill_no", "room_no",
+             F.col("bill_total").alias("total_bill")).write.parquet(out))
+    return plan.outlying_bills(spark.read.parquet(out))
+
+
 def billing_report_text(spark: SparkSession, tables_dir: str, out: str | None = None
                         ) -> DataFrame:
     """The billing report as one text file sorted by key bytes, read back with line numbers."""

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.operators.graph import fewest_steps
 from recordflow.operators.ordering import sort_mixed
+from recordflow.plans import delays
 from recordflow.plans import flights as plan
 from recordflow.session import new_output_dir
 from recordflow.sinks.files import positions_in_name_order, read_parquet_indexed
@@ -38,6 +40,26 @@ def flight_delays_by_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.delays_by_origin(_flights(spark, tables_dir))
 
 
+def predict_arrival_delay(spark: SparkSession, tables_dir: str, out: str | None = None
+                          ) -> DataFrame:
+    """How late flights after the 20th of a month arrive, as expected when they depart.
+
+    The expectation is learned from the flights of the first 20 days and kept under ``out``.
+    """
+    out = out or new_output_dir(spark, "arrival_delays")
+    _flights(spark, tables_dir).write.parquet(f"{out}/flights")
+    flights = spark.read.parquet(f"{out}/flights")
+    delays.fit(spark, flights.where(F.col("day_of_month").between(1, 20)), f"{out}/model")
+    return delays.predict(spark, flights.where("day_of_month > 20"), f"{out}/model",
+                          ["file_name", "byte_offset", "arr_delay"])
+
+
+def carrier_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The airports that each carrier connects, and the fewest flights between them."""
+    named = _flights(spark, tables_dir).where("origin <> '' AND dest <> '' AND carrier <> ''")
+    return fewest_steps(spark, named, "carrier", "origin", "dest", "n_flights")
+
+
 def _write_sorted(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     """Parse once into a validated layer (its invalid part is the quarantine), sort the
     usable flights into a new folder, and read them back with positions."""

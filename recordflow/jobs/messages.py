@@ -14,6 +14,7 @@ from recordflow.sources.tables import read_table, table_path
 from recordflow.sources.topics import append_messages, read_log
 
 LOG = "message_log"
+POSITIONS = "consumer_positions"
 TEXT = "text_lines"
 
 
@@ -77,3 +78,8 @@ def route_messages_by_topic(spark: SparkSession, tables_dir: str, root: str | No
     data = append_messages(spark, plan.routed_messages(_log(spark, tables_dir)), root,
                            partitions=partitions)
     return read_log(spark, data).select("key", "value", "topic")
+
+
+def redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that a consumer processed again after its saved position went back."""
+    return plan.redelivered(_log(spark, tables_dir), read_table(spark, tables_dir, POSITIONS))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.plans import baskets
+from recordflow.plans import baskets, revenue
 from recordflow.plans import sales as plan
 from recordflow.session import materialize, new_output_dir
 from recordflow.sinks.files import read_parquet_indexed, write_lines
@@ -163,3 +163,18 @@ def products_bought_together(spark: SparkSession, tables_dir: str, out: str | No
     out = out or new_output_dir(spark, "baskets")
     baskets.baskets(read_table(spark, tables_dir, ORDER_DETAIL)).write.parquet(out)
     return baskets.bought_together(spark.read.parquet(out))
+
+
+def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the revenue of each sale date was restated as late order lines landed."""
+    return revenue.restatements(read_table(spark, tables_dir, ORDER_DETAIL))
+
+
+def product_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each product's sales brought in, less what the goods sold cost."""
+    return revenue.margins(*_inputs(spark, tables_dir))
+
+
+def revenue_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, quantity and orders by month, color and offer, with all subtotals."""
+    return revenue.cube(*_inputs(spark, tables_dir))

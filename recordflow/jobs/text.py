@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from recordflow.plans import text as plan
 from recordflow.session import materialize, new_output_dir
 from recordflow.sinks.files import read_text_indexed, write_lines, write_sorted_single_file
+from recordflow.sources.lines import read_line_table
 from recordflow.sources.tables import read_table
 
 TEXT = "text_lines"
@@ -85,3 +86,40 @@ def word_count_tuples_text(spark: SparkSession, tables_dir: str, out: str | None
     tuples = materialize(spark, plan.word_tuples(plan.word_count(_lines(spark, tables_dir))))
     write_lines(tuples, out, "report_line")
     return tuples
+
+
+def load_text_files(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """A folder of text files as a table of lines with their file and byte offset.
+
+    The table has the form that the other text jobs read.
+    """
+    out = out or new_output_dir(spark, "text_lines")
+    read_line_table(spark, path).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def key_words_by_file(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The ten words that best tell each text file apart from the others."""
+    out = out or new_output_dir(spark, "words_by_file")
+    lines = _lines(spark, tables_dir)
+    plan.word_count_by_file(lines).write.parquet(out)
+    n_files = lines.select("file_name").distinct().agg(F.count(F.lit(1))).scalar()
+    return plan.key_words(spark.read.parquet(out), n_files)
+
+
+def word_index(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """An index of all text files by word, written in the order of the words.
+
+    Each file of the index holds a range of words and says which, so ``lines_with_word`` reads
+    only the part that can hold a word.
+    """
+    out = out or new_output_dir(spark, "word_index")
+    (plan.word_index(_lines(spark, tables_dir)).repartitionByRange("word", "file_name")
+     .sortWithinPartitions("word", "file_name").write.parquet(out))
+    return spark.read.parquet(out)
+
+
+def lines_with_word(spark: SparkSession, index: str, word: str) -> DataFrame:
+    """File and offset of each line that holds a word, looked up in a written index."""
+    found = spark.read.parquet(index).where(F.col("word") == word)
+    return found.select("file_name", F.explode("line_offsets").alias("byte_offset"))

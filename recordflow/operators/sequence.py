@@ -37,6 +37,23 @@ def prior_max(df: DataFrame, group: list[str], order: str, value: str, out: str
             .drop(c, "_inside", "_before"))
 
 
+def running_sum(df: DataFrame, group: list[str], order: str, value: str,
+                out: str = "running_sum", chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
+    """Adds ``out``: the sum of ``value`` over the rows of the group up to this row's ``order``.
+
+    Rows with an equal ``order`` share one sum.
+    """
+    c = "_chunk"
+    rows = df.withColumn(c, _chunk(order, chunk_size))
+    rows = rows.withColumn("_inside", F.sum(value).over(
+        Window.partitionBy(*group, c).orderBy(order)))
+    earlier = Window.partitionBy(*group).orderBy(c).rowsBetween(Window.unboundedPreceding, -1)
+    chunks = rows.groupBy(*group, c).agg(F.sum(value).alias("_csum")).withColumn(
+        "_before", F.coalesce(F.sum("_csum").over(earlier), F.lit(0))).drop("_csum")
+    return (rows.join(chunks, [*group, c]).withColumn(out, F.col("_before") + F.col("_inside"))
+            .drop(c, "_inside", "_before"))
+
+
 def preceding_row(df: DataFrame, group: list[str], order: str, columns: list[str],
                   prefix: str = "prev_", chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
     """Adds ``prev_<col>`` for ``order`` and ``columns``: the values of the row with the

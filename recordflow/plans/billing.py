@@ -17,6 +17,7 @@ from recordflow.functions.dates import calendar_date
 from recordflow.functions.formats import bill_key
 from recordflow.functions.numbers import int32_or_null
 from recordflow.functions.text import whitespace_tokens
+from recordflow.operators.quantiles import exact_quantiles
 from recordflow.sources.tables import distinct_copies
 
 BILL_TOKENS = 7
@@ -150,6 +151,20 @@ def billing_episodes(bills: DataFrame, gap: int = 7) -> DataFrame:
         F.sum("n").alias("n_bills"), F.sum("total").alias("total_bill")).drop("_episode")
 
 
+def outlying_bills(totals: DataFrame, reach: float = 1.5) -> DataFrame:
+    """Bills far outside what is usual for their room, with the room's exact quartiles.
+
+    A total is unusual where it lies more than ``reach`` times the distance of the quartiles
+    beyond them.  ``totals`` are bills with their ``total_bill``, as a written table.
+    """
+    usual = exact_quantiles(totals, "room_no", "total_bill", {"q1": 0.25, "q3": 0.75})
+    margin = reach * (F.col("q3") - F.col("q1"))
+    total = F.col("total_bill")
+    return (totals.join(usual, "room_no")
+            .where((total < F.col("q1") - margin) | (total > F.col("q3") + margin))
+            .select("file_name", "byte_offset", "bill_no", "room_no", "total_bill", "q1", "q3"))
+
+
 def billing_report_lines(totals: DataFrame) -> DataFrame:
     """'name room<TAB>total' per totals row, with the key text used for ordering."""
     key = bill_key(F.col("cust_name"), F.col("room_no"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.formats import consumer_line, receiver_line, sender_line
 from recordflow.functions.text import utf8_bytes, utf8_text
-from recordflow.operators.sequence import DEFAULT_CHUNK, preceding_row, prior_max
+from recordflow.operators.sequence import DEFAULT_CHUNK, preceding_row, prior_max, running_sum
 from recordflow.sources.tables import distinct_copies
 
 # Topics of the string jobs.
@@ -19,6 +19,8 @@ STRING_TOPIC = "TestTopic"
 BOOT_TOPIC = "boot.t"
 STRING_TOPICS = (STRING_TOPIC, BOOT_TOPIC)
 POSITION = ("topic", "partition", "offset")
+# A day in microseconds.
+DAY = 86_400_000_000
 
 
 def on_topics(messages: DataFrame, topics) -> DataFrame:
@@ -114,3 +116,32 @@ def sender_log_lines(lines: DataFrame, topic: str = STRING_TOPIC) -> DataFrame:
 def routed_messages(messages: DataFrame) -> DataFrame:
     """Messages to publish again, each to the topic named in its own row."""
     return messages.select("key", "value", "topic")
+
+
+def redelivered(log: DataFrame, positions: DataFrame) -> DataFrame:
+    """Messages that a consumer processed more than once, and how often.
+
+    A consumer goes on from each saved position to the next one, in the order in which they
+    were saved, so what lies below a position that went back is processed again.  Everything
+    below its first position counts as processed once.  Starts and ends of these stretches are
+    added up along the offsets, in chunks, so no topic partition is worked through by one task.
+    """
+    reader = ["consumer", "topic", "partition"]
+    # Positions saved at the same time rise from the lowest to the highest.
+    saves = positions.groupBy(*reader, F.unix_micros("committed_at").alias("_at")).agg(
+        F.min("committed_offset").alias("_low"), F.max("committed_offset").alias("_high"))
+    saves = preceding_row(saves, reader, "_at", ["_high"], chunk_size=DAY)
+    low, high, before = F.col("_low"), F.col("_high"), F.col("prev__high")
+    change = lambda offset, by, when: F.when(when, F.struct(
+        offset.alias("offset"), F.lit(by).cast("long").alias("_change")))
+    changes = F.array(
+        change(before, 1, before < low), change(low, -1, before.isNull() | (before < low)),
+        change(low, 1, low < high), change(high, -1, low < high))
+    moves = saves.select(*reader, F.explode(F.array_compact(changes)).alias("_m")).select(
+        *reader, "_m.offset", "_m._change", F.lit(False).alias("_message"))
+    read = log.select(*POSITION).join(positions.select(*reader).distinct(), ["topic", "partition"])
+    messages = read.select(*reader, "offset", F.lit(0).cast("long").alias("_change"),
+                           F.lit(True).alias("_message"))
+    times = running_sum(messages.unionByName(moves), reader, "offset", "_change", "_moved")
+    return times.where(F.col("_message") & (F.col("_moved") >= 1)).select(
+        *reader, "offset", (F.col("_moved") + 1).alias("times"))

@@ -9,7 +9,7 @@ the map-side partial aggregate before their own shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.formats import tuple_line
@@ -92,3 +92,29 @@ def heavy_hitter_words(lines: DataFrame, support: float = 0.001) -> DataFrame:
 
 def word_tuples(counts: DataFrame) -> DataFrame:
     return counts.select("word", tuple_line(F.col("word"), F.col("count")).alias("report_line"))
+
+
+def key_words(counts: DataFrame, n_files: Column, top: int = 10) -> DataFrame:
+    """The ``top`` words that best tell each file apart from the others, by rank.
+
+    ``counts`` are the words of each file with their ``count``, as a written table, and
+    ``n_files`` is the number of files.  A word scores high where it is frequent in a file and
+    found in few others; one found in all files tells nothing.  Equal scores are ranked by the
+    word's bytes.  Each task keeps only its own best words of a file before they are shuffled.
+    """
+    named = counts.where(F.col("word") != "")
+    spread = count_by(named, "word", name="_files").where(F.col("_files") < n_files)
+    rarity = F.log((n_files + 1) / (F.col("_files") + 1))
+    scored = named.join(spread, "word").select(
+        "file_name", "word", "count", F.round(F.col("count") * rarity, 6).alias("score"))
+    order = Window.partitionBy("file_name").orderBy(F.col("score").desc(), "word")
+    return (scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+            .select("file_name", "rank", "word", "count", "score"))
+
+
+def word_index(lines: DataFrame) -> DataFrame:
+    """Per word and file, the offsets of the lines that hold the word, in ascending order."""
+    held = unique_lines(lines).select(
+        "file_name", "byte_offset", F.explode(F.array_distinct(split_words("line"))).alias("word"))
+    return held.where(F.col("word") != "").groupBy("word", "file_name").agg(
+        F.array_sort(F.collect_list("byte_offset")).alias("line_offsets"))

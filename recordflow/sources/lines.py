@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from recordflow.session import new_output_dir
+
 
 def read_lines(spark: SparkSession, paths, line_sep: str | None = None) -> DataFrame:
     """One row per line of the given files or folders: file_name, line.
@@ -22,25 +29,66 @@ def read_lines(spark: SparkSession, paths, line_sep: str | None = None) -> DataF
 def read_line_table(spark: SparkSession, paths) -> DataFrame:
     """Text files as a line table: file_name, byte_offset, line.
 
-    Lines end with LF or CRLF.  No file goes through one task: offsets are running sums
-    within each split of a file, added to the sums of the splits before it.
+    Lines end with LF, CR or CR LF and with nothing else; empty lines are kept, and no line
+    follows a file's last terminator.  Files are cut into splits that tasks read side by side.
+    Each task notes offsets from the start of its split, which are saved with the lines; the
+    sizes of the splits before it then give the offset in the file.  Text between two LFs is
+    read by one task, so a file whose lines all end with CR alone isn't cut.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    rows = spark.read.option("lineSep", "\n").text(paths).select(
+    stretches = spark.read.option("lineSep", "\n").text(paths).select(
         F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_n"), "value",
-        (F.octet_length("value") + 1).cast("long").alias("_bytes"))
-    before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
-    splits = rows.groupBy("file_name", "_split").agg(F.sum("_bytes").alias("_bytes"))
-    splits = splits.select("file_name", "_split", F.coalesce(
-        F.sum("_bytes").over(before(Window.partitionBy("file_name").orderBy("_split"))),
-        F.lit(0)).alias("_start"))
-    within = F.coalesce(F.sum("_bytes").over(
-        before(Window.partitionBy("file_name", "_split").orderBy("_n"))), F.lit(0))
-    return rows.withColumn("_within", within).join(splits, ["file_name", "_split"]).select(
-        "file_name", (F.col("_start") + F.col("_within")).alias("byte_offset"),
-        F.rtrim("value", F.lit("\r")).alias("line"))
+        F.col("_metadata.file_size").alias("file_size"),
+        F.col("_metadata.file_block_start").alias("split"), F.col("value").cast("binary"))
+    # Splits can be cut differently each time files are read, so they are read once.
+    saved = new_output_dir(spark, "line_offsets")
+    stretches.mapInArrow(_located_lines, "file_name string, file_size long, split long, "
+                         "start long, stop long, line binary").write.parquet(saved)
+    lines = spark.read.parquet(saved)
+    order = Window.partitionBy("file_name").orderBy("split")
+    size = F.sum("size").over(Window.partitionBy("file_name"))
+    # The reader skips a byte order mark, which is three bytes; a last line may lack its LF.
+    mark = F.when((F.col("file_size") - size).isin(2, 3), 3).otherwise(0)
+    splits = (lines.groupBy("file_name", "file_size", "split").agg(F.max("stop").alias("size"))
+              .select("file_name", "split", mark.alias("mark"),
+                      (F.sum("size").over(order) - F.col("size")).alias("before")))
+    offset = F.col("before") + F.col("start")
+    return lines.join(splits, ["file_name", "split"]).select(
+        "file_name", F.when(offset > 0, offset + F.col("mark")).otherwise(0).alias("byte_offset"),
+        F.col("line").cast("string").alias("line"))
+
+
+def _located_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines with the offsets of their first byte and of the line after them in their split.
+
+    Gets the text between LFs, in the order of the files: file, its size, split, text.
+    """
+    last, position = None, 0
+    for batch in batches:
+        text = batch.column(3)
+        # The CR of a CR LF ends no line of its own.
+        crlf = pc.ends_with(text, b"\r")
+        parts = pc.split_pattern(pc.if_else(crlf, pc.binary_slice(text, 0, -1), text), b"\r")
+        row = pc.list_parent_indices(parts).to_numpy()
+        line = parts.flatten()
+        ends = np.cumsum(pc.binary_length(line).to_numpy() + 1, dtype=np.int64)
+        final = np.append(row[1:] != row[:-1], True)
+        ends += np.cumsum(np.where(final, crlf.to_numpy(zero_copy_only=False)[row], False))
+        starts = np.append(0, ends[:-1])
+        files, splits = batch.column(0).dictionary_encode(), batch.column(2).to_numpy()
+        code = files.indices.to_numpy()
+        new = np.append(True, (code[1:] != code[:-1]) | (splits[1:] != splits[:-1]))
+        first = np.searchsorted(row, np.flatnonzero(new))
+        # Offsets count from the first line of their split, which may be in an earlier batch.
+        base = starts[first]
+        if (batch.column(0)[0].as_py(), splits[0]) == last:
+            base[0] -= position
+        base = np.repeat(base, np.diff(np.append(first, len(row))))
+        last, position = (batch.column(0)[-1].as_py(), splits[-1]), int(ends[-1] - base[-1])
+        yield pa.RecordBatch.from_arrays(
+            [*[batch.column(i).take(pa.array(row)) for i in range(3)],
+             pa.array(starts - base), pa.array(ends - base), line],
+            names=["file_name", "file_size", "split", "start", "stop", "line"])
 
 
 def split_fields(line: Column, sep: str, drop_trailing_empty: bool = True) -> Column:

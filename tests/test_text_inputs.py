@@ -1,6 +1,8 @@
 """Jobs run on folders of plain text files as they do on prepared tables."""
 
 import os
+import random
+import re
 
 import pytest
 
@@ -27,18 +29,32 @@ def test_same_result_as_from_tables(spark, tables, text_folder, job):
     assert rows(text_folder) == rows(tables)
 
 
-def test_offsets_are_those_of_the_file(spark, tmp_path):
-    lines = ["", "a", "é🙂", "x" * 50, "", "last"] * 40
-    raw = "\r\n".join(lines).encode()
-    (tmp_path / "a.txt").write_bytes(raw)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+ENDS = [b"\n", b"\r", b"\r\n"]
+
+
+@pytest.mark.parametrize("seed", range(3))
+@pytest.mark.parametrize("size", ["64", "128m"])
+def test_lines_and_offsets_are_those_of_the_files(spark, tmp_path, seed, size):
+    """All terminators, wherever a split cuts the file, and the text that looks like one."""
+    r = random.Random(seed)
+    parts = [b"", b"a", "é🙂".encode(), b"x" * 150, "a\x0c\u0085\u2028b".encode(), b" \t"]
+    starts = [b"", "\ufeff".encode()]
+    files = {f"{i}.txt": starts[i % 2] * (i > 1) + b"".join(
+        r.choice(parts) + r.choice(ENDS[:3 if i else 1]) for _ in range(60))
+        + r.choice([b"", b"last"]) for i in range(6)}
+    files |= {"empty.txt": b"", "one.txt": b"\n", "carriage.txt": b"a\r\r\nb\r"}
+    for name, data in files.items():
+        (tmp_path / name).write_bytes(data)
+    want = {(name, m.start()): m.group(1).decode() for name, data in files.items()
+            for m in re.finditer(rb"([^\r\n]*)(\r\n|\r|\n|$)", data) if m.group()}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
     try:
-        rows = read_line_table(spark, str(tmp_path)).orderBy("byte_offset").collect()
+        rows = read_line_table(spark, str(tmp_path)).collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert [r.line for r in rows] == lines
-    assert all(raw[r.byte_offset:].startswith(r.line.encode()) for r in rows)
-    assert len({r.byte_offset for r in rows}) == len(lines)
+    assert len(rows) == len(want)
+    got = {(os.path.basename(r.file_name), r.byte_offset): r.line for r in rows}
+    assert got == {k: v.removeprefix("\ufeff") for k, v in want.items()}
 
 
 def test_command_line_reads_text(spark, text_folder, tmp_path):
