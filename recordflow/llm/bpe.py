@@ -168,7 +168,8 @@ def encode(docs: DataFrame, tokenizer: str, keep: list[str], text: str = "text",
 
     ``tokenizer`` is the path of a tokenizers JSON file with byte-level BPE.  No special
     tokens are added; their strings in a text become their ids.  ``decoded`` names a column
-    for the text that the ids decode to, to check them in the same pass.
+    for the text that the ids decode to, to check them in the same pass.  A kept column with the
+    name of a new one is replaced.
     """
     definition = read_definition(tokenizer)
 
@@ -184,6 +185,7 @@ def encode(docs: DataFrame, tokenizer: str, keep: list[str], text: str = "text",
 def decode(encoded: DataFrame, tokenizer: str, keep: list[str], ids: str = "ids") -> DataFrame:
     """The ``keep`` columns and ``decoded``, the text of each row's token ids."""
     definition = read_definition(tokenizer)
+    keep = [c for c in keep if c != "decoded"]
     source = encoded.select(*keep, F.coalesce(F.col(ids), F.array().cast("array<int>")))
     schema = StructType([*source.select(*keep).schema.fields, StructField("decoded", StringType())])
 

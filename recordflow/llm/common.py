@@ -33,9 +33,11 @@ def map_texts(docs: DataFrame, keep: list[str], schema: str, text: str,
 
     ``compute`` gets up to ``rows`` texts at a time (null as empty text) and returns one
     list of values for each column of ``schema``.  Runs on Arrow batches where the rows
-    lie, without a shuffle; memory is bounded by one batch.
+    lie, without a shuffle; memory is bounded by one batch.  A kept column with the name of a
+    computed one is replaced.
     """
     added = StructType.fromDDL(schema)
+    keep = [c for c in keep if c not in added.names]
     source = docs.select(*keep, *([] if text in keep else [text]))
     at = source.columns.index(text)
     out = StructType(list(source.select(*keep).schema.fields) + list(added.fields))

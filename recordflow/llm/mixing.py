@@ -1,20 +1,31 @@
 """Interleaving documents so that each source keeps its target weight throughout.
 
 Every source is cut into blocks of equal size, and one block is placed in each slot of the
-mix.  Block k of a source with weight w may not come before slot k/w and must come before
-slot (k+1)/w.  Taking, in each slot, the released block with the earliest deadline meets all
-deadlines, so after any slot every source is less than one block away from its weight.
+mix.  Block k of a source with weight w may not come before slot k*w^-1, rounded down, and
+must be done by slot (k+1)*w^-1, rounded up.  Taking, in each slot, the released block with the
+earliest deadline meets all deadlines, so after any slot every source is less than one block
+away from its exact weight.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordflow.functions.core import bind
+from recordflow.llm.common import saved
+
 # Rows of a source that are numbered together by one task.
 PART_ROWS = 2_000
+# A table is cut into about this many blocks, which are scheduled one after the other.
+BLOCKS, LEAST_ROWS = 20_000, 20
+# Slots whose order is written down together.
+STRETCH = 200
+# Slots and sources that are sent to the documents at once; more are shuffled.
+SENT = 1_000_000
 
 
 def tempered(rows: Column) -> Column:
@@ -22,68 +33,82 @@ def tempered(rows: Column) -> Column:
     return F.sqrt(rows)
 
 
-def schedule(sources: DataFrame, cycle: int = 1000) -> DataFrame:
-    """One cycle of slots for ``sources`` (source, weight): source, share, turn, slot, slots.
+def schedule(sources: DataFrame) -> DataFrame:
+    """The slot of every block of ``sources`` (source, weight, blocks): source, block, slot.
 
-    Weights are rounded to whole ``share``s of the cycle, at least one each; ``turn`` counts
-    a source's blocks in the cycle of ``slots`` slots, which repeats for ever.  Its size
-    depends on the number of sources alone.
+    Weights count in proportion to their sum.  Once a source has no blocks left, the others
+    follow by their deadlines, which keeps their proportions.  Each slot depends on all before
+    it, so slots are worked out in one row; their number is set by ``blocks``.
     """
-    total = F.aggregate("all", F.lit(0.0), lambda a, s: a + s["weight"])
-    share = lambda s: F.greatest(F.lit(1), F.round(s["weight"] / F.col("total") * cycle)
-                                 .cast("int"))
-    one = (sources.agg(F.array_sort(F.collect_list(F.struct("source", "weight"))).alias("all"))
-           .withColumn("total", total)
-           .select(F.transform("all", lambda s: s["source"]).alias("names"),
-                   F.transform("all", share).alias("shares"))
-           .withColumn("slots", F.aggregate("shares", F.lit(0), lambda a, n: a + n)))
-    shares, slots = F.col("shares"), F.col("slots")
-
-    def step(state: Column, slot: Column) -> Column:
-        # The block chosen in the last step is counted here, so each choice is made once.
-        done = F.transform(state["done"], lambda n, i: n + (i == state["pick"]).cast("int"))
-        waiting = F.transform(done, lambda n, i: F.when(
-            (n < F.get(shares, i)) & (n * slots <= slot * F.get(shares, i)),
-            F.struct(F.ceil((n + 1) * slots / F.get(shares, i)).alias("deadline"), i.alias("i"))))
-        order = F.when(slot > 0, F.array_append(state["order"], state["pick"])).otherwise(
-            state["order"])
-        return F.struct(done.alias("done"), F.array_min(waiting)["i"].alias("pick"),
-                        order.alias("order"))
-
-    start = F.struct(F.transform(shares, lambda n: F.lit(0)).alias("done"), F.lit(-1).alias("pick"),
-                     F.array().cast("array<int>").alias("order"))
-    order = F.aggregate(F.sequence(F.lit(0), slots - 1), start, step,
-                        lambda s: F.array_append(s["order"], s["pick"]))
-    turns = Window.partitionBy("source").orderBy("slot")
-    return (one.where("slots > 0").select("names", "shares", "slots",
-                                          F.posexplode(order).alias("slot", "i"))
-            .select(F.get("names", F.col("i")).alias("source"),
-                    F.get("shares", F.col("i")).alias("share"), "slot", "slots")
-            .withColumn("turn", F.row_number().over(turns) - 1))
+    one = (sources.where("blocks > 0")
+           .agg(F.array_sort(F.collect_list(F.struct("source", "weight", "blocks"))).alias("all"),
+                F.sum("weight").alias("total"), F.coalesce(F.sum("blocks"), F.lit(0)).alias("slots"))
+           .where("slots > 0")
+           .select("slots", F.col("all.source").alias("names"), F.transform(
+               "all", lambda s: F.struct((s["weight"] / F.col("total")).alias("weight"),
+                                         s["blocks"].alias("blocks"))).alias("sources")))
+    choice = "array<struct<i:int,block:bigint>>"
+
+    def place(state: Column, slot: Column) -> Column:
+        def waiting(done: Column, i: Column) -> Column:
+            source = F.get("sources", i)
+            return F.when(done < source["blocks"], F.struct(
+                (done >= source["weight"] * (slot + 1)).alias("early"),
+                ((done + 1) / source["weight"]).alias("deadline"), i.alias("i"),
+                done.alias("block")))
+
+        return bind(F.array_min(F.transform(state["done"], waiting)), lambda p: F.struct(
+            F.transform(state["done"], lambda n, i: n + (i == p["i"]).cast("bigint")).alias("done"),
+            F.array_append(state["order"], F.struct(p["i"].alias("i"), p["block"].alias("block")))
+            .alias("order")))
+
+    def stretch(state: Column, number: Column) -> Column:
+        first = number * STRETCH
+        last = F.least(first + STRETCH, F.col("slots")) - 1
+        start = F.struct(state["done"].alias("done"), F.array().cast(choice).alias("order"))
+        return bind(F.aggregate(F.sequence(first, last), start, place), lambda s: F.struct(
+            s["done"].alias("done"), F.array_append(state["orders"], s["order"]).alias("orders")))
+
+    start = F.struct(F.transform("sources", lambda s: F.lit(0).cast("bigint")).alias("done"),
+                     F.array().cast(f"array<{choice}>").alias("orders"))
+    numbers = F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("slots") - 1) / STRETCH))
+    orders = F.aggregate(numbers, start, stretch, lambda s: s["orders"])
+    return (one.select("names", F.posexplode(orders).alias("_n", "order"))
+            .select("names", "_n", F.posexplode("order").alias("_at", "_pick"))
+            .select(F.get("names", F.col("_pick.i")).alias("source"), "_pick.block",
+                    (F.col("_n").cast("bigint") * STRETCH + F.col("_at")).alias("slot")))
 
 
 def mix(docs: DataFrame, source: str = "source", doc_id: str = "doc_id",
-        weight: Callable[[Column], Column] = tempered, block_rows: int = 100,
-        cycle: int = 1000, into: str = "mix") -> DataFrame:
+        weight: Callable[[Column], Column] = tempered, block_rows: int | None = None,
+        into: str = "mix") -> DataFrame:
     """``docs`` with ``into``: the block, slot and place of each row in the mix.
 
     Reading rows by slot, then place, gives the mix; all rows are kept.  ``weight`` turns a
     source's row count into its target weight (or ignores the count, as in
     ``lambda n: F.when(F.col("source") == "web", 0.7).otherwise(0.1)``).  ``balanced`` is true
-    for slots before the first source runs out; weights hold exactly up to there, and the
-    sources that are left keep their proportions after it.  Within a source, rows come in the
-    order of a hash of their id.  Null sources count as one source with an empty name.  An
-    input column named ``into`` is replaced.
+    for slots before the first source runs out; weights hold exactly up to there.  Blocks have
+    ``block_rows`` rows, by default a 20,000th of the table, at least 20.  Within a source, rows
+    come in the order of a hash of their id.  Null sources count as one source with an empty
+    name.  Repeated rows all stay, and an empty table stays empty.  An input column named
+    ``into`` is replaced.
     """
+    spark = docs.sparkSession
     name = F.coalesce(F.col(source).cast("string"), F.lit(""))
-    counts = docs.groupBy(name.alias("source")).agg(F.count("*").alias("rows"))
-    slots = F.broadcast(schedule(counts.select("source", weight(F.col("rows")).alias("weight")),
-                                 cycle))
+    counts = saved(spark, docs.groupBy(name.alias("source")).agg(F.count("*").alias("rows")),
+                   "source_sizes")
+    rows, n_sources = counts.agg(F.coalesce(F.sum("rows"), F.lit(0)), F.count("*")).first()
+    block_rows = block_rows or max(LEAST_ROWS, math.ceil(rows / BLOCKS))
+    slots = saved(spark, schedule(counts.select(
+        "source", weight(F.col("rows")).cast("double").alias("weight"),
+        F.ceil(F.col("rows") / block_rows).alias("blocks"))), "mix_slots")
+    near = F.broadcast if rows / block_rows + n_sources <= SENT else lambda df: df
+    # The slot in which the first source places its last block.
+    end = slots.groupBy("source").agg(F.max("slot").alias("slot")).agg(F.min("slot")).first()[0]
     # Large sources are numbered in parts: a part's rows, after all rows of earlier parts.
     order = F.xxhash64(F.col(doc_id))
     part = F.pmod(order, F.ceil(F.col("__rows") / PART_ROWS))
-    sizes = F.broadcast(counts.select(F.col("source").alias("__source"),
-                                      F.col("rows").alias("__rows")))
+    sizes = near(counts.select(F.col("source").alias("__source"), F.col("rows").alias("__rows")))
     parted = docs.join(sizes, name == F.col("__source")).withColumn("__part", part)
     before = Window.partitionBy("__source").orderBy("__part").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -95,22 +120,11 @@ def mix(docs: DataFrame, source: str = "source", doc_id: str = "doc_id",
                 .join(starts, ["__source", "__part"])
                 .withColumn("__place", F.col("__place") + F.col("__before"))
                 .withColumn("__block", F.floor(F.col("__place") / block_rows)))
-    share = slots.groupBy("source").agg(F.first("share").alias("share"))
-    ends = (counts.withColumn("full", F.floor(F.col("rows") / block_rows))
-            .join(slots, "source")
-            .where(F.col("full") % F.col("share") == F.col("turn"))
-            .agg(F.min(F.floor(F.col("full") / F.col("share")) * F.col("slots") + F.col("slot"))
-                 .alias("__end")))
-    joined = (numbered
-              .join(F.broadcast(share.select(F.col("source").alias("__s"),
-                                             F.col("share").alias("__share"))),
-                    F.col("__source") == F.col("__s"))
-              .withColumn("__turn", F.col("__block") % F.col("__share"))
-              .join(slots.select(F.col("source").alias("__name"), F.col("turn").alias("__t"),
-                                 F.col("slot").alias("__slot"), F.col("slots").alias("__slots")),
-                    (F.col("__source") == F.col("__name")) & (F.col("__turn") == F.col("__t")))
-              .join(F.broadcast(ends)))
-    slot = F.floor(F.col("__block") / F.col("__share")) * F.col("__slots") + F.col("__slot")
-    mixed = F.struct(F.col("__block").alias("block"), slot.alias("slot"),
-                     F.col("__place").alias("place"), (slot < F.col("__end")).alias("balanced"))
+    placed = near(slots.select(F.col("source").alias("__name"), F.col("block").alias("__b"),
+                               F.col("slot").alias("__slot")))
+    joined = numbered.join(placed, (F.col("__source") == F.col("__name"))
+                           & (F.col("__block") == F.col("__b")))
+    mixed = F.struct(F.col("__block").alias("block"), F.col("__slot").alias("slot"),
+                     F.col("__place").alias("place"), (F.col("__slot") < (end or 0))
+                     .alias("balanced"))
     return joined.select(*[F.col(c) for c in docs.columns if c != into], mixed.alias(into))

@@ -71,7 +71,8 @@ def assess(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
 
     ``base_failed``: fewer than 20 words, or more than 30 % of them in repeated runs.
     ``repetitive`` and ``incompressible``: outside the compression band of its length, or with
-    any chunk outside the band of chunks.  ``kept``: none of these.  Null and empty texts have no words and fail.
+    any chunk outside the band of chunks.  ``kept``: none of these.  Null and empty texts have
+    no words and fail.  A kept column with the name of one of these is replaced.
     """
     def compute(texts: list[str]) -> list[list]:
         compressor = zstandard.ZstdCompressor(level=3)

@@ -41,7 +41,7 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every document in a mix that favours small sources."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source")
-    return mixing.mix(docs, block_rows=20).select("doc_id", "source", "mix.*")
+    return mixing.mix(docs).select("doc_id", "source", "mix.*")
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

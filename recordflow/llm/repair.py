@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from recordflow.llm import bpe
+from recordflow.llm.bpe import read_definition
+from recordflow.llm.merging import encoding
 from recordflow.llm.ordered import in_order, record_batch
 
 # New symbols start above all token ids.
@@ -123,9 +124,9 @@ def write_shards(docs: DataFrame, tokenizer: str, path: str, doc_id: str = "doc_
     Documents lie in ascending order of their ids (null first).  A row of the files is a
     shard of about ``shard_ids`` ids: its place, its documents with their lengths, and the
     grammar as arrays of little-endian 32-bit integers.  Null and empty texts are just the
-    end id.
+    end id.  Rows that repeat an id all stay, in an order that depends on their texts alone.
     """
-    definition = bpe.read_definition(tokenizer)
+    definition = read_definition(tokenizer)
     ordered = in_order(docs, doc_id, text)
     schema = StructType([
         StructField("doc_ids", ArrayType(ordered.schema["doc_id"].dataType)),
@@ -140,20 +141,18 @@ def write_shards(docs: DataFrame, tokenizer: str, path: str, doc_id: str = "doc_
         return record_batch([[v] for v in values], schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, number, size = bpe.encoder(definition), 0, 0
+        known, number, size = encoding(definition)[0], 0, 0
         ids: list = []
         held: list[np.ndarray] = []
-        for whole in batches:
-            for start in range(0, whole.num_rows, 500):
-                batch = whole.slice(start, 500)
-                for i, e in zip(batch.column(0).to_pylist(),
-                                known.encode(batch.column(1).to_pylist())):
-                    ids.append(i)
-                    held.append(np.append(e, np.int32(end_id)))
-                    size += len(held[-1])
-                    if size >= shard_ids:
-                        yield pack(ids, held, number)
-                        ids, held, size, number = [], [], 0, number + 1
+        for batch in batches:
+            for i, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids.append(i)
+                held.append(np.append(known.encode_to_numpy(text.as_py(), allowed_special="all"),
+                                      end_id).astype("<i4"))
+                size += len(held[-1])
+                if size >= shard_ids:
+                    yield pack(ids, held, number)
+                    ids, held, size, number = [], [], 0, number + 1
         if ids:
             yield pack(ids, held, number)
 

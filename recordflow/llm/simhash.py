@@ -224,7 +224,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id",
     All columns are returned.  Rows with equal id and text are one document; different texts
     under one id are told apart, and null ids come after all others.
     """
-    key = F.struct(F.col(doc_id).isNull().alias("unnamed"), F.coalesce(F.col(doc_id), F.lit(0))
+    blank = F.lit("0").try_cast(docs.schema[doc_id].dataType)
+    key = F.struct(F.col(doc_id).isNull().alias("unnamed"), F.coalesce(F.col(doc_id), blank)
                    .alias("id"), F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("text"))
     keyed = docs.withColumn("__key", key)
     groups = near_duplicates(spark, keyed.select("__key", text), "__key", text, shingle, max_bits)

@@ -24,6 +24,9 @@ SEPARATORS = b" \t\r\v\f\"'(),-/:;<>[]{}|*_#="
 SPACED = bytes.maketrans(SEPARATORS, b" " * len(SEPARATORS))
 # Words also count by how they begin, which covers inflected and compound forms.
 PREFIXES = (4, 5)
+# Sentences less likely to be toxic than this don't add up.  Without it, the small doubts about
+# thousands of clean sentences would make any long text toxic.
+DOUBT = 0.3
 
 
 def word_features(word: bytes) -> set[str]:
@@ -53,7 +56,8 @@ class ToxicityModel:
     def score(self, text: str, lookup: dict[bytes, float]) -> tuple[float, list[tuple]]:
         """The document's probability and its sentences of probability 0.5 or more.
 
-        A text without words counts as one sentence without known features.
+        The most suspicious sentence always counts, others from DOUBT on.  A text without
+        words counts as one sentence without known features.
         """
         logits, found = [], []
         raw = text.encode("utf-8").lower().translate(SPACED)
@@ -65,7 +69,9 @@ class ToxicityModel:
             logits.append(z)
             if z >= 0:
                 found.append((m.start(), m.end()))
-        total = float(np.logaddexp(0, np.array(logits or [self.bias])).sum())
+        z = np.array(logits or [self.bias])
+        counted = z[z >= np.log(DOUBT / (1 - DOUBT))]
+        total = float(np.logaddexp(0, counted if len(counted) else z.max()).sum())
         return -float(np.expm1(-total)), found
 
 
@@ -89,7 +95,8 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
     """Learns sentence scores from labelled documents.
 
     At most ``max_labelled`` labelled documents are used, picked by a hash of their id;
-    the ``max_features`` features most associated with the label get weights.  Repeated
+    the ``max_features`` features most associated with the label get weights; ten times as many
+    find no more toxic texts.  Repeated
     labels of a document count once (toxic wins), null labels don't count.  Without both
     kinds of labels the model knows no features and scores every text near 0.
     """
@@ -170,8 +177,8 @@ def score(docs: DataFrame, model: ToxicityModel, keep: list[str], text: str = "t
     """Probability that each text is toxic, and where.
 
     Returns the ``keep`` columns and ``into``, with ``score`` (0 to 1) and ``sentences``:
-    start and end byte, in the UTF-8 text, of each sentence that is toxic on its own.  Whole texts are scored;
-    null and empty texts get the score of one sentence without known words.  Rows are
+    start and end byte, in the UTF-8 text, of each sentence that is toxic on its own.  Whole
+    texts are scored; null and empty texts get the score of one sentence without known words.  Rows are
     scored one by one, so repeated rows and null ids need no care.
     """
     def compute(texts: list[str]) -> list[list]:

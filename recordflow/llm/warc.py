@@ -13,7 +13,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from recordflow.llm.common import saved
 
@@ -125,7 +124,8 @@ def _reachable(pieces: pd.DataFrame) -> pd.DataFrame:
     real = real[:-1]
     owner = np.maximum.accumulate(np.where(real, np.arange(len(start)), 0))
     parts = np.bincount(owner, minlength=len(start))[owner]
-    return pieces.assign(start=start[owner], real=real, parts=parts)[owner > 0]
+    return pieces[["file", "split", "n"]].assign(
+        start=start[owner], real=real, parts=parts)[owner > 0]
 
 
 def read_archives(spark: SparkSession, path: str, payloads: bool = False) -> DataFrame:
@@ -136,31 +136,35 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = False) -> Dat
     payload it refers to, as its headers state them.  With ``payloads`` also payload (empty
     for revisits).  Version lines inside a page start no record.
     """
-    pieces = _pieces(spark, path)
-    parsed = _parsed(F.col("value"))
+    value = F.col("value")
+    parsed = _parsed(value)
     names = [k for k in parsed if k != "payload"]
-    whole = F.octet_length("value") + len(VERSION) == parsed["extent"]
-    measured = pieces.select(
-        "file", "split", "n", F.octet_length("value").alias("size"),
+    whole = F.octet_length(value) + len(VERSION) == parsed["extent"]
+    # Files can be cut differently each time they are read, so pieces are numbered and saved once.
+    pieces = saved(spark, _pieces(spark, path).select(
+        "file", "split", "n", "value", F.octet_length(value).alias("size"),
         *[parsed[k].alias(k) for k in names],
         F.when(whole, sha1_base32(parsed["payload"])).alias("payload_digest"),
-        F.when(whole, F.octet_length(parsed["payload"])).cast("long").alias("payload_bytes"))
-    schema = (StructType(list(measured.schema)).add("start", "long").add("real", "boolean")
-              .add("parts", "long"))
-    index = saved(spark, measured.groupBy("file").applyInPandas(_reachable, schema), "warc_index")
+        F.when(whole, F.octet_length(parsed["payload"])).cast("long").alias("payload_bytes")),
+        "warc_pieces")
+    key = ["file", "split", "n"]
+    chain = saved(spark, pieces.select(*key, "size", "extent").groupBy("file").applyInPandas(
+        _reachable, "file string, split long, n long, start long, real boolean, parts long"),
+        "warc_index")
     # Pages that hold a version line are put together again from their pieces.
-    broken = index if payloads else index.where("parts > 1")
-    joined = (broken.select("file", "split", "n", "start").join(pieces, ["file", "split", "n"])
+    broken = chain if payloads else chain.where("parts > 1")
+    joined = (broken.select(*key, "start").join(pieces.select(*key, "value"), key)
               .groupBy("file", "start")
               .agg(F.array_sort(F.collect_list(F.struct("split", "n", "value"))).alias("all"))
               .select("file", "start", F.array_join("all.value", VERSION).alias("value")))
-    payload = _parsed(F.col("value"))["payload"]
+    payload = _parsed(value)["payload"]
     mended = joined.select("file", "start", payload.alias("payload"),
                            sha1_base32(payload).alias("mended_digest"),
                            F.octet_length(payload).cast("long").alias("mended_bytes"))
     revisit = F.col("record_type") == "revisit"
     first = lambda a, b, c: F.when(revisit, F.col(a)).otherwise(F.coalesce(b, c))
-    return (index.where("real").join(mended, ["file", "start"], "left").select(
+    records = chain.where("real").join(pieces.drop("value", "size", "extent"), key)
+    return (records.join(mended, ["file", "start"], "left").select(
         "file", "start", "record_type", "page_id", "url", "refers_to",
         first("declared_digest", "mended_digest", "payload_digest").alias("payload_digest"),
         first("declared_bytes", "mended_bytes", "payload_bytes").alias("payload_bytes"),

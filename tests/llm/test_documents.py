@@ -30,8 +30,8 @@ def test_quality_keeps_writing_and_rejects_extremes(spark):
     assert {i for i, r in got.items() if r.kept} == {1}
     assert got[2].repetitive and got[3].incompressible and got[4].base_failed
     assert (got[5].n_words, got[5].word_chars, got[5].n_symbols, got[5].n_dup_lines) == (6, 8, 3, 1)
-    odd = odd_documents(spark)
-    assert quality.assess(odd, odd.columns).count() == odd.count()
+    odd = odd_documents(spark).withColumn("n_words", F.lit("x")).withColumn("kept", F.lit(1))
+    assert quality.assess(odd, odd.columns).where("n_words >= 0").count() == odd.count()
     assert not quality.assess(odd.where("doc_id in (1, 2, 4)"), ["doc_id"]).where("kept").count()
     assert quality.assess(empty_documents(spark), ["doc_id"]).count() == 0
 

@@ -1,5 +1,6 @@
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from recordflow.llm import mixing
@@ -11,29 +12,46 @@ def _docs(spark, sizes):
     return spark.createDataFrame(rows, "doc_id long, source string")
 
 
-def test_every_source_stays_within_a_block_of_its_weight(spark):
+def _check_weights(slots, weights):
+    """After each slot, every source is less than one block away from its share of the slots."""
+    done, total = Counter(), sum(weights.values())
+    for slot, source in enumerate(slots):
+        done[source] += 1
+        assert all(abs(done[s] - w / total * (slot + 1)) < 1 for s, w in weights.items())
+
+
+@pytest.mark.parametrize("weights", [
+    {"a": 0.5, "b": 0.25, "c": 0.15, "d": 0.07, "e": 0.03},
+    {f"s{i:02}": (i + 1) ** 0.5 for i in range(20)} | {"hot": 29.37},
+    {f"t{i:03}": 0.001 * (i % 7 + 1) for i in range(150)} | {"x": 1.0, "y": 1 / 3}])
+def test_long_schedules_never_drift(spark, weights):
+    total, slots = sum(weights.values()), 5000
+    rows = [(s, w, int(w / total * slots) + 1) for s, w in weights.items()]
+    sources = spark.createDataFrame(rows, "source string, weight double, blocks long")
+    found = mixing.schedule(sources).orderBy("slot").collect()
+    assert [r.slot for r in found] == list(range(sum(r[2] for r in rows)))
+    blocks = Counter()
+    for r in found:
+        assert r.block == blocks[r.source]
+        blocks[r.source] += 1
+    assert blocks == {s: n for s, _, n in rows}
+    last = {r.source: r.slot for r in found}
+    _check_weights([r.source for r in found[:min(last.values())]], weights)
+
+
+def test_every_row_has_its_place(spark):
     weights = {"a": 0.5, "b": 0.25, "c": 0.15, "d": 0.07, "e": 0.03}
     target = F.create_map(*[F.lit(x) for p in weights.items() for x in p])
-    slots = mixing.schedule(spark.createDataFrame(
-        list(weights.items()), "source string, weight double"), 100).orderBy("slot").collect()
-    assert [r.slot for r in slots] == list(range(100))
-    done = Counter()
-    for r in slots:
-        done[r.source] += 1
-        assert all(abs(done[s] - w * (r.slot + 1)) < 1 for s, w in weights.items())
     docs = _docs(spark, {"a": 700, "b": 300, "c": 90, "d": 50, "e": 25})
-    mixed = mixing.mix(docs, weight=lambda n: target[F.col("source")], block_rows=5, cycle=100)
-    rows = mixed.collect()
+    rows = mixing.mix(docs, weight=lambda n: target[F.col("source")], block_rows=5).collect()
     assert len(rows) == docs.count() == len({r.doc_id for r in rows})
     blocks = {}
     for r in rows:
         blocks.setdefault(r.mix.slot, []).append(r)
-    done, balanced = Counter(), [s for s in sorted(blocks) if blocks[s][0].mix.balanced]
-    assert balanced == list(range(len(balanced))) and balanced
-    for slot in balanced:
-        assert len(blocks[slot]) == 5 and len({r.source for r in blocks[slot]}) == 1
-        done[blocks[slot][0].source] += 1
-        assert all(abs(done[s] - w * (slot + 1)) < 1 for s, w in weights.items())
+    balanced = [s for s in sorted(blocks) if blocks[s][0].mix.balanced]
+    assert balanced == list(range(len(balanced))) and len(balanced) > 80
+    assert all(len(blocks[s]) == 5 and len({r.source for r in blocks[s]}) == 1 for s in balanced)
+    _check_weights([blocks[s][0].source for s in balanced], weights)
 
 
 def test_large_sources_are_numbered_without_gaps(spark, monkeypatch):

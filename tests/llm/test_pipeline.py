@@ -1,6 +1,8 @@
 import pytest
 
 import corpus_pipeline
+from recordflow.llm import mixing
+from recordflow.llm.common import saved
 from tests.llm.cases import documents, empty_documents, odd_documents, prose
 
 
@@ -29,3 +31,16 @@ def test_stages_keep_the_columns_of_any_table(spark, tables, make):
 def test_whole_pipeline(spark, tables):
     rows = corpus_pipeline.run(spark, tables).collect()
     assert rows and all(r.exact for r in rows)
+
+
+def test_the_last_table_tells_the_order_of_the_mix(spark, tables):
+    docs = documents(spark, [(i, f"text {i} " * (i % 9), "abc"[i % 7 % 3]) for i in range(900)])
+    order = [r.doc_id for r in mixing.mix(docs).orderBy("mix.slot", "mix.place").collect()]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        mixed = saved(spark, corpus_pipeline.mix_sources(spark, docs, tables), "mixed")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(mixed.inputFiles()) > 1
+    found = corpus_pipeline.tokenize(spark, mixed, tables).orderBy("part", "row")
+    assert [r.doc_id for r in found.collect()] == order

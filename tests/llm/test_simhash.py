@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from recordflow.llm import simhash
 from recordflow.llm.components import connected_components
@@ -67,6 +68,8 @@ def test_one_document_of_each_group_stays(spark):
     kept = simhash.deduplicate(spark, docs)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+    named = docs.withColumn("doc_id", F.concat(F.lit("d"), "doc_id"))
+    assert sorted(r.doc_id for r in simhash.deduplicate(spark, named).collect()) == ["d1", "d3"]
 
 
 def test_odd_and_empty_tables(spark):

@@ -44,7 +44,7 @@ def test_shared_passages_are_cut_alike():
 
 def test_odd_and_empty_tables_encode_and_decode(spark, library):
     odd = odd_documents(spark)
-    encoded = bpe.encode(odd, FILE, [c for c in odd.columns if c != "ids"])
+    encoded = bpe.encode(odd, FILE, odd.columns)
     for r in bpe.decode(encoded, FILE, ["text", "ids"]).collect():
         assert r.ids == _ids(library, r.text) and r.decoded == (r.text or "")
     none = bpe.encode(empty_documents(spark), FILE, ["doc_id"])

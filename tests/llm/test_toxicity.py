@@ -43,3 +43,25 @@ def test_without_both_labels_nothing_is_toxic(spark):
     for known in (labels.where("toxic = 0"), none, labels.limit(0)):
         model = toxicity.fit(docs, known)
         assert toxicity.score(docs, model, ["doc_id"]).where("toxicity.score >= 0.5").count() == 0
+
+
+def test_very_long_clean_texts_stay_clean(spark):
+    docs, labels = _labelled(spark)
+    clean = docs.join(labels, "doc_id").where("toxic = 0").select("text").collect()
+    long = " ".join(r.text for r in clean) * 60
+    texts = documents(spark, [(1, long, "s"), (2, long + " You are a blorgface.", "s")])
+    for known, want in ((labels, {1: False, 2: True}), (labels.limit(0), {1: False, 2: False})):
+        model = toxicity.fit(docs, known)
+        rows = toxicity.score(texts, model, ["doc_id"]).collect()
+        assert {r.doc_id: r.toxicity.score >= 0.5 for r in rows} == want
+
+
+def test_noisy_or_of_sentences():
+    model = toxicity.ToxicityModel(-4.0, {"bad": 4.5, "rude": 3.5, "odd": 1.0})
+    p = lambda z: 1 / (1 + 2.718281828459045 ** -z)
+    for text, sentences in (("Bad. A rude one! odd", [0.5, -0.5]), ("odd\nodd. x", [-3.0]),
+                            ("", [-4.0]), ("odd odd. Odd", [-2.0])):
+        clean = 1.0
+        for z in sentences:
+            clean *= 1 - p(z)
+        assert abs(model.score(text, model.word_weights())[0] - (1 - clean)) < 1e-12

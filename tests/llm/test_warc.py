@@ -44,3 +44,21 @@ def test_short_payloads_need_not_be_revisits_and_no_pages_give_no_records(spark)
     path = new_output_dir(spark, "warc")
     warc.write_archives(warc.records(pages.limit(0)), path)
     assert warc.read_archives(spark, path).count() == 0
+
+
+def test_digests_survive_another_number_of_cores(spark):
+    """Files are then cut differently between the first read and the result."""
+    pages = spark.createDataFrame(PAGES * 30, "page_id long, url string, html string").coalesce(1)
+    path = new_output_dir(spark, "warc")
+    warc.write_archives(warc.records(pages.where("page_id <> 8")), path)
+    spark.conf.set("spark.sql.files.openCostInBytes", "1k")
+    try:
+        spark.conf.set("spark.sql.files.minPartitionNum", "2")
+        read = warc.read_archives(spark, path)
+        spark.conf.set("spark.sql.files.minPartitionNum", "23")
+        rows = read.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert len(rows) == 30 * (len(PAGES) - 2)
+    assert all(r.payload_digest and r.payload_bytes is not None for r in rows)
