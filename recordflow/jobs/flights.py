@@ -89,13 +89,15 @@ def flight_origins_by_calendar(spark: SparkSession, tables_dir: str, out: str |
                                ) -> DataFrame:
     """Origin codes as text lines in calendar order (one per flight).
 
-    The sorted flights are written first; the origin lines are then written from
-    that table in its read-back order, so both outputs share one order.
+    The sorted flights are written first.  Each of their files then gives one text file of the
+    same number, so both outputs share one order and flights are sorted once.
     """
     out = out or new_output_dir(spark, "flight_origins")
     back = _write_sorted(spark, tables_dir, out)
-    (back.orderBy("position").select(F.coalesce("origin", F.lit("")).alias("value"))
-     .write.text(f"{out}/origins"))
+    number = F.regexp_extract("out_file", r"^part-([0-9]+)", 1).cast("int")
+    files = back.agg(F.max(number)).first()[0] or 0
+    (back.repartitionById(files + 1, number).sortWithinPartitions("out_file", "line_no")
+     .select(F.coalesce("origin", F.lit("")).alias("value")).write.text(f"{out}/origins"))
     return back.select("file_name", "byte_offset", "origin", "position")
 
 

@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.sinks.batches import _path as _hadoop_path
-from recordflow.sinks.batches import path_exists
+from recordflow.sinks.batches import committed_batch_ids, path_exists, write_batch
 from recordflow.sources.tables import ENVELOPE_SCHEMA
 
 ENVELOPE_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp",
                     "timestampType")
 CREATE_TIME = 0
+ENDS_SCHEMA = "topic string, partition int, _base long"
 
 
 # ----------------------------------------------------------------- Kafka
@@ -84,12 +85,26 @@ def stream_log(spark: SparkSession, folder: str, file_glob: str | None = None,
     return reader.parquet(f"{folder}/{file_glob}" if file_glob else folder)
 
 
+def _ends(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
+    """The next offset of each topic partition of a landing folder, and the number of its next
+    append.  Only a log without saved ends is read for them."""
+    past = committed_batch_ids(spark, f"{root.rstrip('/')}/ends")
+    if past:
+        number, path = past[-1]
+        return spark.read.schema(ENDS_SCHEMA).parquet(path), number + 1
+    if path_exists(spark, log_data(root)):
+        return read_log(spark, log_data(root)).groupBy("topic", "partition").agg(
+            (F.max("offset") + 1).alias("_base")), 0
+    return spark.createDataFrame([], ENDS_SCHEMA), 0
+
+
 def append_messages(spark: SparkSession, messages: DataFrame, root: str,
                     topic: str | None = None, partitions: int = 1) -> str:
     """Appends messages (key, value and a topic column or ``topic``) to a landing folder.
 
     A keyed message goes to the partition of its key's hash; keyless messages are
-    spread round-robin.  Offsets continue each partition's log.  The batch is first
+    spread round-robin.  Offsets continue each partition's log, whose end is saved with every
+    append, so earlier messages aren't read again.  The batch is first
     staged so that numbering runs over a stable order: every staged file numbers
     its own rows, and only per-file counts are ordered centrally.  Returns the
     folder holding the log data.
@@ -111,13 +126,14 @@ def append_messages(spark: SparkSession, messages: DataFrame, root: str,
         Window.unboundedPreceding, -1)
     counts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     data = log_data(root)
-    out = staged.join(counts.drop("_n"), ["_f", "topic", "partition"])
-    if path_exists(spark, data):
-        ends = read_log(spark, data).groupBy("topic", "partition").agg(
-            (F.max("offset") + 1).alias("_base"))
-        out = out.join(ends, ["topic", "partition"], "left")
-    else:
-        out = out.withColumn("_base", F.lit(None).cast("long"))
+    ends, number = _ends(spark, root)
+    added = counts.groupBy("topic", "partition").agg(F.sum("_n").alias("_added"))
+    # Saved first: an append that fails after this leaves a gap, never the same offsets twice.
+    write_batch(ends.join(added, ["topic", "partition"], "full").select(
+        "topic", "partition", (F.coalesce("_base", F.lit(0)) + F.coalesce("_added", F.lit(0)))
+        .alias("_base")).coalesce(1), f"{root.rstrip('/')}/ends", number)
+    out = (staged.join(counts.drop("_n"), ["_f", "topic", "partition"])
+           .join(ends, ["topic", "partition"], "left"))
     out = out.select(
         "key", "value", "topic", "partition",
         (F.coalesce("_base", F.lit(0)) + F.col("_before") + F.col("_i")).cast("long")

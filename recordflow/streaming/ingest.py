@@ -10,6 +10,7 @@ quarantined raw with their reason.  Every batch's outputs go through
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,11 +117,21 @@ def start_upsert(messages: DataFrame, target: str, checkpoint: str,
     table reads the same.
     """
     claim(messages.sparkSession, f"{target}/updates", checkpoint)
+    return start_upsert_into(messages, lambda rows, batch_id: write_batch(
+        rows, f"{target}/updates", batch_id), checkpoint, trigger, name)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_table_rows(batch), f"{target}/updates", batch_id)
 
-    writer = person_rows(messages).writeStream.foreachBatch(write)
+def start_upsert_into(messages: DataFrame, write: Callable[[DataFrame, int], object],
+                      checkpoint: str, trigger: dict | None = None, name: str | None = None
+                      ) -> StreamingQuery:
+    """Streams person rows into any store that replaces rows by their id.
+
+    ``write`` gets the rows of each micro-batch and the batch's number, and writes them with the
+    store's own connector.  After a failure it gets the last batch again, with the same rows
+    under the same ids, so a store that upserts ends up the same.
+    """
+    writer = person_rows(messages).writeStream.foreachBatch(
+        lambda batch, batch_id: write(_table_rows(batch), batch_id) and None)
     return start(writer, checkpoint, trigger, name)
 
 

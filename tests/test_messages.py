@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from recordflow.jobs import messages as jobs
@@ -75,3 +77,17 @@ def test_kafka_transport_targets_the_kafka_connector(spark):
                                 "key binary, value binary, topic string")
     with pytest.raises(Exception, match="(?i)kafka"):
         kafka_writer(out, "broker:9092").save()
+
+
+def test_appends_continue_the_log_without_reading_it(spark, out_dir):
+    more = lambda n: spark.createDataFrame([(None, b"x")] * n, "key binary, value binary")
+    append_messages(spark, more(3), out_dir, topic="a")
+    append_messages(spark, more(2), out_dir, topic="b")
+    data = append_messages(spark, more(4), out_dir, topic="a")
+    # Files that can't be read stand in for a log that is too large to read again.
+    with open(f"{data}/part-unreadable.parquet", "wb") as f:
+        f.write(b"not a table")
+    append_messages(spark, more(1), out_dir, topic="a")
+    os.remove(f"{data}/part-unreadable.parquet")
+    rows = sorted((r.topic, r.offset) for r in read_log(spark, data).collect())
+    assert rows == [("a", i) for i in range(8)] + [("b", 0), ("b", 1)]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from recordflow.jobs import billing, streams, text
 from recordflow.sources.tables import read_table
 from recordflow.sources.topics import stream_log
+from recordflow.streaming.runner import DRAIN, drain
 
 
 def _land(df, folder, name):
@@ -141,7 +142,6 @@ def test_subscribe_latest_sees_only_later_messages(spark, tmp_path):
     from recordflow.sinks.tables import write_table
     from recordflow.sources.topics import append_messages, read_log
     from recordflow.streaming.consumers import subscribe_topic
-    from recordflow.streaming.runner import DRAIN, drain
     root = str(tmp_path / "topic")
     msgs = spark.createDataFrame([(None, b"early")], "key binary, value binary")
     data = append_messages(spark, msgs, root, topic="TestTopic")
@@ -184,7 +184,6 @@ def test_compaction_keeps_the_keyed_table(spark, tables, tmp_path):
 def test_publish_ten_people_then_ingest(spark, tmp_path):
     from recordflow.plans.people import person_messages
     from recordflow.sources.topics import append_messages, person_sequence, stream_log
-    from recordflow.streaming.runner import DRAIN, drain
     root = str(tmp_path / "topic")
     data = append_messages(spark, person_messages(person_sequence(spark, 10)), root)
     target, ckpt = str(tmp_path / "people"), str(tmp_path / "ckpt")
@@ -317,3 +316,28 @@ def test_compacted_topic_follows_offsets_not_arrival(spark, tmp_path):
         if os.path.exists(os.path.join(commits, f)):
             os.remove(os.path.join(commits, f))
     assert current() == third
+
+
+def test_upserts_into_another_store_survive_a_second_delivery(spark, tables, tmp_path):
+    """The store fails after it took a batch, so the restarted stream delivers it again."""
+    log = read_table(spark, tables, "message_log")
+    log.repartition(3).write.parquet(str(tmp_path / "log"))
+    store, delivered = {}, []
+
+    def write(rows, batch_id):
+        store.update({r.id: r.asDict() for r in rows.collect()})
+        delivered.append(batch_id)
+        if delivered == [0]:
+            raise OSError("made-up failure of the store")
+
+    def run():
+        stream = stream_log(spark, str(tmp_path / "log"))
+        drain(streams.ingest.start_upsert_into(stream, write, str(tmp_path / "ckpt"), DRAIN))
+
+    with pytest.raises(Exception, match="made-up failure"):
+        run()
+    run()
+    assert delivered[:2] == [0, 0]
+    want = streams.ingest.person_rows(log).where("valid").select("id", "first", "age").collect()
+    assert {(r["id"], r["first"], r["age"]) for r in store.values()} == {tuple(r) for r in want}
+    assert len(store) == len(want)
