@@ -42,7 +42,7 @@ SLICE, BRANCHES, SENT = 250_000, 64, 8_000_000
 # Pairs that a task holds before it passes them on.
 HELD = 4_000_000
 # Bytes of text whose distinct pieces are aligned together.
-BLOCK = 32 << 20
+BLOCK = 8 << 20
 SPACE = "▁"
 BLANK = (r"[\s\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}"
          r"\x{205f}\x{3000}]")
@@ -144,6 +144,16 @@ class Aligned:
         return sums[ends] - sums[ends - self.lengths]
 
 
+    def digests(self) -> list[str]:
+        """For each text, the SHA-256 of its groups, listed one text at a time."""
+        cuts = np.append(0, np.cumsum(self.lengths)).tolist()
+        found = []
+        for a, b in zip(cuts, cuts[1:]):
+            listed = "".join(map(self.listings.__getitem__, self.pieces[a:b].tolist()))[:-1]
+            found.append(hashlib.sha256(listed.encode()).hexdigest() if listed else "")
+        return found
+
+
 def _pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """The number of pieces of each text, the places of all among the distinct ones, and those,
     without the space that each starts with.  Empty texts have none."""
@@ -424,11 +434,7 @@ def _look_up(docs: DataFrame, left: str, right: bytes, sent, slices: int, last:
                 carried = [{"best": b, "sum": s} for b, s in zip(*(s.tolist() for s in sums))]
                 yield record_batch([ids, texts.to_pylist(), carried], schema)
                 continue
-            cuts = np.append(0, np.cumsum(aligned.lengths)).tolist()
-            listed = list(map(aligned.listings.__getitem__, aligned.pieces.tolist()))
-            digests = ["".join(listed[a:b])[:-1] for a, b in zip(cuts, cuts[1:])]
-            digests = [hashlib.sha256(d.encode()).hexdigest() if d else "" for d in digests]
             yield record_batch([ids, *(aligned.totals(x) for x in aligned.sizes),
-                                aligned.totals(aligned.linked), *sums, digests], schema)
+                                aligned.totals(aligned.linked), *sums, aligned.digests()], schema)
 
     return docs.mapInArrow(run, schema)
