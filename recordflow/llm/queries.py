@@ -92,7 +92,7 @@ def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place and checksum in token files written and read back."""
     path = new_output_dir(spark, "token_shards")
     repair.write_shards(read_table(spark, tables_dir, "documents"), _tokenizer(), path)
-    return repair.read_documents(spark, path).drop("ids")
+    return repair.read_documents(spark, path, with_ids=False)
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:

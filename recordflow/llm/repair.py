@@ -164,11 +164,12 @@ def load(row: dict) -> Shard:
     return Shard(*(np.frombuffer(row[f], dtype="<u4").astype(np.int64) for f in FIELDS))
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """The documents of a folder of shards: doc_id, start, n_tokens, ids, ids_crc32.
+def read_documents(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
+    """The documents of a folder of shards: doc_id, start, n_tokens, ids_crc32 and ids.
 
     ``start`` is the number of ids of all documents before it, ``ids_crc32`` the checksum of
-    its ids as little-endian unsigned 32-bit integers.
+    its ids as little-endian unsigned 32-bit integers.  Without ``with_ids`` all ids are decoded
+    for their checksum but not returned.
     """
     shards = spark.read.parquet(path)
     # Two sums over small rows: ids of earlier ranges, and of earlier shards of the range.
@@ -181,21 +182,26 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
             Window.partitionBy("range").orderBy("shard"))), F.lit(0))).alias("start")))
     kind = shards.schema["doc_ids"].dataType.elementType
     schema = StructType([StructField("doc_id", kind), *StructType.fromDDL(
-        "range int, shard int, offset bigint, n_tokens bigint, ids array<int>, ids_crc32 bigint")])
+        "range int, shard int, offset bigint, n_tokens bigint, ids_crc32 bigint"
+        + ", ids array<int>" * with_ids)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
                 shard = load(row)
-                ids = [shard.ids(d).astype("<u4") for d in range(len(row["doc_ids"]))]
-                sizes = np.array([len(x) for x in ids], dtype=np.int64)
-                columns = [row["doc_ids"], [row["range"]] * len(ids), [row["shard"]] * len(ids),
-                           np.cumsum(sizes) - sizes, sizes, [x.view("<i4") for x in ids],
-                           [zlib.crc32(x.tobytes()) for x in ids]]
+                ids = shard.expand(shard.symbols).astype("<u4")
+                sizes = np.array(row["lengths"], dtype=np.int64)
+                cuts = np.append(0, np.cumsum(sizes))
+                spans, data = (4 * cuts).tolist(), memoryview(ids.tobytes())
+                columns = [row["doc_ids"], [row["range"]] * len(sizes), [row["shard"]] * len(sizes),
+                           cuts[:-1], sizes, [zlib.crc32(data[a:b]) for a, b in zip(spans, spans[1:])]]
+                if with_ids:
+                    columns.append(pa.ListArray.from_arrays(cuts.astype(np.int32),
+                                                            pa.array(ids.view("<i4"))))
                 yield record_batch(columns, schema)
 
-    columns = ["doc_ids", "range", "shard", *FIELDS]
+    columns = ["doc_ids", "range", "shard", "lengths", *FIELDS]
     return (shards.select(*columns).mapInArrow(run, schema).join(starts, ["range", "shard"])
             .select("doc_id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens",
-                    "ids", "ids_crc32"))
+                    "ids_crc32", *["ids"] * with_ids))
