@@ -10,12 +10,14 @@ block travel to their owners, and only their counts come back.
 from __future__ import annotations
 
 import math
+import os
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +29,26 @@ from recordflow.llm.common import saved
 from recordflow.llm.ordered import record_batch
 
 # Runs of characters that one task counts, and of these the most that it remembers.
-OWNED, REMEMBERED = 500_000, 2_000_000
+OWNED, REMEMBERED = 250_000, 500_000
+# Bytes of text that are described together.
+BLOCK = 12 << 20
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Small integers in few bytes: their lowest bytes first, then the higher ones."""
+    planes = numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return zstandard.compress(planes, 1)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<i4").reshape(-1)
 
 
 def load(definition: str):
     """The tokenizer of a JSON text, if it counts runs of characters independently."""
+    # A task has one core, and every further thread would keep memory of its own.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
@@ -59,20 +76,20 @@ def _describe(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray, np.nd
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
-    """Blocks of the rows of ``docs`` (id, text); arrays are stored as 32-bit integers."""
+    """Blocks of the rows of ``docs`` (id, text), with what ``_describe`` says, packed."""
     schema = StructType().add("ids", ArrayType(docs.schema[0].dataType))
     for f in StructType.fromDDL("sizes array<bigint>, held binary, steps binary, times binary, "
                                 "runs string, n_runs bigint, task int, block int"):
         schema.add(f)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, block in enumerate(text_blocks(batches, 1, 64 << 20)):
+        for number, block in enumerate(text_blocks(batches, 1, BLOCK)):
             texts = block.column(1).combine_chunks()
             runs, held, places, times = _describe(texts)
             # Steps from one place to the next are smaller than places, and pack better.
-            steps = np.diff(places, prepend=0).astype("<i4")
+            steps = np.diff(places, prepend=0)
             values = [block.column(0).to_pylist(), pc.binary_length(texts).to_pylist(),
-                      held.astype("<i4").tobytes(), steps.tobytes(), times.astype("<i4").tobytes(),
+                      packed(held), packed(steps), packed(times),
                       "\n".join(runs), len(runs), TaskContext.get().partitionId(), number]
             yield record_batch([[v] for v in values], schema)
 
@@ -146,7 +163,7 @@ def count_tokens(spark: SparkSession, docs: DataFrame, tokenizer: str, doc_id: s
             for i in range(batch.num_rows):
                 ids, sizes, held, steps, times, counts = (
                     c[0] for c in batch.slice(i, 1).to_pydict().values())
-                held, steps, times = (np.frombuffer(b, "<i4") for b in (held, steps, times))
+                held, steps, times = map(unpacked, (held, steps, times))
                 tokens = np.frombuffer(b"".join(counts), "<i4")[np.cumsum(steps, dtype=np.int64)]
                 ends = np.cumsum(held)
                 totals = np.append(0, np.cumsum(tokens.astype(np.int64) * times))
