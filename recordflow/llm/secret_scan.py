@@ -14,7 +14,7 @@ from __future__ import annotations
 import string
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ASSIGN = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -150,10 +150,9 @@ def thresholds(docs: DataFrame, text: str = "text", rate: float = 0.01) -> dict[
                      .alias("step"))
              .groupBy("group", "step").agg(F.count("*").alias("n")))
     z = F.col("step") / 20.0
-    found = (steps.alias("a").join(steps.alias("b"), F.col("a.group") == F.col("b.group"))
-             .groupBy(F.col("a.group").alias("group"), F.col("a.step").alias("step"))
-             .agg(F.sum("b.n").alias("all"),
-                  F.sum(F.when(F.expr("b.step >= a.step"), F.col("b.n"))).alias("found"))
+    group = Window.partitionBy("group")  # at most 801 steps
+    found = (steps.withColumn("all", F.sum("n").over(group))
+             .withColumn("found", F.sum("n").over(group.orderBy(F.desc("step"))))
              .where(F.exp(-z * z / 2) / 2 * F.col("all") <= rate * F.col("found"))
              .groupBy("group").agg(F.min(z).alias("z")))
     return {r.group: r.z for r in found.collect()}
