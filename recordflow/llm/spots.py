@@ -3,15 +3,21 @@
 Function words are spread evenly through running text but rare in menus and lists.  Each is
 an anchor, and the chain of content words that follows it forms a signature.  The set of a
 text's signatures is its fingerprint: it survives edits elsewhere in the text.
+
+Similar texts of a whole table are found by partitioning the signature sets by length, looking
+up sets that share a rare signature, and comparing only those.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from recordflow.llm.common import map_texts
+from recordflow.llm.common import map_texts, saved
 
 # Common function words of English, French, German and Spanish.
 COMMON = frozenset("""
@@ -71,11 +77,64 @@ def likeness(a: np.ndarray, b: np.ndarray, least: float = 0.0) -> float:
 
 def fingerprints(docs: DataFrame, keep: list[str], text: str = "text", chain: int = CHAIN
                  ) -> DataFrame:
-    """The ``keep`` columns and ``spots``, the sorted signature hashes of each whole text.
+    """The ``keep`` columns, ``spots`` and ``fingerprint`` of each whole text.
 
-    Null and empty texts have no signatures; rows are treated one by one.
+    ``spots`` are the sorted signature hashes and ``fingerprint`` is their digest.  Null and
+    empty texts have no signatures; rows are treated one by one.
     """
     def compute(texts: list[str]) -> list[list]:
-        return [[signatures(t, chain).view(np.int64) for t in texts]]
+        found = [signatures(t, chain) for t in texts]
+        return [[s.view(np.int64) for s in found], [digest(s) for s in found]]
+
+    return map_texts(docs, keep, "spots array<bigint>, fingerprint string", text, compute)
+
 
-    return map_texts(docs, keep, "spots array<bigint>", text, compute)
+def similar_texts(spark: SparkSession, docs: DataFrame, keep: list[str], text: str = "text",
+                  least: float = 0.8, chain: int = CHAIN) -> tuple[DataFrame, DataFrame]:
+    """All texts whose signature sets have a Jaccard similarity of ``least`` or more.
+
+    Returns two tables.  The first has the ``keep`` columns of every row and its
+    ``fingerprint``; rows with equal signature sets share one, so copies are never paired with
+    each other.  The second has every pair of different fingerprints that are similar, once:
+    fingerprint, other (whose set isn't shorter), likeness.  Texts without signatures
+    share a fingerprint that has no pairs, and an empty table gives two empty ones.
+
+    Two similar sets share one of their rarest signatures, so only those are looked up, and only
+    among sets of the same or the next range of lengths.  ``least`` lies between 0 and 1.
+    """
+    if not 0 < least < 1:
+        raise ValueError("least must lie between 0 and 1")
+    members = fingerprints(docs, keep, text, chain).drop("spots")
+    # Signatures are found again here, as that costs less than storing those of every row.
+    sets = saved(spark, fingerprints(docs, [], text, chain)
+                 .where(F.size("spots") > 0).groupBy("fingerprint")
+                 .agg(F.first("spots").alias("spots"))
+                 .withColumn("set", F.monotonically_increasing_id()), "signature_sets")
+    listed = sets.select("set", F.size("spots").alias("size"),
+                         F.explode("spots").alias("spot"))
+    shared = listed.groupBy("spot").agg(F.count("*").alias("found")).where("found > 1")
+    own = Window.partitionBy("set")
+    # Signatures that no other set has are the rarest: they take the first places.
+    place = (F.col("size") - F.count("*").over(own)
+             + F.row_number().over(own.orderBy("found", "spot")))
+    # The small amount keeps products that should be whole numbers from being rounded up.
+    needed = F.ceil(F.col("size") * least - 1e-9)
+    rarest = saved(spark, listed.join(shared, "spot").withColumn("place", place)
+                   .where(F.col("place") <= F.col("size") - needed + 1)
+                   .select("spot", "size", "set", F.floor(
+                       F.log("size") / -math.log(least) + 1e-9).alias("lengths")), "rarest")
+    longer = rarest.select("spot", "lengths", F.col("size").alias("other_size"),
+                           F.col("set").alias("other_set"))
+    shorter = rarest.withColumn("lengths", F.explode(F.array("lengths", F.col("lengths") + 1)))
+    pairs = (shorter.join(longer, ["spot", "lengths"])
+             .where(F.struct("size", "set") < F.struct("other_size", "other_set"))
+             .where(F.col("size") >= F.col("other_size") * least - 1e-9)
+             .select("set", "other_set").distinct())
+    both = pairs.join(sets, "set").join(sets.select(
+        F.col("set").alias("other_set"), F.col("fingerprint").alias("other"),
+        F.col("spots").alias("others")), "other_set")
+    common = both.select("fingerprint", "other", F.size(F.array_intersect("spots", "others"))
+                         .alias("common"), (F.size("spots") + F.size("others")).alias("sizes"))
+    links = common.select("fingerprint", "other", (
+        F.col("common") / (F.col("sizes") - F.col("common"))).alias("likeness"))
+    return members, links.where(F.col("likeness") >= least)
