@@ -99,10 +99,11 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document and of a copy whose last quarter comes from the next.
 
     Shows how well fingerprints survive an edit (``near_edited``) and tell texts apart
-    (``near_next``).  ``n_similar`` counts the other fingerprints of the table that are similar:
-    documents with the same fingerprint are copies, or differ only between signatures.
+    (``near_next``).  Similar documents of the table share a ``group``, which is the smallest
+    fingerprint among them; a document without similar ones has its own fingerprint there.
     """
     docs = read_table(spark, tables_dir, "documents")
+    similar = spots.similar_texts(spark, docs)
 
     def compute(pairs: list[tuple[str, str]]) -> list[list]:
         rows = []
@@ -119,11 +120,8 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, docs, "doc_id", "text",
         "n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
         "near_edited double, near_next double, n_signatures bigint", compute)
-    _, links = spots.similar_texts(spark, docs, ["doc_id"])
-    similar = (links.select(F.explode(F.array("fingerprint", "other")).alias("fingerprint"))
-               .groupBy("fingerprint").agg(F.count("*").alias("n_similar")))
     return edits.join(similar, "fingerprint", "left").select(
-        *edits.columns, F.coalesce("n_similar", F.lit(0)).cast("long").alias("n_similar"))
+        *edits.columns, F.coalesce("group", "fingerprint").alias("group"))
 
 
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:

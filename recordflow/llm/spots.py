@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.llm.common import map_texts, saved
+from recordflow.llm.components import connected_components
 
 # Common function words of English, French, German and Spanish.
 COMMON = frozenset("""
@@ -89,29 +90,55 @@ def fingerprints(docs: DataFrame, keep: list[str], text: str = "text", chain: in
     return map_texts(docs, keep, "spots array<bigint>, fingerprint string", text, compute)
 
 
-def similar_texts(spark: SparkSession, docs: DataFrame, keep: list[str], text: str = "text",
-                  least: float = 0.8, chain: int = CHAIN) -> tuple[DataFrame, DataFrame]:
-    """All texts whose signature sets have a Jaccard similarity of ``least`` or more.
+def similar_texts(spark: SparkSession, docs: DataFrame, text: str = "text", least: float = 0.8,
+                  chain: int = CHAIN) -> DataFrame:
+    """Groups of texts linked by signature sets with a Jaccard similarity of ``least`` or more.
 
-    Returns two tables.  The first has the ``keep`` columns of every row and its
-    ``fingerprint``; rows with equal signature sets share one, so copies are never paired with
-    each other.  The second has every pair of different fingerprints that are similar, once:
-    fingerprint, other (whose set isn't shorter), likeness.  Texts without signatures
-    share a fingerprint that has no pairs, and an empty table gives two empty ones.
+    Returns fingerprint and group, the smallest fingerprint that links lead to, for every
+    fingerprint with a similar other one.  Copies share a fingerprint.  Texts without signatures
+    are in no group, and an empty table has none.
 
     Two similar sets share one of their rarest signatures, so only those are looked up, and only
-    among sets of the same or the next range of lengths.  ``least`` lies between 0 and 1.
+    among sets of the same or the next range of lengths.  All sets found by a signature are first
+    compared with one of them; after that, only those that aren't linked yet are compared with
+    each other.  ``least`` lies between 0 and 1.
     """
     if not 0 < least < 1:
         raise ValueError("least must lie between 0 and 1")
-    members = fingerprints(docs, keep, text, chain).drop("spots")
-    # Signatures are found again here, as that costs less than storing those of every row.
     sets = saved(spark, fingerprints(docs, [], text, chain)
                  .where(F.size("spots") > 0).groupBy("fingerprint")
                  .agg(F.first("spots").alias("spots"))
                  .withColumn("set", F.monotonically_increasing_id()), "signature_sets")
-    listed = sets.select("set", F.size("spots").alias("size"),
-                         F.explode("spots").alias("spot"))
+    rarest = saved(spark, _rarest(sets, least), "rarest")
+    hubs = rarest.groupBy("spot", "lengths").agg(F.min("set").alias("other_set"))
+    near = rarest.join(hubs, ["spot", "lengths"]).where("set != other_set")
+    links = saved(spark, _similar(near, sets, least), "similar_sets")
+    linked = connected_components(spark, links).withColumnRenamed("node", "set")
+    rarest = rarest.join(linked, "set", "left").withColumn("root", F.coalesce("root", "set"))
+    several = rarest.groupBy("spot").agg(F.min("root").alias("a"), F.max("root").alias("b"))
+    rarest = saved(spark, rarest.join(several.where("a < b").select("spot"), "spot"), "unlinked")
+    longer = rarest.select("spot", "lengths", F.col("size").alias("other_size"),
+                           F.col("set").alias("other_set"), F.col("root").alias("other_root"))
+    shorter = rarest.withColumn("lengths", F.explode(F.array("lengths", F.col("lengths") + 1)))
+    near = shorter.join(longer, ["spot", "lengths"]).where(
+        (F.col("root") != F.col("other_root")) & (F.col("size") <= F.col("other_size"))
+        & (F.col("size") >= F.col("other_size") * least - 1e-9))
+    links = links.unionByName(_similar(near, sets, least))
+    names = sets.select(F.col("set").alias("node"), "fingerprint")
+    grouped = saved(spark, connected_components(spark, links).join(names, "node"), "groups")
+    ends = sets.join(grouped.select(F.col("root").alias("set")).distinct(), "set").select(
+        F.col("set").alias("root"), "fingerprint")
+    every = grouped.select("root", "fingerprint").unionByName(ends).distinct()
+    first = every.groupBy("root").agg(F.min("fingerprint").alias("group"))
+    return every.join(first, "root").select("fingerprint", "group")
+
+
+def _rarest(sets: DataFrame, least: float) -> DataFrame:
+    """The rarest signatures of each set, of which similar sets share one: spot, size, set, lengths.
+
+    ``lengths`` numbers ranges of set sizes; similar sets are at most one range apart.
+    """
+    listed = sets.select("set", F.size("spots").alias("size"), F.explode("spots").alias("spot"))
     shared = listed.groupBy("spot").agg(F.count("*").alias("found")).where("found > 1")
     own = Window.partitionBy("set")
     # Signatures that no other set has are the rarest: they take the first places.
@@ -119,22 +146,18 @@ def similar_texts(spark: SparkSession, docs: DataFrame, keep: list[str], text: s
              + F.row_number().over(own.orderBy("found", "spot")))
     # The small amount keeps products that should be whole numbers from being rounded up.
     needed = F.ceil(F.col("size") * least - 1e-9)
-    rarest = saved(spark, listed.join(shared, "spot").withColumn("place", place)
-                   .where(F.col("place") <= F.col("size") - needed + 1)
-                   .select("spot", "size", "set", F.floor(
-                       F.log("size") / -math.log(least) + 1e-9).alias("lengths")), "rarest")
-    longer = rarest.select("spot", "lengths", F.col("size").alias("other_size"),
-                           F.col("set").alias("other_set"))
-    shorter = rarest.withColumn("lengths", F.explode(F.array("lengths", F.col("lengths") + 1)))
-    pairs = (shorter.join(longer, ["spot", "lengths"])
-             .where(F.struct("size", "set") < F.struct("other_size", "other_set"))
-             .where(F.col("size") >= F.col("other_size") * least - 1e-9)
-             .select("set", "other_set").distinct())
-    both = pairs.join(sets, "set").join(sets.select(
-        F.col("set").alias("other_set"), F.col("fingerprint").alias("other"),
-        F.col("spots").alias("others")), "other_set")
-    common = both.select("fingerprint", "other", F.size(F.array_intersect("spots", "others"))
+    lengths = F.floor(F.log("size") / -math.log(least) + 1e-9)
+    return (listed.join(shared, "spot").withColumn("place", place)
+            .where(F.col("place") <= F.col("size") - needed + 1)
+            .select("spot", "size", "set", lengths.alias("lengths")))
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """The pairs (set, other_set) whose signature sets are similar, each once."""
+    others = sets.select(F.col("set").alias("other_set"), F.col("spots").alias("others"))
+    both = (pairs.select("set", "other_set").distinct()
+            .join(sets.select("set", "spots"), "set").join(others, "other_set"))
+    common = both.select("set", "other_set", F.size(F.array_intersect("spots", "others"))
                          .alias("common"), (F.size("spots") + F.size("others")).alias("sizes"))
-    links = common.select("fingerprint", "other", (
-        F.col("common") / (F.col("sizes") - F.col("common"))).alias("likeness"))
-    return members, links.where(F.col("likeness") >= least)
+    return common.where(F.col("common") / (F.col("sizes") - F.col("common")) >= least).select(
+        "set", "other_set")

@@ -18,54 +18,56 @@ def edited(text: str, changes: int, seed: int) -> str:
     return " ".join(words)
 
 
-def all_pairs(texts: list, least: float) -> dict:
+def all_groups(texts: list, least: float) -> dict:
+    """The smallest fingerprint reachable from each one that has a similar other one."""
     sets = {spots.digest(s): s for s in (spots.signatures(t or "") for t in texts) if len(s)}
-    found = {frozenset(p): spots.likeness(*(sets[f] for f in p), least)
-             for p in itertools.combinations(sets, 2)}
-    return {p: x for p, x in found.items() if x}
+    group = {f: f for f in sets}
+    pairs = [p for p in itertools.combinations(sets, 2)
+             if spots.likeness(sets[p[0]], sets[p[1]], least)]
+    for _ in sets:
+        before = dict(group)
+        for a, b in pairs:
+            group[a] = group[b] = min(group[a], group[b])
+        if group == before:
+            break
+    return {f: group[f] for p in pairs for f in p}
 
 
-def found_pairs(links) -> dict:
-    rows = links.collect()
-    found = {frozenset((r.fingerprint, r.other)): r.likeness for r in rows}
-    assert len(found) == len(rows)
-    return found
+def found_groups(found) -> dict:
+    rows = found.collect()
+    assert len({r.fingerprint for r in rows}) == len(rows)
+    return {r.fingerprint: r.group for r in rows}
 
 
 @pytest.mark.parametrize("least", [0.5, 0.8])
-def test_pairs_equal_those_of_all_comparisons(spark, least):
+def test_groups_equal_those_of_all_comparisons(spark, least):
     passage = prose(99, 120)
     texts = [edited(prose(i, 60 + 20 * i), changes, 10 * i + changes)
              for i in range(8) for changes in range(7)]
     texts += [passage + " " + prose(200 + i, 10 * i + 3) for i in range(25)]
     texts += [" ".join(f"w{k}" for k in range(n)) for n in range(1, 30)]
     texts += [texts[3]] * 400  # a large group of copies
-    members, links = spots.similar_texts(
-        spark, documents(spark, [(i, t, "s") for i, t in enumerate(texts)]), ["doc_id"],
-        least=least)
-    want = all_pairs(texts, least)
-    assert len(want) > 50 and found_pairs(links) == pytest.approx(want)
-    names = {r.doc_id: r.fingerprint for r in members.collect()}
-    assert names == {i: spots.digest(spots.signatures(t)) for i, t in enumerate(texts)}
+    found = found_groups(spots.similar_texts(
+        spark, documents(spark, [(i, t, "s") for i, t in enumerate(texts)]), least=least))
+    assert len(set(found.values())) > 5 and found == all_groups(texts, least)
 
 
 def test_odd_texts_and_empty_tables(spark):
     odd = odd_documents(spark)
-    members, links = spots.similar_texts(spark, odd, odd.columns)
-    assert members.count() == odd.count()
-    assert found_pairs(links) == all_pairs([r.text for r in odd.collect()], 0.8)
-    members, links = spots.similar_texts(spark, empty_documents(spark), ["doc_id"])
-    assert members.count() == links.count() == 0
+    found = found_groups(spots.similar_texts(spark, odd))
+    assert found == all_groups([r.text for r in odd.collect()], 0.8)
+    assert spots.similar_texts(spark, empty_documents(spark)).count() == 0
     with pytest.raises(ValueError, match="least"):
-        spots.similar_texts(spark, odd, ["doc_id"], least=1.0)
+        spots.similar_texts(spark, odd, least=1.0)
 
 
-def test_query_counts_similar_fingerprints(spark, tmp_path):
+def test_query_groups_similar_documents(spark, tmp_path):
     text = prose(1, 300)
     texts = [text, text, edited(text, 2, 1), edited(text, 3, 2), prose(2, 300), None, "", "one"]
     rows = documents(spark, [(i, t, "s") for i, t in enumerate(texts)])
     rows.write.parquet(str(tmp_path / "documents.parquet"))
     got = {r.doc_id: r for r in queries.document_fingerprints(spark, str(tmp_path)).collect()}
-    assert [got[i].n_similar for i in range(8)] == [2, 2, 2, 2, 0, 0, 0, 0]
+    assert {got[i].group for i in range(4)} == {min(got[i].fingerprint for i in range(4))}
+    assert all(got[i].group == got[i].fingerprint for i in range(4, 8))
     assert got[0].fingerprint == got[1].fingerprint != got[2].fingerprint
     assert [got[i].n_chars for i in range(8)] == [len(t or "") for t in texts]
