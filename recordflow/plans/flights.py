@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.core import where_derived
 from recordflow.functions.numbers import int32_or_null
-from recordflow.operators.ordering import calendar_slot, slot_bucket
+from recordflow.operators.ordering import bucket_layout, calendar_slot, slot_bucket
 from recordflow.sources.lines import field, split_fields
 from recordflow.sources.tables import LINE_KEY, distinct_copies
 
@@ -135,10 +135,8 @@ def flight_origins(flights: DataFrame) -> DataFrame:
 def calendar_layout(flights: DataFrame, files: int, key_range: int = 84) -> DataFrame:
     """Flights laid out so that partition ``b`` holds calendar bucket ``b``, sorted.
 
-    Writing the result gives one file per non-empty bucket, named in bucket order.
-    Copies of a line fall in the same bucket, so they are removed after the bucket
-    exchange without another shuffle; the input need not be de-duplicated.
+    Writing the result gives one file per non-empty bucket, named in bucket order.  ``flights``
+    hold copies of a line once, so the task of a bucket only sorts.
     """
-    from recordflow.operators.ordering import bucket_layout
     return bucket_layout(with_calendar_bucket(flights, files, key_range), "bucket", files,
-                         calendar_order(), distinct=True)
+                         calendar_order())

@@ -136,3 +136,15 @@ def test_layout_counts_each_line_once(spark, tables_odd, out_dir):
     rows = flights.flight_calendar_layout(spark, tables_odd, out=out_dir)
     assert rows.count() == rows.select("file_name", "byte_offset").distinct().count() \
         == flights.parse_flight_lines(spark, tables_odd).count()
+
+
+def test_task_of_a_calendar_file_only_sorts(spark):
+    from recordflow.plans import flights as plan
+    from tests.lines import line_table
+    lines = line_table(spark, ["2024,2,4,8,5,-3,AAA,BBB,7L", "2024,1,4,8,5,-3,AAA,BBB,7L"], copies=[0])
+    laid = plan.calendar_layout(plan.parse_flights(lines), 4)
+    assert [(r.month, r.bucket) for r in laid.collect()] == [(1, 0), (2, 0)]
+    steps = laid._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    at = [next(i for i, s in enumerate(steps) if name in s)
+          for name in ("Sort", "Repartition", "Aggregate")]
+    assert at == sorted(at)
