@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from recordflow.session import materialize
+
 
 def write_lines(df: DataFrame, path: str, line: Column | str) -> None:
     """One text line per row (the value alone), to a new folder."""
@@ -35,12 +37,12 @@ def write_sorted_single_file(df: DataFrame, path: str, line: Column | str,
                              order: list[Column | str]) -> None:
     """All lines in one text file, in ``order``.
 
-    One task sorts and writes the file, spilling to disk as needed, which is what a
-    one-file report costs.  Merging ranges sorted elsewhere would not keep their order.
+    Ranges of the order are sorted by many tasks and saved in the work folder.  One task then
+    copies them to the file one after the other, so its memory doesn't depend on their size.
     """
     c = F.col(line) if isinstance(line, str) else line
-    one = df.repartition(1).sortWithinPartitions(*order)
-    one.select(c.alias("value")).write.text(path)
+    ranges = materialize(df.sparkSession, df.orderBy(*order).select(c.alias("value")))
+    ranges.coalesce(1).write.text(path)
 
 
 def write_message_log(df: DataFrame, path: str, line: Column | str = "log_line"):

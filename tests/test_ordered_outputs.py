@@ -148,3 +148,21 @@ def test_task_of_a_calendar_file_only_sorts(spark):
     at = [next(i for i, s in enumerate(steps) if name in s)
           for name in ("Sort", "Repartition", "Aggregate")]
     assert at == sorted(at)
+
+
+def test_one_file_is_copied_from_ranges_sorted_by_many_tasks(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from recordflow.sinks.files import write_sorted_single_file
+    out = str(tmp_path / "report")
+    rows = spark.range(20_000).select((F.col("id") * 7919 % 20_000).alias("n"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_sorted_single_file(rows, out, F.concat_ws(" ", "n", F.spark_partition_id()), ["n"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = glob.glob(os.path.join(out, "part-*"))
+    assert len(files) == 1
+    with open(files[0], encoding="utf-8") as f:
+        written = [tuple(map(int, line.split())) for line in f]
+    assert [n for n, _ in written] == list(range(20_000))
+    assert len({task for _, task in written}) > 1
