@@ -12,6 +12,7 @@ from recordflow.functions.core import bind, where_derived
 from recordflow.functions.dates import calendar_date
 from recordflow.functions.numbers import exact_sum, rounded_amount
 from recordflow.plans.sales import parsed_products, total_amount, valid_sales
+from recordflow.session import new_output_dir
 
 AMOUNTS = ("line_total", "line_amount")
 COST = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
@@ -113,9 +114,11 @@ def cube(sale_lines: DataFrame, product_lines: DataFrame) -> DataFrame:
     """Revenue, quantity and orders by every subset of month, product color and offer.
 
     Columns that a subtotal leaves out are null.  An order counts once in each group it occurs
-    in, and once in their subtotal.  Orders are told apart before groups are gathered, so the
-    grand total is spread over the cluster like any other group.
+    in, and once in their subtotal.  Each way of grouping tells its orders apart in tasks of its
+    own, so none holds an order eight times over.  Quantities and amounts are added up per
+    group before their subtotals, without order ids.
     """
+    by = ("month", "color", "offer")
     columns = ("order_id", "product_id", "order_qty", "offer", "modified", *AMOUNTS)
     sales = valid_sales(sale_lines, columns)
     dated = sales.where(calendar_date(F.substring("modified", 1, 10)).isNotNull())
@@ -123,7 +126,32 @@ def cube(sale_lines: DataFrame, product_lines: DataFrame) -> DataFrame:
     rows = dated.join(colors, "product_id", "left").select(
         F.substring("modified", 1, 7).alias("month"), F.coalesce("color", F.lit("")).alias("color"),
         "offer", F.nullif("order_id", F.lit("")).alias("order_id"), "order_qty", *AMOUNTS)
-    return rows.cube("month", "color", "offer").agg(
-        F.count_distinct("order_id").alias("n_orders"),
-        F.sum(F.col("order_qty").cast("long")).alias("total_qty"),
-        total_amount(F.col("line_amount"), F.col("line_total")).alias("total_amount"))
+    # Written once, as each way of grouping would parse all lines again.
+    out = new_output_dir(rows.sparkSession, "dated_sales")
+    rows.write.parquet(out)
+    rows = rows.sparkSession.read.schema(rows.schema).parquet(out)
+    groups = rows.groupBy(*by).agg(
+        F.sum(F.col("order_qty").cast("long")).alias("_qty"), F.sum("line_total").alias("_near"),
+        exact_sum(F.col("line_amount")).alias("_sum"),
+        F.count(F.when(F.col("line_amount").isNull(), 1)).alias("_wide"))
+    whole, part = F.col("_sum.whole"), F.col("_sum.part")
+    inexact = F.count(F.when((F.col("_wide") > 0) | whole.isNull() | part.isNull(), 1))
+    exact = bind(F.struct(F.try_sum(whole).alias("whole"), F.try_sum(part).alias("part")),
+                 rounded_amount)
+    totals = groups.cube(*by).agg(
+        F.grouping_id().alias("_left_out"), F.lit(0).cast("long").alias("n_orders"),
+        F.sum("_qty").alias("total_qty"),
+        F.coalesce(F.when(inexact == 0, exact), F.sum("_near")).alias("total_amount"))
+    orders = rows.where(F.col("order_id").isNotNull())
+    for left_out in range(2 ** len(by)):
+        # As in grouping_id, the last column has the lowest bit.
+        kept = [c for i, c in enumerate(reversed(by)) if not left_out >> i & 1]
+        found = orders.select("order_id", *kept).distinct().groupBy(*kept).agg(
+            F.count(F.lit(1)).alias("n_orders"))
+        totals = totals.unionByName(found.select(
+            *[(F.col(c) if c in kept else F.lit(None).cast("string")).alias(c) for c in by],
+            F.lit(left_out).cast("long").alias("_left_out"), "n_orders"), allowMissingColumns=True)
+    # Without any sales, counting the orders of all together still gives a row.
+    return totals.groupBy(*by, "_left_out").agg(
+        F.sum("n_orders").alias("n_orders"), F.max("total_qty").alias("total_qty"),
+        F.max("total_amount").alias("total_amount")).where("total_qty IS NOT NULL").drop("_left_out")

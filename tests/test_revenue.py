@@ -62,3 +62,20 @@ def test_orders_count_once_in_each_subtotal(spark):
     assert got[None, "blue", None] == (2, 3, 3.0)
     assert got["2024-01", "", "o"] == (0, -4, 1.0)
     assert len(got) == 24
+
+
+def test_subtotals_of_no_sales_and_of_very_large_amounts(spark):
+    catalog = line_table(spark, ["1\tn\tx\tred"])
+    assert cube(line_table(spark, [sale(day="n/a")]), catalog).count() == 0
+    sales = line_table(spark, [sale(total="0.1"), sale(total="0.2"), sale("", total="-0.3"),
+                               sale("B", offer="p", total="1e40")])
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in cube(sales, catalog).collect()}
+    assert got[None, None, "o"] == (1, 3, 0.0)
+    assert got[None, None, None] == (2, 4, 1e40)
+
+
+def test_orders_are_not_repeated_for_each_subtotal(spark):
+    plan = cube(line_table(spark, [sale()]), line_table(spark, ["1\tn\tx\tred"]))
+    text = plan._jdf.queryExecution().optimizedPlan().toString()
+    expanded = [line for line in text.split("\n") if "Expand" in line]
+    assert expanded and not any("order_id" in line for line in expanded)
