@@ -6,8 +6,9 @@ import json
 
 from recordflow.llm import bpe
 
-# The pattern by which byte-level tokenizers split a text before merging.
-PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# The pattern by which byte-level tokenizers split a text before merging.  Possessive repeats
+# find the same pieces as plain ones, but never step back.
+PATTERN = (r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s")
 
 _ENCODINGS: dict[str, tuple] = {}
 

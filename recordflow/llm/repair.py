@@ -84,19 +84,33 @@ def compress(documents: list[np.ndarray], rounds: int = ROUNDS, rules: int = RUL
     left, right = np.empty(0, np.int64), np.empty(0, np.int64)
     widths = np.empty(0, np.int64)
     for _ in range(rounds):
-        pairs = np.where(last[:-1], -1, symbols[:-1] << 32 | symbols[1:])
-        found, counts = np.unique(pairs, return_counts=True)
-        frequent = np.flatnonzero((counts >= least) & (found >= 0))
-        if not len(frequent):
+        pairs = symbols[:-1] << 32 | symbols[1:]
+        pairs[last[:-1]] = -1
+        # Sorted, a frequent pair equals the one ``least - 1`` places further on.
+        ordered = np.sort(pairs)
+        several = ordered[:max(len(ordered) - least + 1, 0)]
+        found, counts = np.unique(several[(several == ordered[least - 1:]) & (several >= 0)],
+                                  return_counts=True)
+        if not len(found):
             break
-        best = np.sort(found[frequent[np.argsort(-counts[frequent], kind="stable")[:rules]]])
-        rule = np.searchsorted(best, pairs)
-        chosen = best[np.minimum(rule, len(best) - 1)] == pairs
+        best = np.sort(found[np.argsort(-counts, kind="stable")[:rules]])
+        # A table of short hashes names the rule of nearly every pair; the rest are looked up.
+        short = lambda p: (p ^ p >> 29) & 0xFFFFF
+        table = np.full(1 << 20, -1, dtype=np.int32)
+        table[short(best)] = np.arange(len(best))
+        rule = table[short(pairs)]
+        at = np.flatnonzero(rule >= 0)
+        rule, these = rule[at], pairs[at]
+        other = np.flatnonzero(best[rule] != these)
+        rule[other] = np.minimum(np.searchsorted(best, these[other]), len(best) - 1)
+        chosen = best[rule] == these
+        at, rule = at[chosen], rule[chosen]
         # Of overlapping pairs, take every other one.
-        place = np.arange(len(chosen))
-        run = place - np.maximum.accumulate(np.where(chosen, -1, place))
-        at = np.flatnonzero(chosen & (run % 2 == 1))
-        symbols[at] = FIRST + len(left) + rule[at]
+        place = np.arange(len(at))
+        first = np.diff(at, prepend=-2) != 1
+        taken = (place - np.maximum.accumulate(np.where(first, place, 0))) % 2 == 0
+        at, rule = at[taken], rule[taken]
+        symbols[at] = FIRST + len(left) + rule
         last[at] |= last[at + 1]
         keep = np.ones(len(symbols), dtype=bool)
         keep[at + 1] = False
