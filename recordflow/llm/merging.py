@@ -4,12 +4,19 @@ from __future__ import annotations
 
 import json
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 from recordflow.llm import bpe
 
 # The pattern by which byte-level tokenizers split a text before merging.  Possessive repeats
 # find the same pieces as plain ones, but never step back.
 PATTERN = (r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s")
 
+# White space, and the end of a text.
+SPACES = frozenset(["", *(chr(c) for c in range(0x3001) if chr(c).isspace())])
+
 _ENCODINGS: dict[str, tuple] = {}
 
 
@@ -34,3 +41,97 @@ def encoding(definition: str) -> tuple:
         _ENCODINGS[definition] = tiktoken.Encoding(
             "own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added), spelled
     return _ENCODINGS[definition]
+
+
+class WordEncoder:
+    """Encodes many texts at a time and remembers the ids of their words.
+
+    Words are what lies between spaces, each with the space before it.  A piece of the pattern
+    never reaches over such a space, unless it lies within three or more whitespace characters.
+    Texts that hold those are encoded whole.  Up to about ``WORDS`` words are remembered, so
+    memory doesn't grow with the corpus.
+    """
+
+    WORDS = 500_000
+
+    def __init__(self, definition: str):
+        self.known, spelled = encoding(definition)
+        self.spaced = np.zeros(max(spelled) + 1, dtype=bool)
+        self.spaced[[i for i, b in spelled.items() if b.startswith(b" ")]] = True
+        # Added tokens may hold spaces, and then words can't be told apart.
+        self.whole = any(" " in t for t in self.known.special_tokens_set)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers: dict[str, int] = {}
+        # Ids of all words in the order of their numbers, and how many each word has.
+        self.ids, self.widths = np.empty(0, "<i4"), np.empty(0, np.int64)
+        # Whether a word begins or ends with white space.
+        self.before, self.after = np.empty(0, bool), np.empty(0, bool)
+
+    def _ids(self, text: str) -> np.ndarray:
+        return self.known.encode_to_numpy(text, allowed_special="all").astype("<i4")
+
+    def _learn(self, words: list[str]) -> None:
+        """Encodes new words: as one text, in which each starts with the only spaced token."""
+        plain = [w for w in words if w[:1] not in SPACES]
+        others = [w for w in words if w[:1] in SPACES]
+        together = self._ids("".join([" " + w for w in plain]))
+        starts = np.flatnonzero(self.spaced[together])
+        apart = [self._ids(" " + w) for w in others]
+        words = plain + others
+        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words))))
+        self.ids = np.concatenate([self.ids, together, *apart])
+        self.widths = np.concatenate([self.widths, np.diff(starts, append=len(together)),
+                                      np.array([len(a) for a in apart], np.int64)])
+        self.before = np.append(self.before, np.arange(len(words)) >= len(plain))
+        self.after = np.append(self.after, np.array([w[-1:] in SPACES for w in words], bool))
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """Token ids of each text; the strings of added tokens become their ids."""
+        if self.whole or not len(texts):
+            return [self._ids(t) for t in texts.to_pylist()]
+        split = pc.split_pattern(texts, " ")
+        sizes = pc.list_value_length(split).to_numpy()
+        starts = np.cumsum(sizes, dtype=np.int64) - sizes
+        coded = split.flatten().dictionary_encode()
+        index, words = coded.indices.to_numpy(), _strings(coded.dictionary)
+        if len(self.numbers) > self.WORDS:
+            self._forget()
+        self._learn([w for w in words if w not in self.numbers])
+        placed = np.array([self.numbers[w] for w in words])[index]
+        unsure = np.append(False, self.after[placed[:-1]] & self.before[placed[1:]])
+        unsure[starts] = False  # between texts
+        whole = np.logical_or.reduceat(unsure, starts)
+        # The beginning of a text has no space before it.
+        firsts = [self._ids(words[i]) for i in index[starts].tolist()]
+        placed[starts] = len(self.numbers) + np.arange(len(texts))
+        widths = np.append(self.widths, [len(f) for f in firsts])
+        found, ends = gather(np.concatenate([self.ids, *firsts]),
+                             (np.cumsum(widths) - widths)[placed], widths[placed])
+        ends = np.append(0, ends)
+        return [self._ids(texts[i].as_py()) if apart else found[a:b] for i, (apart, a, b) in
+                enumerate(zip(whole.tolist(), ends[starts].tolist(), ends[starts + sizes].tolist()))]
+
+
+_WORDS: dict[str, WordEncoder] = {}
+
+
+def word_encoder(definition: str) -> WordEncoder:
+    """The worker's encoder for a tokenizer, with the words it remembers from earlier tasks."""
+    if definition not in _WORDS:
+        _WORDS.clear()
+        _WORDS[definition] = WordEncoder(definition)
+    return _WORDS[definition]
+
+
+def _strings(column: pa.Array) -> list[str]:
+    return column.to_numpy(zero_copy_only=False).tolist()  # several times as fast as to_pylist
+
+
+def gather(values: np.ndarray, at: np.ndarray, widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The spans of ``values`` that start ``at`` these places, joined, and where each then ends."""
+    ends = np.cumsum(widths)
+    places = np.repeat(at - ends + widths, widths)
+    places += np.arange(len(places))
+    return values[places], ends

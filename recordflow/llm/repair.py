@@ -14,13 +14,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from recordflow.llm.bpe import read_definition
-from recordflow.llm.merging import encoding
+from recordflow.llm.merging import gather, word_encoder
 from recordflow.llm.ordered import in_order, record_batch
 
 # New symbols start above all token ids.
@@ -62,6 +63,22 @@ class Shard:
 
     def expand(self, symbols: np.ndarray) -> np.ndarray:
         """The token ids behind symbols."""
+        if len(symbols) < len(self.left):
+            return self._replace(symbols)
+        # Every rule is expanded once, then copied to where its symbol stands.
+        used = np.zeros(len(self.left), dtype=bool)
+        new = symbols >= FIRST
+        used[symbols[new] - FIRST] = True
+        rules = self._replace(np.flatnonzero(used) + FIRST)
+        at = np.cumsum(np.where(used, self.widths, 0)) - self.widths
+        single = symbols[~new]
+        places = np.empty(len(symbols), dtype=np.int64)
+        places[new] = at[symbols[new] - FIRST]
+        places[~new] = len(rules) + np.arange(len(single))
+        return gather(np.append(rules, single), places, self._width(symbols))[0]
+
+    def _replace(self, symbols: np.ndarray) -> np.ndarray:
+        """The token ids behind symbols, by replacing them with their pairs again and again."""
         while (new := symbols >= FIRST).any():
             at = np.arange(len(symbols)) + np.cumsum(new) - new
             longer = np.repeat(symbols, 1 + new)
@@ -71,6 +88,14 @@ class Shard:
         return symbols
 
 
+def _short(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A hash of 17 bits for each pair of symbols."""
+    mixed = left.astype(np.uint32) * np.uint32(2654435761)
+    mixed += right.astype(np.uint32)
+    mixed *= np.uint32(2246822519)
+    return mixed >> np.uint32(15)
+
+
 def compress(documents: list[np.ndarray], rounds: int = ROUNDS, rules: int = RULES,
              least: int = LEAST) -> Shard:
     """The grammar of some documents' ids.
@@ -78,27 +103,28 @@ def compress(documents: list[np.ndarray], rounds: int = ROUNDS, rules: int = RUL
     Each round replaces up to ``rules`` of the most frequent pairs that occur ``least`` times
     or more.  Pairs never reach over the end of a document.
     """
-    symbols = np.concatenate([np.empty(0, np.int32), *documents]).astype(np.int64)
+    symbols = np.concatenate([np.empty(0, np.int32), *documents]).astype(np.int32)
     last = np.zeros(len(symbols), dtype=bool)
     last[np.cumsum([len(d) for d in documents if len(d)], dtype=np.int64) - 1] = True
     left, right = np.empty(0, np.int64), np.empty(0, np.int64)
     widths = np.empty(0, np.int64)
     for _ in range(rounds):
-        pairs = symbols[:-1] << 32 | symbols[1:]
+        pairs = symbols[:-1].astype(np.int64) << 32
+        pairs |= symbols[1:]
         pairs[last[:-1]] = -1
-        # Sorted, a frequent pair equals the one ``least - 1`` places further on.
         ordered = np.sort(pairs)
-        several = ordered[:max(len(ordered) - least + 1, 0)]
-        found, counts = np.unique(several[(several == ordered[least - 1:]) & (several >= 0)],
-                                  return_counts=True)
+        edges = np.flatnonzero(ordered[1:] != ordered[:-1]) + 1
+        edges = np.append(0, edges)[:len(ordered)]
+        found, counts = ordered[edges], np.diff(edges, append=len(ordered))
+        often = (counts >= least) & (found >= 0)
+        found, counts = found[often], counts[often]
         if not len(found):
             break
         best = np.sort(found[np.argsort(-counts, kind="stable")[:rules]])
         # A table of short hashes names the rule of nearly every pair; the rest are looked up.
-        short = lambda p: (p ^ p >> 29) & 0xFFFFF
-        table = np.full(1 << 20, -1, dtype=np.int32)
-        table[short(best)] = np.arange(len(best))
-        rule = table[short(pairs)]
+        table = np.full(1 << 17, -1, dtype=np.int32)
+        table[_short(best >> 32, best & 0xFFFFFFFF)] = np.arange(len(best))
+        rule = table[_short(symbols[:-1], symbols[1:])]
         at = np.flatnonzero(rule >= 0)
         rule, these = rule[at], pairs[at]
         other = np.flatnonzero(best[rule] != these)
@@ -128,6 +154,14 @@ def compress(documents: list[np.ndarray], rounds: int = ROUNDS, rules: int = RUL
     return Shard(symbols, left, right, widths, np.maximum.accumulate(starts))
 
 
+def by_bytes(batch: pa.RecordBatch, text: int, size: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of about ``size`` bytes of text each, or of a single longer text."""
+    part = np.cumsum(pc.binary_length(batch.column(text)).to_numpy(), dtype=np.int64) // size
+    cuts = np.flatnonzero(np.diff(part, prepend=-1, append=-1)).tolist()
+    for a, b in zip(cuts, cuts[1:]):
+        yield batch.slice(a, b - a)
+
+
 FIELDS = ("symbols", "left", "right", "widths", "starts")
 
 
@@ -155,18 +189,18 @@ def write_shards(docs: DataFrame, tokenizer: str, path: str, doc_id: str = "doc_
         return record_batch([[v] for v in values], schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, number, size = encoding(definition)[0], 0, 0
+        known, number, size = word_encoder(definition), 0, 0
         ids: list = []
         held: list[np.ndarray] = []
         for batch in batches:
-            for i, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids.append(i)
-                held.append(np.append(known.encode_to_numpy(text.as_py(), allowed_special="all"),
-                                      end_id).astype("<i4"))
-                size += len(held[-1])
-                if size >= shard_ids:
-                    yield pack(ids, held, number)
-                    ids, held, size, number = [], [], 0, number + 1
+            for part in by_bytes(batch, 1):
+                for i, found in zip(part.column(0).to_pylist(), known.encode(part.column(1))):
+                    ids.append(i)
+                    held.append(np.append(found, np.int32(end_id)))
+                    size += len(held[-1])
+                    if size >= shard_ids:
+                        yield pack(ids, held, number)
+                        ids, held, size, number = [], [], 0, number + 1
         if ids:
             yield pack(ids, held, number)
 

@@ -3,10 +3,11 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from recordflow.llm import bpe, repair
+from recordflow.llm import bpe, merging, repair
 from recordflow.session import new_output_dir
 from tests.llm.cases import empty_documents, odd_documents, prose
 
@@ -35,6 +36,24 @@ def test_chunked_encoding_equals_encoding_whole_texts(library):
     assert known.decode(part) == library.decode(part, skip_special_tokens=False)
 
 
+def test_words_are_encoded_once_and_like_whole_texts(library, monkeypatch):
+    r = random.Random(5)
+    pieces = ["ab", " ", " ", "  ", "\n", "\t", "\x1c", "\u3000", "'s", "é", "日本", "12", "<|endoftext|>"]
+    texts = ["".join(r.choice(pieces) for _ in range(r.randrange(15))) for _ in range(3000)]
+    known = merging.WordEncoder(bpe.read_definition(FILE))
+    monkeypatch.setattr(known, "WORDS", 50)
+    for start in range(0, 3000, 500):
+        part = texts[start:start + 500]
+        assert [i.tolist() for i in known.encode(pa.array(part))] == [_ids(library, t) for t in part]
+    encoded = []
+    plain = known._ids
+    monkeypatch.setattr(known, "_ids", lambda text: encoded.append(text) or plain(text))
+    text = prose(6, 2000)
+    for _ in range(3):
+        known.encode(pa.array([text] * 10))
+    assert sum(map(len, encoded)) < 2 * len(text)
+
+
 def test_shared_passages_are_cut_alike():
     passage = prose(3, 2000)
     alone, moved = bpe.chunks(passage), bpe.chunks(prose(4, 100) + passage)
