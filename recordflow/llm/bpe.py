@@ -10,10 +10,9 @@ encoding the whole text at once.
 
 from __future__ import annotations
 
-import json
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -23,16 +22,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from recordflow.llm.common import map_texts
+from recordflow.llm.merging import gather, library, token_bytes, word_encoder
 
 # A single space between two words always starts a new token, whatever surrounds it.
 SPLIT = re.compile(r"(?<=\S)(?= \S)")
-# What lies between two such places, if it holds no other space.
-WORD = re.compile(r" \S(?:[^ ]*\S)?")
 # The rolling hash covers this many characters; one position in CHUNK is a cut.
 WINDOW, CHUNK, SHORTEST = 8, 512, 64
 MULTIPLIER = 2654435761
 
 
+def sure_splits(text: str) -> tuple[int, int]:
+    """The first and the last place where the tokenizer always splits; zeros if there is none."""
+    first = SPLIT.search(text)
+    if first is None:
+        return 0, 0
+    last = text.rfind(" ")
+    while not SPLIT.match(text, last):
+        last = text.rfind(" ", 0, last)
+    return first.start(), last
+
+
 def chunks(text: str) -> list[str]:
     """The text in content-defined chunks, about CHUNK characters each."""
     codes = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
@@ -55,50 +64,38 @@ class ChunkEncoder:
     Remembers chunks and words within fixed limits, so memory doesn't grow with the corpus.
     """
 
-    WORDS, CHUNKS = 250_000, 10_000
+    CHUNKS = 10_000
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import ByteLevel
-        before = json.loads(definition)["pre_tokenizer"] or {}
-        if before.get("type") != "ByteLevel" or before.get("add_prefix_space"):
-            raise ValueError("only byte-level tokenizers without a prefix space are supported")
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.words: dict[str, bytes] = {}
+        self.bytes_of = token_bytes(definition)
+        try:
+            self.words = word_encoder(definition)
+        except ValueError:  # a vocabulary that only the library knows how to merge
+            self.tokenizer = library(definition)
+            self.words = None
         self.chunks: dict[str, tuple[str, bytes | None, str]] = {}
-        # Vocabulary entries spell bytes as characters: printable ones as themselves, the
-        # others in order as the characters that follow Latin-1.
-        letters = sorted(ByteLevel.alphabet())
-        kept = [c for c in letters if ord(c) < 256]
-        others = sorted(set(range(256)) - {ord(c) for c in kept})
-        spelled = {c: ord(c) for c in kept} | dict(zip(letters[len(kept):], others))
-        vocab = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.bytes_of = {i: bytes(spelled[c] for c in t) if all(c in spelled for c in t)
-                         else t.encode() for t, i in vocab.items()}
-        self.spaced = np.zeros(max(self.bytes_of) + 1, dtype=bool)
-        self.spaced[[i for i, b in self.bytes_of.items() if b" " in b]] = True
+        # The bytes of all tokens in the order of their ids, and where each begins.
+        spelled = [self.bytes_of.get(i, b"") for i in range(max(self.bytes_of) + 1)]
+        self.spelled = np.frombuffer(b"".join(spelled), dtype=np.uint8)
+        self.widths = np.array([len(b) for b in spelled])
+        self.starts = np.cumsum(self.widths) - self.widths
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
-        return [np.frombuffer(b"".join(p), dtype="<i4") for p in self._parts(texts)]
-
-    def _parts(self, texts: list[str]) -> Iterator[list[bytes]]:
         cut = [chunks(t) for t in texts]
-        new = {c for cs in cut for c in cs if c not in self.chunks}
+        new = list({c: None for cs in cut for c in cs if c not in self.chunks})
         if len(self.chunks) + len(new) > self.CHUNKS:
             self.chunks = {c: self.chunks[c] for cs in cut for c in cs if c in self.chunks}
-        split = {c: SPLIT.split(c) for c in new}
-        self._learn(set().union(*(ws[1:-1] for ws in split.values())))
-        for c, ws in split.items():
-            # Text before the first and after the last sure split belongs to the joins.
-            self.chunks[c] = ((ws[0], b"".join(map(self.words.__getitem__, ws[1:-1])), ws[-1])
-                              if len(ws) > 1 else (c, None, ""))
-        joins = [self._joins([self.chunks[c] for c in cs]) for cs in cut]
-        self._learn({j for parts in joins for j in parts if isinstance(j, str)})
-        for parts in joins:
-            yield [self.words[p] if isinstance(p, str) else p for p in parts]
+        # Text before the first and after the last sure split belongs to the joins.
+        inner = [sure_splits(c) for c in new]
+        known = self._together([c[a:b] for c, (a, b) in zip(new, inner)])
+        for c, (a, b), ids in zip(new, inner, known):
+            self.chunks[c] = (c[:a], ids, c[b:]) if a else (c, None, "")
+        parts = [self._joins([self.chunks[c] for c in cs]) for cs in cut]
+        joins = list({p: None for ps in parts for p in ps if isinstance(p, str)})
+        ids_of = dict(zip(joins, self._together(joins)))
+        return [np.frombuffer(b"".join([ids_of[p] if isinstance(p, str) else p for p in ps]),
+                              dtype="<i4") for ps in parts]
 
     @staticmethod
     def _joins(pieces: list[tuple[str, bytes | None, str]]) -> list[str | bytes]:
@@ -108,42 +105,25 @@ class ChunkEncoder:
         for head, ids, tail in pieces:
             held.append(head)
             if ids is not None:
-                parts += SPLIT.split("".join(held))
-                parts.append(ids)
+                parts += ["".join(held), ids]
                 held = [tail]
-        return parts + SPLIT.split("".join(held))
-
-    def _learn(self, words: set[str]) -> None:
-        """Encodes the words that aren't known yet."""
-        if len(self.words) > self.WORDS:
-            self.words = {w: self.words[w] for w in words if w in self.words}
-        # Subtracting the known words as a set would walk through all of them.
-        new = [w for w in words if w not in self.words]
-        plain = [w for w in new if WORD.fullmatch(w)]
-        for start in range(0, len(plain), 10_000):
-            self._learn_together(plain[start:start + 10_000])
-        rest = [w for w in new if w not in self.words]
-        for start in range(0, len(rest), 2000):  # the library's results are large
-            part = rest[start:start + 2000]
-            for w, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.words[w] = array("i", e.ids).tobytes()
-
-    def _learn_together(self, words: list[str]) -> None:
-        """Encodes words as one text, in which each starts with the only token that has a space.
-
-        Learns nothing if the tokens with spaces aren't as many as the words, which happens
-        where an added token takes in the space before it.
-        """
-        joined = self.tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)
-        ids = np.array(joined[0].ids, dtype="<i4")
-        starts = np.flatnonzero(self.spaced[ids])
-        if len(starts) == len(words):
-            cuts, data = [*(4 * starts).tolist(), 4 * len(ids)], ids.tobytes()
-            self.words.update((w, data[a:b]) for w, a, b in zip(words, cuts, cuts[1:]))
-
-    def decode(self, ids: list[int]) -> str:
+        return [*parts, "".join(held)]
+
+    def _together(self, texts: list[str]) -> list[bytes]:
+        """The ids of texts that are each encoded as a whole."""
+        if self.words:
+            return [i.tobytes() for i in self.words.encode(pa.array(texts, pa.string()))]
+        found = []
+        for start in range(0, len(texts), 2000):  # the library's results are large
+            found += [array("i", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(
+                texts[start:start + 2000], add_special_tokens=False)]
+        return found
+
+    def decode(self, ids: Sequence[int]) -> str:
         """The text of token ids, special tokens included."""
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
+        ids = np.asarray(ids, dtype=np.int64)
+        return gather(self.spelled, self.starts[ids], self.widths[ids])[0].tobytes().decode(
+            "utf-8", "replace")
 
 
 def read_definition(path: str) -> str:
@@ -176,7 +156,7 @@ def encode(docs: DataFrame, tokenizer: str, keep: list[str], text: str = "text",
     def compute(texts: list[str]) -> list[list]:
         known = encoder(definition)
         ids = known.encode(texts)
-        return [ids, [known.decode(i.tolist()) for i in ids]] if decoded else [ids]
+        return [ids, [known.decode(i) for i in ids]] if decoded else [ids]
 
     schema = "ids array<int>" + (f", `{decoded}` string" if decoded else "")
     return map_texts(docs, keep, schema, text, compute, rows=200)
@@ -194,7 +174,7 @@ def decode(encoded: DataFrame, tokenizer: str, keep: list[str], ids: str = "ids"
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
                 batch = whole.slice(start, 500)
-                texts = [known.decode(x.values.to_numpy().tolist())
+                texts = [known.decode(x.values.to_numpy())
                          for x in batch.column(len(keep))]
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns[:-1], pa.array(texts, pa.string())], names=schema.names)

@@ -8,8 +8,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from recordflow.llm import bpe
-
 # The pattern by which byte-level tokenizers split a text before merging.  Possessive repeats
 # find the same pieces as plain ones, but never step back.
 PATTERN = (r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s")
@@ -20,6 +18,32 @@ SPACES = frozenset(["", *(chr(c) for c in range(0x3001) if chr(c).isspace())])
 _ENCODINGS: dict[str, tuple] = {}
 
 
+def library(definition: str):
+    """The tokenizers library's own tokenizer, which neither cuts nor pads."""
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def token_bytes(definition: str) -> dict[int, bytes]:
+    """The bytes that each id of a byte-level tokenizer stands for."""
+    from tokenizers.pre_tokenizers import ByteLevel
+    before = json.loads(definition)["pre_tokenizer"] or {}
+    if before.get("type") != "ByteLevel" or before.get("add_prefix_space"):
+        raise ValueError("only byte-level tokenizers without a prefix space are supported")
+    # Vocabulary entries spell bytes as characters: printable ones as themselves, the
+    # others in order as the characters that follow Latin-1.
+    letters = sorted(ByteLevel.alphabet())
+    kept = [c for c in letters if ord(c) < 256]
+    others = sorted(set(range(256)) - {ord(c) for c in kept})
+    spelled = {c: ord(c) for c in kept} | dict(zip(letters[len(kept):], others))
+    vocab = library(definition).get_vocab(with_added_tokens=True)
+    return {i: bytes(spelled[c] for c in t) if all(c in spelled for c in t) else t.encode()
+            for t, i in vocab.items()}
+
+
 def encoding(definition: str) -> tuple:
     """A tiktoken encoding with the ids of a tokenizers JSON text, and the bytes of each id.
 
@@ -28,14 +52,17 @@ def encoding(definition: str) -> tuple:
     """
     if definition not in _ENCODINGS:
         import tiktoken
+        spelled = token_bytes(definition)
         model = json.loads(definition)
         vocab, merges = model["model"]["vocab"], model["model"]["merges"]
         made = [vocab["".join(m.split(" ") if isinstance(m, str) else m)] for m in merges]
-        if made != sorted(made) or model["normalizer"]:
-            raise ValueError("only byte-level tokenizers with ids in the order of their merges, "
-                             "and without a normalizer, are supported")
+        reaching = [t for t in model["added_tokens"]
+                    if t.get("lstrip") or t.get("rstrip") or t.get("single_word")]
+        if (made != sorted(made) or model["normalizer"] or reaching
+                or not model["pre_tokenizer"].get("use_regex", True)):
+            raise ValueError("only byte-level tokenizers with ids in the order of their merges, the "
+                             "usual pattern, plain added tokens and no normalizer are supported")
         added = {t["content"]: t["id"] for t in model["added_tokens"]}
-        spelled = bpe.ChunkEncoder(definition).bytes_of
         ranks = {b: i for i, b in spelled.items() if i not in added.values()}
         _ENCODINGS.clear()
         _ENCODINGS[definition] = tiktoken.Encoding(

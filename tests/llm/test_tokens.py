@@ -1,3 +1,4 @@
+import json
 import os
 import random
 import zlib
@@ -36,6 +37,22 @@ def test_chunked_encoding_equals_encoding_whole_texts(library):
     assert known.decode(part) == library.decode(part, skip_special_tokens=False)
 
 
+def test_vocabularies_out_of_merge_order_need_the_slow_library(library):
+    texts = [prose(8, 900), "a  b\n c<|endoftext|> d", ""]
+    definition = json.loads(bpe.read_definition(FILE))
+    known = bpe.ChunkEncoder(json.dumps(definition))
+    known.tokenizer = None  # several times as slow, so it must not be asked
+    assert known.words and [i.tolist() for i in known.encode(texts)] == [_ids(library, t) for t in texts]
+    vocab = definition["model"]["vocab"]
+    early, late = "".join(definition["model"]["merges"][0]), "".join(definition["model"]["merges"][-1])
+    vocab[early], vocab[late] = vocab[late], vocab[early]
+    swapped = Tokenizer.from_str(json.dumps(definition))
+    other = bpe.ChunkEncoder(json.dumps(definition))
+    assert other.words is None
+    for text, ids in zip(texts, other.encode(texts)):
+        assert ids.tolist() == _ids(swapped, text) and other.decode(ids) == text
+
+
 def test_words_are_encoded_once_and_like_whole_texts(library, monkeypatch):
     r = random.Random(5)
     pieces = ["ab", " ", " ", "  ", "\n", "\t", "\x1c", "\u3000", "'s", "é", "日本", "12", "<|endoftext|>"]
