@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from recordflow.llm.common import saved
 
@@ -20,6 +21,25 @@ def in_order(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
         "doc_id", F.xxhash64("text"))
 
 
+def _compressed_in_order(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Like ``in_order``, but each text is compressed before it is shuffled."""
+    whole = F.coalesce(text, F.lit(""))
+    light = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(whole).alias("place"),
+                        whole.alias("text"))
+    schema = StructType([*light.schema.fields[:2], StructField("text", BinaryType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressor = zstandard.ZstdCompressor()
+        for whole in batches:
+            for start in range(0, whole.num_rows, 500):
+                batch = whole.slice(start, 500)
+                texts = [compressor.compress(t.encode()) for t in batch.column(2).to_pylist()]
+                yield record_batch([*batch.columns[:2], texts], schema)
+
+    return light.mapInArrow(run, schema).repartitionByRange("doc_id", "place").sortWithinPartitions(
+        "doc_id", "place").select("doc_id", "text")
+
+
 def record_batch(columns: list, schema: StructType) -> pa.RecordBatch:
     from pyspark.sql.pandas.types import to_arrow_schema
     target = to_arrow_schema(schema)
@@ -32,11 +52,11 @@ def with_next(spark: SparkSession, docs: DataFrame, doc_id: str, text: str, sche
     """Columns computed from each text and the text that follows it in the order of ids.
 
     Returns doc_id and the columns of ``schema``, for which ``compute`` gets pairs of texts.
-    The last document is followed by the first, a single one by itself.  Texts are shuffled
-    once: each task pairs those of its range, and only the last one of each range is paired
+    The last document is followed by the first, a single one by itself.  Compressed texts are
+    shuffled once: each task pairs those of its range, and only the last one of each range is paired
     with the first one of the next range afterwards.
     """
-    ordered = in_order(docs, doc_id, text)
+    ordered = _compressed_in_order(docs, doc_id, text)
     results = StructType.fromDDL(schema)
     pairs = StructType(list(ordered.schema)[:1] + list(results))
     edges = StructType([*pairs, *StructType.fromDDL(
@@ -48,10 +68,12 @@ def with_next(spark: SparkSession, docs: DataFrame, doc_id: str, text: str, sche
 
     def within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = last = None
+        decompressor = zstandard.ZstdDecompressor()
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
                 batch = whole.slice(start, 500)
                 ids, texts = (c.to_pylist() for c in batch.columns)
+                texts = [decompressor.decompress(t).decode() for t in texts]
                 if last is None:
                     first = texts[0]
                 else:

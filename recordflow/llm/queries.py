@@ -107,10 +107,13 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def compute(pairs: list[tuple[str, str]]) -> list[list]:
         rows = []
+        before = following = None
         for text, after in pairs:
             cut = len(text) // 4
             edited = text[:len(text) - cut] + after[:cut]
-            own, other, following = (spots.signatures(t) for t in (text, edited, after))
+            own = following if text is before else spots.signatures(text)
+            other, following = spots.signatures(edited), spots.signatures(after)
+            before = after
             rows.append((len(text), hashlib.sha256(edited.encode()).hexdigest(),
                          spots.digest(own), spots.digest(other), spots.likeness(own, other),
                          spots.likeness(own, following), len(own)))

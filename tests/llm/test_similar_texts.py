@@ -2,10 +2,11 @@
 
 import itertools
 import random
+from pathlib import Path
 
 import pytest
 
-from recordflow.llm import queries, spots
+from recordflow.llm import common, queries, spots
 from tests.llm.cases import documents, empty_documents, odd_documents, prose
 
 
@@ -71,3 +72,29 @@ def test_query_groups_similar_documents(spark, tmp_path):
     assert all(got[i].group == got[i].fingerprint for i in range(4, 8))
     assert got[0].fingerprint == got[1].fingerprint != got[2].fingerprint
     assert [got[i].n_chars for i in range(8)] == [len(t or "") for t in texts]
+
+
+def test_order_of_signatures_and_few_comparisons_keep_all_links(spark, monkeypatch):
+    monkeypatch.setattr(spots, "PART", 1)
+    passage = prose(5, 80)
+    texts = [edited(passage, i % 9, i) for i in range(150)] + [prose(300 + i, 80) for i in range(40)]
+    found = found_groups(spots.similar_texts(
+        spark, documents(spark, [(i, t, "s") for i, t in enumerate(texts)])))
+    assert 20 < len(found) < 150 and found == all_groups(texts, 0.8)
+
+
+def test_signatures_of_texts_without_similar_ones_are_not_stored(spark, monkeypatch):
+    stored = []
+
+    def saved(spark, df, name):
+        stored.append(common.saved(spark, df, name))
+        return stored[-1]
+
+    monkeypatch.setattr(spots, "saved", saved)
+    r = random.Random(7)
+    texts = [" ".join(f"{r.randrange(10**6)} the" for _ in range(300)) for _ in range(200)]
+    assert not found_groups(spots.similar_texts(
+        spark, documents(spark, [(i, t, "s") for i, t in enumerate(texts)])))
+    files = [Path(f.removeprefix("file:")) for df in stored for f in df.inputFiles()]
+    assert files and sum(f.stat().st_size for f in files) < 4 * sum(
+        len(spots.signatures(t)) for t in texts)
