@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -99,10 +100,16 @@ class WordEncoder:
     def _ids(self, text: str) -> np.ndarray:
         return self.known.encode_to_numpy(text, allowed_special="all").astype("<i4")
 
-    def _learn(self, words: list[str]) -> None:
-        """Encodes new words: as one text, in which each starts with the only spaced token."""
-        plain = [w for w in words if w[:1] not in SPACES]
-        others = [w for w in words if w[:1] in SPACES]
+    def _learn(self, words: list[str]) -> np.ndarray:
+        """Encodes new words: as one text, in which each starts with the only spaced token.
+
+        Returns their numbers.
+        """
+        spaced = np.array([w[:1] in SPACES for w in words], bool)
+        others = [words[i] for i in np.flatnonzero(spaced).tolist()]
+        plain = [w for w, s in zip(words, spaced.tolist()) if not s] if others else words
+        numbers = np.empty(len(words), np.int64)
+        numbers[np.argsort(spaced, kind="stable")] = len(self.numbers) + np.arange(len(words))
         together = self._ids("".join([" " + w for w in plain]))
         starts = np.flatnonzero(self.spaced[together])
         apart = [self._ids(" " + w) for w in others]
@@ -113,6 +120,7 @@ class WordEncoder:
                                       np.array([len(a) for a in apart], np.int64)])
         self.before = np.append(self.before, np.arange(len(words)) >= len(plain))
         self.after = np.append(self.after, np.array([w[-1:] in SPACES for w in words], bool))
+        return numbers
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Token ids of each text; the strings of added tokens become their ids."""
@@ -125,13 +133,17 @@ class WordEncoder:
         index, words = coded.indices.to_numpy(), _strings(coded.dictionary)
         if len(self.numbers) > self.WORDS:
             self._forget()
-        self._learn([w for w in words if w not in self.numbers])
-        placed = np.array([self.numbers[w] for w in words])[index]
+        numbers = np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int64, len(words))
+        unknown = np.flatnonzero(numbers < 0)
+        numbers[unknown] = self._learn([words[i] for i in unknown.tolist()])
+        placed = numbers[index]
         unsure = np.append(False, self.after[placed[:-1]] & self.before[placed[1:]])
         unsure[starts] = False  # between texts
         whole = np.logical_or.reduceat(unsure, starts)
         # The beginning of a text has no space before it.
-        firsts = [self._ids(words[i]) for i in index[starts].tolist()]
+        begin = index[starts].tolist()
+        known = {i: self._ids(words[i]) for i in set(begin)}
+        firsts = [known[i] for i in begin]
         placed[starts] = len(self.numbers) + np.arange(len(texts))
         widths = np.append(self.widths, [len(f) for f in firsts])
         found, ends = gather(np.concatenate([self.ids, *firsts]),

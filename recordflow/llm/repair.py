@@ -90,10 +90,22 @@ class Shard:
 
 def _short(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """A hash of 17 bits for each pair of symbols."""
-    mixed = left.astype(np.uint32) * np.uint32(2654435761)
-    mixed += right.astype(np.uint32)
+    mixed = left.astype(np.uint32, copy=False) * np.uint32(2654435761)
+    mixed += right.astype(np.uint32, copy=False)
     mixed *= np.uint32(2246822519)
-    return mixed >> np.uint32(15)
+    mixed >>= np.uint32(15)
+    return mixed
+
+
+def _frequent(pairs: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs from 0 that occur ``least`` times or more, in order, and their counts."""
+    ordered = np.sort(pairs)
+    # Of equal neighbours, all but the last least - 1 are followed by themselves that much later.
+    often = ordered[:max(len(ordered) - least + 1, 0)]
+    often = often[often == ordered[least - 1:]]
+    often = often[np.searchsorted(often, 0):]
+    edges = np.flatnonzero(np.diff(often, prepend=-1))
+    return often[edges], np.diff(edges, append=len(often)) + least - 1
 
 
 def compress(documents: list[np.ndarray], rounds: int = ROUNDS, rules: int = RULES,
@@ -103,21 +115,17 @@ def compress(documents: list[np.ndarray], rounds: int = ROUNDS, rules: int = RUL
     Each round replaces up to ``rules`` of the most frequent pairs that occur ``least`` times
     or more.  Pairs never reach over the end of a document.
     """
-    symbols = np.concatenate([np.empty(0, np.int32), *documents]).astype(np.int32)
-    last = np.zeros(len(symbols), dtype=bool)
-    last[np.cumsum([len(d) for d in documents if len(d)], dtype=np.int64) - 1] = True
+    symbols = np.concatenate([np.empty(0, np.int32), *documents]).astype(np.uint32)
+    full = np.array([len(d) > 0 for d in documents], dtype=bool)
+    last = np.cumsum([len(d) for d in documents if len(d)], dtype=np.int64) - 1
     left, right = np.empty(0, np.int64), np.empty(0, np.int64)
     widths = np.empty(0, np.int64)
     for _ in range(rounds):
-        pairs = symbols[:-1].astype(np.int64) << 32
+        pairs = symbols[:-1].astype(np.int64)
+        pairs <<= 32
         pairs |= symbols[1:]
         pairs[last[:-1]] = -1
-        ordered = np.sort(pairs)
-        edges = np.flatnonzero(ordered[1:] != ordered[:-1]) + 1
-        edges = np.append(0, edges)[:len(ordered)]
-        found, counts = ordered[edges], np.diff(edges, append=len(ordered))
-        often = (counts >= least) & (found >= 0)
-        found, counts = found[often], counts[often]
+        found, counts = _frequent(pairs, least)
         if not len(found):
             break
         best = np.sort(found[np.argsort(-counts, kind="stable")[:rules]])
@@ -134,13 +142,13 @@ def compress(documents: list[np.ndarray], rounds: int = ROUNDS, rules: int = RUL
         # Of overlapping pairs, take every other one.
         place = np.arange(len(at))
         first = np.diff(at, prepend=-2) != 1
-        taken = (place - np.maximum.accumulate(np.where(first, place, 0))) % 2 == 0
+        taken = (place - np.maximum.accumulate(place * first)) & 1 == 0
         at, rule = at[taken], rule[taken]
         symbols[at] = FIRST + len(left) + rule
-        last[at] |= last[at + 1]
         keep = np.ones(len(symbols), dtype=bool)
         keep[at + 1] = False
-        symbols, last = symbols[keep], last[keep]
+        symbols = symbols[keep]
+        last -= np.searchsorted(at + 1, last, "right")
         parts = best >> 32, best & 0xFFFFFFFF
         width = lambda s: np.where(s < FIRST, 1, np.append(widths, 0)[
             np.where(s < FIRST, -1, s - FIRST)])
@@ -148,10 +156,8 @@ def compress(documents: list[np.ndarray], rounds: int = ROUNDS, rules: int = RUL
         left, right = np.append(left, parts[0]), np.append(right, parts[1])
         widths = np.append(widths, new)
     starts = np.zeros(len(documents) + 1, dtype=np.int64)
-    ends = np.flatnonzero(last) + 1
-    full = np.array([len(d) > 0 for d in documents], dtype=bool)
-    starts[1:][full] = ends
-    return Shard(symbols, left, right, widths, np.maximum.accumulate(starts))
+    starts[1:][full] = last + 1
+    return Shard(symbols.astype(np.int32), left, right, widths, np.maximum.accumulate(starts))
 
 
 def by_bytes(batch: pa.RecordBatch, text: int, size: int = 1 << 23) -> Iterator[pa.RecordBatch]:

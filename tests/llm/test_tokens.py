@@ -71,6 +71,16 @@ def test_words_are_encoded_once_and_like_whole_texts(library, monkeypatch):
     assert sum(map(len, encoded)) < 2 * len(text)
 
 
+def test_a_common_first_word_is_encoded_once_for_all_texts(monkeypatch):
+    known = merging.WordEncoder(bpe.read_definition(FILE))
+    encoded = []
+    plain = known._ids
+    monkeypatch.setattr(known, "_ids", lambda text: encoded.append(text) or plain(text))
+    texts = ["The " + prose(i, 5) for i in range(50)]
+    assert [i.tolist() for i in known.encode(pa.array(texts))] == [plain(t).tolist() for t in texts]
+    assert encoded.count("The") == 1
+
+
 def test_shared_passages_are_cut_alike():
     passage = prose(3, 2000)
     alone, moved = bpe.chunks(passage), bpe.chunks(prose(4, 100) + passage)
